@@ -1,0 +1,61 @@
+"""Which warehouse table a data file belongs to, or which lookup fails for it."""
+
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from zonetally.catalog import Catalog
+from zonetally.functions import paths
+from zonetally.functions.columns import constant
+
+MISSING_TABLE = "missing_table"
+
+
+class Route(NamedTuple):
+    """Expressions over ``path``. Exactly one of ``table`` and ``problem`` is null."""
+
+    key: Column
+    table: Column
+    problem: Column
+
+
+Router = Callable[[Catalog], Route]
+
+
+def has_prefix(catalog: Catalog) -> Column:
+    """Whether the filename starts with its dataset's prefix; false for an unknown dataset."""
+    prefix = catalog.feeds()[paths.dataset()]["prefix"]
+    return F.coalesce(paths.filename().startswith(prefix), F.lit(False))
+
+
+def by_prefix(catalog: Catalog) -> Route:
+    """The key is the filename without prefix and suffix, or the last token of a dated name."""
+    feed = catalog.feeds()[paths.dataset()]
+    stem = F.replace(F.replace(paths.filename(), feed["prefix"]), F.lit(paths.CSV_SUFFIX))
+    token = F.when(feed["dated_names"], F.substring_index(stem, "_", -1)).otherwise(stem)
+    key = F.when(has_prefix(catalog), token)
+    routes = constant(dict(catalog.prefix_routes), "map<string, map<string, string>>")
+    problem = F.when(feed.isNull(), "unknown_dataset").when(key.isNull(), "wrong_prefix")
+    return _checked(catalog, key, routes[paths.dataset()][key], problem)
+
+
+def by_exact_name(catalog: Catalog) -> Route:
+    """The whole filename leads to a key, and the key to a table."""
+    key = constant(dict(catalog.name_keys), "map<string, string>")[paths.filename()]
+    table = constant(dict(catalog.key_tables), "map<string, string>")[key]
+    return _checked(catalog, key, table, F.when(key.isNull(), "unknown_name"))
+
+
+def by_either(catalog: Catalog) -> Route:
+    """The prefix route, else the exact one. An unrouted file has the prefix route's problem."""
+    prefix, exact = by_prefix(catalog), by_exact_name(catalog)
+    table = F.coalesce(prefix.table, exact.table)
+    return Route(prefix.key, table, F.when(exact.table.isNull(), prefix.problem))
+
+
+def _checked(catalog: Catalog, key: Column, table: Column, problem: Column) -> Route:
+    exists = F.array_contains(catalog.table_names(), table)
+    problem = problem.when(table.isNull(), "unknown_key").when(~exists, MISSING_TABLE)
+    return Route(key, F.when(exists, table), problem)
