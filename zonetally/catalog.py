@@ -83,6 +83,29 @@ class Catalog:
         }
         return cls(feeds, routes, keys, tables, schemas)
 
+    def entries(self) -> dict[str, list[dict]]:
+        """The rows from which ``from_entries`` builds this catalog."""
+        return {
+            "datasets": [asdict(feed) for feed in self.datasets.values()],
+            "prefix_routes": [
+                {"dataset": dataset, "table_key": key, "table_name": table}
+                for dataset, routes in self.prefix_routes.items()
+                for key, table in routes.items()
+            ],
+            "name_keys": [{"filename": n, "table_key": key} for n, key in self.name_keys.items()],
+            "key_tables": [{"table_key": k, "table_name": t} for k, t in self.key_tables.items()],
+            "warehouse_columns": [
+                {"table_name": name, **asdict(entry)}
+                for name, entries in self.tables.items()
+                for entry in entries
+            ],
+        }
+
+    def routed_tables(self) -> list[str]:
+        """The tables that some route leads to, whether or not they exist."""
+        by_prefix = [table for routes in self.prefix_routes.values() for table in routes.values()]
+        return sorted({*by_prefix, *self.key_tables.values()})
+
     def require_datasets(self, names: Iterable[str]) -> None:
         unknown = sorted(set(names) - set(self.datasets))
         if unknown:

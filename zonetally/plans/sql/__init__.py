@@ -11,7 +11,16 @@ def stated_plans() -> list[str]:
     return sorted({name.removesuffix(".sql") for name in names if name.endswith(".sql")} - {_TERMS})
 
 
+def query(name: str) -> str:
+    """A plan's statement as it is written, in the shared terms."""
+    return (files(__name__) / f"{name}.sql").read_text()
+
+
+def with_terms(select: str) -> str:
+    """Make a statement runnable by putting the shared terms in front."""
+    return f"WITH\n{query(_TERMS)}\nSELECT * FROM (\n{select}\n)"
+
+
 def statement(name: str) -> str:
-    """The runnable statement for a plan, with the shared terms in front."""
-    terms, query = [(files(__name__) / f"{part}.sql").read_text() for part in (_TERMS, name)]
-    return f"WITH\n{terms}\nSELECT * FROM (\n{query})"
+    """The runnable statement for a plan."""
+    return with_terms(query(name))

@@ -3,6 +3,7 @@ WITH bound AS (
         row_number() OVER (PARTITION BY table_name ORDER BY ordinal) AS place
     FROM table_columns
     WHERE table_name IN ('car_values', 'van_values') AND column_name <> 'remark'
+    QUALIFY ordinal = min(ordinal) OVER (PARTITION BY table_name, column_name)
 )
 SELECT
     path, record_no, v.table_name, delivery_date,

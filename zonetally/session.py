@@ -16,6 +16,6 @@ DEFAULTS = {
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. No job depends on ``DEFAULTS`` for its results."""
-    settings = {**DEFAULTS, **(settings or {})}
-    return SparkSession.builder.appName("zonetally").config(map=settings).getOrCreate()
+    """The active session, or else a new one. No job depends on ``DEFAULTS`` for its results."""
+    builder = SparkSession.builder.appName("zonetally").config(map={**DEFAULTS, **(settings or {})})
+    return SparkSession.getActiveSession() or builder.getOrCreate()

@@ -42,6 +42,10 @@ class Zones(Protocol):
     def objects(self) -> DataFrame:
         """The listing: one row per ``zone`` and ``path``, with ``landed_at`` where known."""
 
+    @property
+    def lines(self) -> DataFrame:
+        """Every physical ``line`` with ``zone``, ``path`` and a ``line_no`` that may skip."""
+
     def blocks(self, files: DataFrame) -> DataFrame:
         """``files`` with one row per block; a file without lines keeps one row.
 
