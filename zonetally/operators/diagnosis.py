@@ -32,21 +32,26 @@ def discrepancy_root_causes(lake: Lake) -> DataFrame:
         .join(newest, list(SERIES), "full")
         .join(loaded, list(SERIES), "left")
     )
-    files = (
+    files = checkpoint(
         copies.counts()
         .groupBy("path", *SERIES)
         .agg(*per_zone("records"))
         .join(stated, "path", "left")
         .join(_row_evidence(lake, copies), "path", "left")
-        .join(tables, list(SERIES), "left")
     )
+    changed = files.filter(F.greatest(*map(_mostly_foreign, HOPS))).select("path")
     findings = F.array(_from_sender(), *map(_between_zones, HOPS), _into_warehouse())
-    return files.select("path", F.inline(findings)).filter(F.col("cause").isNotNull())
+    return (
+        files.join(_moved_values(lake, copies.among(changed)), "path", "left")
+        .join(tables, list(SERIES), "left")
+        .select("path", F.inline(findings))
+        .filter(F.col("cause").isNotNull())
+    )
 
 
 def _row_evidence(lake: Lake, copies: Scan) -> DataFrame:
     """Per file, how the rows of its copies and rejects relate on each hop."""
-    sighting = ["path", "row_values", "zone", "record_no"]
+    sighting = ["path", "row_key", "row_values", "zone", "record_no"]
     short = F.size("cells") < F.size("row_values")
     rejects = lake.reject_rows(copies.counts()).withColumn("zone", F.concat("zone", F.lit("_out")))
     places = [*DATA_ZONES, *[f"{hop.reject_zone}_out" for hop in HOPS]]
@@ -54,7 +59,7 @@ def _row_evidence(lake: Lake, copies: Scan) -> DataFrame:
         copies.rows(lake.catalog)
         .select(*sighting, short.alias("short"))
         .unionByName(rejects.select(*sighting), allowMissingColumns=True)
-        .groupBy("path", "row_values")
+        .groupBy("path", "row_key", "row_values")
         .agg(
             *[F.count_if(in_zone(place)).alias(place) for place in places],
             *[
@@ -65,7 +70,7 @@ def _row_evidence(lake: Lake, copies: Scan) -> DataFrame:
         )
     )
     return rows.groupBy("path").agg(
-        F.count_if(F.col(RAW) > 0).alias("distinct_raw_rows"),
+        F.count_distinct(F.when(F.col(RAW) > 0, F.col("row_key"))).alias("distinct_raw_keys"),
         F.max("last_short").alias("last_short"),
         *[_hop_evidence(hop).alias(hop.downstream) for hop in HOPS],
     )
@@ -83,6 +88,25 @@ def _hop_evidence(hop: Hop) -> Column:
     )
 
 
+def _mostly_foreign(hop: Hop) -> Column:
+    """Whether most rows of the downstream copy are unknown upstream."""
+    return F.col(f"{hop.downstream}.foreign") * 2 > F.col(zone_column(hop.downstream, "records"))
+
+
+def _moved_values(lake: Lake, copies: Scan) -> DataFrame:
+    """Per file and hop, the values that survive but only in other columns than before."""
+    places = [F.collect_set(F.when(in_zone(z), F.col("position"))).alias(z) for z in DATA_ZONES]
+    moved = [
+        F.count_if(
+            (F.least(F.size(hop.upstream), F.size(hop.downstream)) > 0)
+            & ~F.arrays_overlap(hop.upstream, hop.downstream)
+        ).alias(zone_column(hop.downstream, "moved"))
+        for hop in HOPS
+    ]
+    values = copies.values(lake.catalog).dropna(subset="value")
+    return values.groupBy("path", "value").agg(*places).groupBy("path").agg(*moved)
+
+
 def _finding(hop: str, expected: Column, found: Column, cause: Column, evidence: Column) -> Column:
     return F.struct(
         F.lit(hop).alias("hop"),
@@ -99,14 +123,15 @@ def _from_sender() -> Column:
         F.when(raw.isNull() | (raw == stated), None)
         .when(F.col("status").isNull(), "missing_manifest")
         .when(stated.isNull(), "unusable_manifest")
-        .when((raw >= 2 * stated) & (F.col("distinct_raw_rows") <= stated), "double_load")
+        .when((raw >= 2 * stated) & (F.col("distinct_raw_keys") <= stated), "double_load")
+        .when((raw > stated) & (F.col("distinct_raw_keys") <= stated), "repeated_records")
         .when((raw < stated) & ((raw == 0) | (F.col("last_short") == raw)), "cut_transfer")
         .otherwise("wrong_manifest")
     )
     evidence = F.format_string(
-        "manifest %s, %d distinct rows, last record %s",
+        "manifest %s, %d distinct keys, last record %s",
         F.coalesce("status", F.lit("absent")),
-        or_zero("distinct_raw_rows"),
+        or_zero("distinct_raw_keys"),
         F.when(raw == 0, "absent").when(F.col("last_short") == raw, "short").otherwise("whole"),
     )
     return _finding(SOURCE_HOP, stated, raw, cause, evidence)
@@ -118,17 +143,18 @@ def _between_zones(hop: Hop) -> Column:
         or_zero(f"{hop.downstream}.{name}")
         for name in ("rejected", "vanished", "repeated", "foreign", "last_kept")
     ]
+    moved = F.col(zone_column(hop.downstream, "moved"))
     cause = (
         F.when(up.isNull(), F.when(down.isNotNull(), "bypassed_zone"))
         .when(down.isNull(), "missing_copy")
-        .when(foreign * 2 > down, "shifted_columns")
+        .when(_mostly_foreign(hop) & (moved * 4 > foreign), "shifted_columns")
         .when(repeated * 3 > down, "double_load")
-        .when((vanished > foreign) & (up - last_kept >= vanished - foreign), "cut_transfer")
+        .when((vanished - foreign).between(2, up - last_kept), "cut_transfer")
         .when(vanished > foreign, "silent_loss")
         .when(foreign > vanished, "added_records")
         .when(repeated > 0, "repeated_records")
+        .when(foreign > rejected, "altered_values")
         .when(rejected > 0, "rejects")
-        .when(foreign > 0, "altered_values")
     )
     evidence = F.format_string(
         "%d rejected, %d vanished, %d repeated, %d unknown upstream",

@@ -1,14 +1,16 @@
 """Follow single rows and keys from zone to zone."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonetally.functions import values
 from zonetally.lake import SERIES, Lake, held_by
-from zonetally.operators.scan import scan
-from zonetally.operators.skew import first_rows, stretch
-from zonetally.workspace import checkpoint
-from zonetally.zones import ANALYTIC, CERT, DATA_ZONES, HOPS, RAW, Hop, in_zone
+from zonetally.operators.scan import Scan, scan
+from zonetally.operators.skew import first_rows, lookup, running_totals
+from zonetally.workspace import checkpoint, checkpoint_measuring
+from zonetally.zones import ANALYTIC, CERT, DATA_ZONES, HOPS, RAW, in_zone
 
 _WAREHOUSE = "WAREHOUSE"
 
@@ -16,39 +18,30 @@ _WAREHOUSE = "WAREHOUSE"
 def rows_lost_and_added(lake: Lake) -> DataFrame:
     """The records that vanish or appear on a hop, comparing the two copies as multisets.
 
-    If a row occurs a times on one side and b < a times on the other, its last a - b records are
-    unmatched. Occurrences are listed per stretch of record numbers and only their counts meet
-    in one place, so a row may be repeated any number of times.
+    If a row is ``held`` a times on one side and b < a times on the other, its last a - b records
+    are unmatched. One aggregation yields these counts with the first and last record number,
+    which nearly always names them all. Only files with a row beyond that are read again.
     """
-    holders = F.collect_set("zone").over(Window.partitionBy("path"))
-    copies = lake.copies().withColumn("zones", holders)
-    row = ["row_key", "path", "row_values"]
-    occurrence = [*row, "zone", "stretch"]
-    listed = checkpoint(
-        lake.rows(copies.filter(F.array_contains("zones", CERT)))
-        .groupBy(*row, "zone", stretch().alias("stretch"), "zones")
-        .agg(F.sort_array(F.collect_list("record_no")).alias("record_nos"))
-    )
-    here = F.col("here")
-    totals = {
-        zone: F.sum(F.when(in_zone(zone), here).otherwise(0)).over(Window.partitionBy(*row))
-        for zone in DATA_ZONES
-    }
-    so_far = Window.partitionBy(*row, "zone").orderBy("stretch")
-    surplus = (
-        listed.select(*occurrence, "zones", F.size("record_nos").alias("here"))
-        .withColumns(totals)
-        .filter(F.least(*DATA_ZONES) < F.greatest(*DATA_ZONES))
-        .withColumn("before", F.sum(here).over(so_far) - here)
-        .select(*occurrence, "before", here, F.inline(F.concat(*map(_sides, HOPS))))
-        .filter(F.col("before") + here > F.col("matched"))
-    )
-    return (
-        listed.join(surplus.hint("merge"), occurrence)
-        .select("*", F.posexplode("record_nos").alias("place", "record_no"))
-        .filter(F.col("before") + F.col("place") >= F.col("matched"))
-        .select("path", "hop", "change", "record_no", "row_key")
+    holders = F.sort_array(F.collect_list("zone").over(Window.partitionBy("path")))
+    copies = lake.copies().withColumn("zones", holders).filter(F.array_contains("zones", CERT))
+    copies = scan(lake.zones, copies)
+    held, matched = F.col("held"), F.col("matched")
+    beyond_ends = (held - matched > 1) & (held > 2)
+    surplus, counted = checkpoint_measuring(
+        copies.rows(lake.catalog)
+        .groupBy("path", "zones", "row_key", "row_values")
+        .agg(*[_occurrences(zone).alias(zone) for zone in DATA_ZONES])
+        .select("path", "row_key", "row_values", F.inline(F.array(*_sides())))
+        .filter(held > matched),
+        beyond_ends=F.count_if(beyond_ends),
     )
+    ends = F.slice(F.array("last", "first"), 1, (held - matched).cast("int"))
+    unmatched = surplus.filter(~beyond_ends).withColumn("record_no", F.explode(ends))
+    columns = ["path", "hop", "change", "record_no", "row_key"]
+    if not counted["beyond_ends"]:
+        return unmatched.select(columns)
+    others = _last_occurrences(lake, copies, surplus.filter(beyond_ends))
+    return unmatched.select(columns).union(others.select(columns))
 
 
 def values_changed_between_zones(lake: Lake) -> DataFrame:
@@ -166,19 +159,31 @@ def _first_in(zone: str, column: str) -> Column:
     return F.min_by(column, F.when(in_zone(zone), F.col("record_no")))
 
 
-def _sides(hop: Hop) -> Column:
-    """The row's part in a hop, if any, and how many of its records the other copy matches."""
-    sides = [("lost", hop.upstream, hop.downstream), ("added", hop.downstream, hop.upstream)]
-    return F.array(
-        *[
-            F.when(
-                in_zone(own) & F.array_contains("zones", other),
-                F.struct(
-                    F.lit(hop.name).alias("hop"),
-                    F.lit(change).alias("change"),
-                    F.col(other).alias("matched"),
-                ),
-            )
-            for change, own, other in sides
-        ]
+def _occurrences(zone: str) -> Column:
+    number = F.when(in_zone(zone), F.col("record_no"))
+    return F.struct(
+        F.count(number).alias("held"), F.min(number).alias("first"), F.max(number).alias("last")
     )
+
+
+def _sides() -> Iterator[Column]:
+    """For each end of each hop, the row's occurrences and how many the other copy matches."""
+    for hop in HOPS:
+        ends = [hop.upstream, hop.downstream]
+        for change, (own, other) in (("lost", ends), ("added", reversed(ends))):
+            yield F.struct(
+                F.lit(hop.name).alias("hop"),
+                F.lit(change).alias("change"),
+                F.lit(own).alias("zone"),
+                f"{own}.*",
+                F.when(F.array_contains("zones", other), F.col(f"{other}.held")).alias("matched"),
+            )
+
+
+def _last_occurrences(lake: Lake, copies: Scan, surplus: DataFrame) -> DataFrame:
+    """The records of each ``surplus`` row after the matched ones, however many there are."""
+    rows = copies.among(surplus.select("path").distinct()).rows(lake.catalog)
+    row = ["path", "zone", "row_values"]
+    records = lookup(rows.select(*row, "record_no", F.lit(1).alias("seen")), surplus, row)
+    ranked = running_totals(records, ["path", "hop", "change", "first"], ["record_no"], ["seen"])
+    return ranked.filter(F.col("seen_so_far") > F.col("matched"))

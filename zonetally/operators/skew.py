@@ -9,8 +9,12 @@ from zonetally.functions.columns import or_zero
 from zonetally.workspace import checkpoint, checkpoint_measuring
 
 BROADCAST_BYTES = 16 << 20
-# The most rows of one key that any operator here keeps together.
+# About the most rows of one key that any operator here keeps together.
 STRETCH_ROWS = 4096
+# A join salts this many of its hottest keys, so no other holds more than about one part in as
+# many of the rows.
+SALTED_KEYS = 4096
+MAX_SALTS = 65536
 
 
 def stretch(number: Column | str = "record_no") -> Column:
@@ -18,18 +22,16 @@ def stretch(number: Column | str = "record_no") -> Column:
     return F.shiftright(number, STRETCH_ROWS.bit_length() - 1)
 
 
-def spread(work: DataFrame, *by: str) -> DataFrame:
-    """Share out rows that are tiny but stand for much work.
+def spread(work: DataFrame, *by: str, tasks: int = 0) -> DataFrame:
+    """Share out rows that are tiny but stand for much work: to ``tasks``, and all cores at least.
 
     Left to itself, adaptive execution goes by their size and hands them all to one task.
     """
-    spark = work.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return work.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions), *by)
+    return work.repartition(max(work.sparkSession.sparkContext.defaultParallelism, tasks), *by)
 
 
 class LookupTable:
-    """A frame with one row per key, checkpointed and measured, to join skewed facts to.
+    """A frame with one or few rows per key, checkpointed and measured, to join skewed facts to.
 
     ``measured`` holds its ``rows`` and ``bytes``, and any further aggregates asked for.
     """
@@ -41,21 +43,31 @@ class LookupTable:
         )
 
     def join(self, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-        """Broadcast the table if it is small, else salt the join.
+        """Broadcast the table if it is small, else shuffle both sides with the hot keys salted.
 
-        Every stretch of facts gets a salt of its own, and a row of the table is copied only to
-        the salts that ask for its key. The row ids of a checkpoint are stable, so a retried
-        task salts its rows as before.
+        A sample of the facts finds the hot keys and how many salts each needs. It decides only
+        where rows meet, never whether they do. The row ids of a checkpoint are stable, so a
+        retried task salts its rows as before.
         """
         if self.measured["bytes"] <= BROADCAST_BYTES:
             return facts.join(F.broadcast(self.frame), list(on), how)
-        salted = checkpoint(facts).withColumn("salt", stretch(F.monotonically_increasing_id()))
-        asked = salted.select(*on, "salt").distinct().join(self.frame.hint("merge"), list(on))
-        return salted.join(asked.hint("merge"), [*on, "salt"], how).drop("salt")
+        facts = checkpoint(facts)
+        sample = facts.sample(1 / STRETCH_ROWS, seed=0)
+        keys = sample.groupBy(*on).agg(F.count("*").alias("salts"))
+        hot = F.broadcast(checkpoint(keys.orderBy(F.desc("salts")).limit(SALTED_KEYS)))
+        salts = F.least(F.coalesce("salts", F.lit(1)), F.lit(MAX_SALTS))
+
+        def salted(frame: DataFrame, salt: Column) -> DataFrame:
+            return frame.join(hot, list(on), "left").withColumn("salt", salt).drop("salts")
+
+        numbered = facts.withColumn("salt", F.monotonically_increasing_id())
+        dealt = salted(numbered, F.col("salt") % salts)
+        copied = salted(self.frame, F.explode(F.sequence(F.lit(0), salts - 1)))
+        return dealt.join(copied.hint("merge"), [*on, "salt"], how).drop("salt")
 
 
 def lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``facts``, however skewed, to a ``table`` with one row per key."""
+    """Join ``facts``, however skewed, to a ``table`` with one or few rows per key."""
     return LookupTable(table).join(facts, on, how)
 
 
@@ -80,9 +92,10 @@ def running_totals(
     size, every slice sums its own rows, and the subtotals of the other slices are added on. A
     slice shares at most two groups with others, which bounds what is broadcast.
     """
-    sliced = checkpoint(
-        frame.repartitionByRange(*group, *order).withColumn("slice", F.spark_partition_id())
-    ).withColumn("group", F.struct(F.lit(0), *group))
+    ranged = frame.repartitionByRange(*group, *order).withColumn("slice", F.spark_partition_id())
+    sliced, measured = checkpoint_measuring(ranged, slices=or_zero(F.max("slice")) + 1)
+    # As a struct the group can be joined on even where it has nulls, or no columns at all.
+    sliced = sliced.withColumn("group", F.struct(F.lit(0), *group))
     slices = Window.partitionBy("group")
     earlier_slices = slices.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     shared = (
@@ -100,7 +113,8 @@ def running_totals(
     own = Window.partitionBy("slice", *group).orderBy(*order)
     so_far = own.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = own.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return sliced.join(F.broadcast(shared), ["group", "slice"], "left").select(
+    by_slice = sliced.repartitionById(measured["slices"], "slice")
+    return by_slice.join(F.broadcast(shared), ["group", "slice"], "left").select(
         *frame.columns,
         *[(F.sum(a).over(so_far) + or_zero(f"earlier.{a}")).alias(f"{a}_so_far") for a in amounts],
         *[F.coalesce(f"overall.{a}", F.sum(a).over(whole)).alias(f"{a}_total") for a in amounts],

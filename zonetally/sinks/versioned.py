@@ -8,7 +8,8 @@ has one writer at a time.
 import json
 import uuid
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +22,16 @@ from zonetally.operators.skew import lookup
 from zonetally.sinks.tables import conform
 from zonetally.storage import HadoopPath
 
-# Reading merges the layers, so an upsert that would exceed this number folds them into one.
+# Every change adds a layer of files. Beyond this many, the newest are folded together.
 MAX_LAYERS = 8
 
 
+class _Layer(NamedTuple):
+    folder: str
+    rows: int
+    overrides: bool
+
+
 class KeyedTable:
     """A table with one current row per key. An upsert writes only the rows it changes."""
 
@@ -37,63 +44,68 @@ class KeyedTable:
     @property
     def version(self) -> int:
         """How many changes have been published."""
-        return self._current()["version"]
+        return self._current()[0]
 
     def read(self) -> DataFrame:
-        current = self._current()
-        layers = current["layers"]
-        return self._read_layers(*layers) if current["disjoint"] else self._merged(layers)
+        return self._merged(self._current()[1])
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace rows, one per key. Without rows the table stays as it is."""
-        self._add(rows, disjoint=False)
+        self._add(rows, overrides=True)
 
     def insert(self, rows: DataFrame) -> None:
         """``upsert`` for keys that are all new, which spares readers the merge."""
-        self._add(rows, disjoint=True)
+        self._add(rows, overrides=False)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._publish(self.version + 1, [self._write_layer(rows)], disjoint=True)
-
-    def _add(self, rows: DataFrame, disjoint: bool) -> None:
-        current, written = self._current(), Observation()
-        layer = self._write_layer(rows.observe(written, F.count("*").alias("rows")))
-        if not written.get["rows"]:
-            return
-        layers = [*current["layers"], layer]
-        disjoint = disjoint and current["disjoint"]
-        if len(layers) > MAX_LAYERS and not disjoint:
-            layers = [self._write_layer(self._merged(layers))]
-        self._publish(current["version"] + 1, layers, disjoint or len(layers) == 1)
-
-    def _merged(self, layers: list[str]) -> DataFrame:
+        self._publish(self.version + 1, [self._write(rows, overrides=False)])
+
+    def _add(self, rows: DataFrame, overrides: bool) -> None:
+        version, layers = self._current()
+        layer = self._write(rows, overrides)
+        if layer.rows:
+            self._publish(version + 1, self._folded([*layers, layer]))
+
+    def _folded(self, layers: list[_Layer]) -> list[_Layer]:
+        """A layer is rewritten only once the newer ones amount to half of it, so rarely."""
+        older, newer = layers[:-1], layers[-1:]
+        while older and older[-1].rows <= 2 * sum(layer.rows for layer in newer):
+            newer.insert(0, older.pop())
+        if len(layers) <= MAX_LAYERS or len(newer) == 1:
+            return layers
+        return [*older, self._write(self._merged(newer), any(each.overrides for each in newer))]
+
+    def _merged(self, layers: list[_Layer]) -> DataFrame:
+        read = partial(_read_folders, self.spark, self.schema, f"{self.root}/layers")
+        if not any(layer.overrides for layer in layers[1:]):
+            return read([layer.folder for layer in layers])
         numbered = [
-            self._read_layers(name).withColumn("layer", F.lit(place))
-            for place, name in enumerate(layers)
+            read([layer.folder]).withColumn("layer", F.lit(place))
+            for place, layer in enumerate(layers)
         ]
         others = [name for name in self.schema.names if name not in self.key]
         newest = F.max_by(F.struct(*others), "layer").alias("newest")
         merged = reduce(DataFrame.union, numbered).groupBy(*self.key).agg(newest)
         return merged.select(*self.key, "newest.*").select(*self.schema.names)
 
-    def _read_layers(self, *names: str) -> DataFrame:
-        return _read_folders(self.spark, self.schema, f"{self.root}/layers", names)
-
-    def _write_layer(self, rows: DataFrame) -> str:
-        name = uuid.uuid4().hex
-        conform(rows, self.schema).write.parquet(f"{self.root}/layers/{name}")
-        return name
+    def _write(self, rows: DataFrame, overrides: bool) -> _Layer:
+        folder, written = uuid.uuid4().hex, Observation()
+        observed = conform(rows, self.schema).observe(written, F.count("*").alias("rows"))
+        observed.write.parquet(f"{self.root}/layers/{folder}")
+        return _Layer(folder, written.get["rows"], overrides)
 
-    def _current(self) -> dict:
+    def _current(self) -> tuple[int, list[_Layer]]:
         newest = HadoopPath(self.spark, f"{self.root}/versions/*.json").last_match()
         if newest is None:
-            return {"version": 0, "layers": [], "disjoint": True}
-        return json.loads(HadoopPath(self.spark, newest).read_text())
+            return 0, []
+        state = json.loads(HadoopPath(self.spark, newest).read_text())
+        return state["version"], [_Layer(**layer) for layer in state["layers"]]
 
-    def _publish(self, version: int, layers: list[str], disjoint: bool) -> None:
+    def _publish(self, version: int, layers: list[_Layer]) -> None:
+        state = {"version": version, "layers": [layer._asdict() for layer in layers]}
         file = HadoopPath(self.spark, f"{self.root}/versions/{version:012d}.json")
-        file.publish_text(json.dumps({"version": version, "layers": layers, "disjoint": disjoint}))
+        file.publish_text(json.dumps(state))
 
 
 class StoredWarehouse:

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonetally.functions import csv
@@ -33,7 +33,6 @@ class LineTable:
         in_block = Window.partitionBy(*_BLOCK).orderBy("word")
         summaries = (
             self._words()
-            .withColumn("block", F.shiftright("word", BLOCK_BITS - _WORD_BITS))
             .withColumn("starts", csv.records_started(csv.quote_open_before(in_block)))
             .groupBy(*_BLOCK)
             .agg(
@@ -67,28 +66,21 @@ class LineTable:
         A line is reduced to one bit in each of two masks. Masks combine in any order, so this
         is a plain hash aggregation, and no text is sorted or shuffled just to be counted.
         """
-        bit = _shifted(F.lit(1).cast("bigint"), F.col("line_no").bitwiseAND(63).cast("int"))
-        masks = self.lines.groupBy(
-            "zone", "path", F.shiftright("line_no", _WORD_BITS).alias("word")
-        ).agg(
+        bit = F.expr("shiftleft(1L, int(line_no & 63))")
+        word = F.shiftright("line_no", _WORD_BITS).alias("word")
+        masks = self.lines.groupBy("zone", "path", word).agg(
             F.count("*").alias("lines"),
             F.bit_or(F.when(csv.flips_quotes("line"), bit).otherwise(0)).alias("flipping"),
             F.bit_or(F.when(csv.is_blank("line"), 0).otherwise(bit)).alias("not_blank"),
         )
         # A running exclusive-or over the earlier bits marks the lines that begin inside quotes.
-        inside = F.aggregate(
-            F.lit([1, 2, 4, 8, 16, 32]),
-            F.shiftleft("flipping", 1),
-            lambda mask, distance: mask.bitwiseXOR(_shifted(mask, distance)),
+        inside = """aggregate(
+            array(1, 2, 4, 8, 16, 32), shiftleft(flipping, 1), (m, n) -> m ^ shiftleft(m, n)
+        )"""
+        return masks.selectExpr(
+            "*",
+            f"shiftright(word, {BLOCK_BITS - _WORD_BITS}) AS block",
+            "bit_count(not_blank) AS filled",
+            "bit_count(flipping) % 2 = 1 AS flips",
+            f"bit_count(not_blank & ~{inside}) AS starts",
         )
-        return masks.withColumns(
-            {
-                "filled": F.bit_count("not_blank"),
-                "flips": F.bit_count("flipping") % 2 == 1,
-                "starts": F.bit_count(F.col("not_blank").bitwiseAND(F.bitwise_not(inside))),
-            }
-        )
-
-
-def _shifted(mask: Column, distance: Column) -> Column:
-    return F.call_function("shiftleft", mask, distance)

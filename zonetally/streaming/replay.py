@@ -9,13 +9,12 @@ from zonetally.workspace import new_folder
 
 
 def as_stream(rows: DataFrame, batches: int = 3) -> DataFrame:
-    """All of ``rows`` as a file stream that hands them out in ``batches`` arbitrary portions."""
-    spark = rows.sparkSession
-    files_per_batch = ceil(max(rows.rdd.getNumPartitions(), 1) / batches)
-    folder = new_folder(spark, "replay")
-    rows.repartition(batches * files_per_batch).write.parquet(folder)
-    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    """All of ``rows`` as a file stream that hands them out in about so many ``batches``."""
+    spark, folder = rows.sparkSession, new_folder(rows.sparkSession, "replay")
+    rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(folder)
+    files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+    reader = spark.readStream.option("maxFilesPerTrigger", ceil(files / batches))
+    return reader.schema(rows.schema).parquet(folder)
 
 
 def run_until_caught_up(writer: DataStreamWriter, checkpoint_folder: str) -> None:
