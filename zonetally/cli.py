@@ -34,18 +34,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 def reconcile(options: Namespace) -> None:
     """Append the reconciliation report of a live lake to a table."""
     lake, variant = _lake(options), VARIANTS[options.variant]
-    spark = lake.warehouse.sparkSession
-    if options.create_table and not tables.exists(spark, options.table):
-        tables.create(spark, options.table, variant.schema)
+    if options.create_table and not tables.exists(lake.spark, options.table):
+        tables.create(lake.spark, options.table, variant.schema)
     jobs.run_reconciliation(
-        lake.zones,
-        lake.catalog,
-        lake.warehouse,
-        options.table,
-        options.run_time,
-        variant,
-        options.dataset,
-        options.issue_table,
+        lake, options.table, options.run_time, variant, options.dataset, options.issue_table
     )
 
 

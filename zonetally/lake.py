@@ -7,7 +7,7 @@ one market and table, ordered by date and then path.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from zonetally.catalog import Catalog
@@ -16,7 +16,7 @@ from zonetally.functions.columns import computed_once
 from zonetally.functions.values import NUMERIC, number
 from zonetally.operators.scan import scan, with_row
 from zonetally.operators.skew import first_rows
-from zonetally.zones import Zones, in_zone, per_zone
+from zonetally.zones import RAW, SOURCE, Zones, in_zone, per_zone
 
 SERIES = ("market", "table_name")
 
@@ -33,6 +33,10 @@ class Lake:
     rejects: Zones
     warehouse: DataFrame
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.warehouse.sparkSession
+
     def copies(self, *zones: str) -> DataFrame:
         """Routed copies in all or some zones: ``path``, ``zone``, ``landed_at`` and the series."""
         files = data_files(self.zones.objects)
@@ -100,6 +104,16 @@ def data_files(objects: DataFrame) -> DataFrame:
     return objects.filter(paths.is_data_file())
 
 
+def with_manifests(objects: DataFrame) -> DataFrame:
+    """Copies and manifests under the ``path`` of their data file; ``object`` is their own path.
+
+    ``stage`` is the zone of a copy, and ``SOURCE`` for a manifest, which speaks for the sender.
+    """
+    stage = F.when(~paths.is_manifest(), F.col("zone")).when(in_zone(RAW), SOURCE)
+    staged = objects.withColumns({"object": F.col("path"), "stage": stage}).dropna(subset="stage")
+    return data_files(computed_once(staged, "path", paths.data_path()))
+
+
 def dated(copies: DataFrame) -> DataFrame:
     """Those of ``copies`` whose folder names a date, with that ``delivery_date``."""
     copies = computed_once(copies, "delivery_date", paths.delivery_date())

@@ -1,7 +1,7 @@
 """Learn the validator's unpublished rules from past rejects, and score new records by them.
 
 A validator rejects a record for any one fault, so the model is a table of *signals*, such as
-"column 3 looks like 9A9", each with the share of its records that were rejected. A record's
+"plate looks like a-", each with the share of its records that were rejected. A record's
 risk is that of its worst signal. The table can be read as the rules themselves, and since it
 holds nothing but counts, every run learns exactly the same.
 """
@@ -20,6 +20,8 @@ from zonetally.workspace import checkpoint
 # Imagined accepted records for each signal, which keep a rarely seen one from scoring high.
 PRIOR_RECORDS = 3
 
+_OBSERVATION = ("table_name", "position", "value")
+
 
 def labelled_records(lake: Lake, copies: DataFrame) -> DataFrame:
     """The rows of RAW ``copies``, ``rejected`` if the file's rejects hold an equal row."""
@@ -40,12 +42,13 @@ def train(labelled: DataFrame, catalog: Catalog) -> DataFrame:
     Files that were rejected as a whole are left out: they say nothing about single records.
     """
     whole = labelled.groupBy("path").agg(F.bool_and("rejected").alias("whole")).filter("whole")
+    # Values recur from delivery to delivery, so they are counted before they are looked into.
+    seen = _observations(lookup(labelled, whole, ["path"], "anti")).groupBy(*_OBSERVATION)
     return (
-        lookup(labelled, whole, ["path"], "anti")
-        .select(F.explode(_signals(catalog)).alias("signal"), "rejected")
-        .dropna()
+        seen.agg(F.count("*").alias("records"), F.count_if("rejected").alias("rejected"))
+        .transform(_with_signal, catalog)
         .groupBy("signal")
-        .agg(F.count("*").alias("records"), F.count_if("rejected").alias("rejected"))
+        .agg(F.sum("records").alias("records"), F.sum("rejected").alias("rejected"))
         .withColumn("risk", F.col("rejected") / (F.col("records") + PRIOR_RECORDS))
     )
 
@@ -53,31 +56,40 @@ def train(labelled: DataFrame, catalog: Catalog) -> DataFrame:
 def score(records: DataFrame, catalog: Catalog, model: DataFrame, *carried: str) -> DataFrame:
     """The ``risk`` of each ``path`` and ``record_no`` among ``examples``."""
     identity = ["path", "record_no", *carried]
-    signals = records.select(*identity, F.explode(_signals(catalog)).alias("signal"))
+    signals = _with_signal(_observations(records), catalog).select(*identity, "signal")
     risky = model.filter(F.col("rejected") > 0).select("signal", "risk")
     return (
-        lookup(signals.dropna(subset="signal"), risky, ["signal"], "left")
+        lookup(signals, risky, ["signal"], "left")
         .groupBy(*identity)
         .agg(F.coalesce(F.max("risk"), F.lit(0.0)).alias("risk"))
     )
 
 
-def _signals(catalog: Catalog) -> Column:
-    """A record's signals, with nulls in between. Tables that share a column name share its."""
+def _observations(records: DataFrame) -> DataFrame:
+    """One row per ``position`` and ``value``. Past the last column stand notes on the record."""
+    surplus = F.format_string("%d surplus cells", F.col("width") - F.size("row_values"))
+    repeated = F.when(F.col("repeats_key"), "key is repeated").otherwise("key is new")
+    observed = F.posexplode(F.concat("row_values", F.array(surplus, repeated)))
+    return records.select("*", observed.alias("position", "value"))
+
+
+def _with_signal(observations: DataFrame, catalog: Catalog) -> DataFrame:
+    """One row per ``signal`` of an observation. Columns of one name share theirs across tables."""
+    value, column = F.col("value"), F.col("column")
 
-    def of_value(value: Column, column: Column) -> Column:
-        name = column["column_name"]
-        declared = F.when(value.isNull(), F.when(column["required"], "required value is null")).when(
-            ~values.fits(value, column["data_type"]), F.concat(F.lit("not "), column["data_type"])
-        )
-        return F.array(
-            declared,
-            F.concat(name, F.coalesce(F.concat(F.lit(" like "), pattern(value)), F.lit(" is null"))),
-            F.concat(name, F.lit(" of magnitude "), magnitude(value).cast("string")),
-        )
+    def about_column(words: str, finding: Column) -> Column:
+        return F.concat(column["column_name"], F.lit(words), finding.cast("string"))
 
-    of_record = F.array(
-        F.format_string("%d surplus cells", F.col("width") - F.size("row_values")),
-        F.when(F.col("repeats_key"), "key is repeated"),
+    misfit = F.concat(F.lit("value is no "), column["data_type"])
+    of_value = F.array(
+        F.when(value.isNull() & column["required"], "required value is null"),
+        F.when(value.isNotNull() & ~values.fits(value, column["data_type"]), misfit),
+        about_column(" looks like ", F.coalesce(pattern(value), F.lit("null"))),
+        about_column(" has magnitude ", magnitude(value)),
+    )
+    signals = F.when(column.isNull(), F.array(value)).otherwise(of_value)
+    return (
+        observations.withColumn("column", F.get(catalog.columns(), F.col("position")))
+        .withColumn("signal", F.explode(signals))
+        .dropna(subset="signal")
     )
-    return F.concat(of_record, F.flatten(F.zip_with("row_values", catalog.columns(), of_value)))

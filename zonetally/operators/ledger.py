@@ -10,15 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonetally.functions import paths, times
-from zonetally.lake import Lake, data_files
+from zonetally.lake import Lake, with_manifests
 from zonetally.operators import manifests
 from zonetally.operators.scan import scan
 from zonetally.sinks.versioned import KeyedTable
-from zonetally.zones import DATA_ZONES, RAW, in_zone, per_zone, zone_column
+from zonetally.zones import DATA_ZONES, SOURCE, in_zone, per_zone, zone_column
 
-# The manifest is tracked like a zone that comes before RAW.
-_SOURCE = "SOURCE"
-_STAGES = (_SOURCE, *DATA_ZONES)
+_STAGES = (SOURCE, *DATA_ZONES)
 _RECORDS = [zone_column(stage, "records") for stage in _STAGES]
 _LANDINGS = [zone_column(stage, "landed_at") for stage in _STAGES]
 
@@ -45,7 +43,7 @@ class Ledger:
             self.table.read()
             .filter(F.col("first_run").isNotNull())
             .withColumns({"state": state, "last_landed_at": F.greatest(*_LANDINGS)})
-            .withColumnRenamed(zone_column(_SOURCE, "records"), "source_count")
+            .withColumnRenamed(zone_column(SOURCE, "records"), "source_count")
         )
 
     def catch_up(self, lake: Lake, landed_before: datetime | None = None) -> None:
@@ -79,20 +77,17 @@ class Ledger:
 
 def _unseen(lake: Lake, arrivals: DataFrame, stored: DataFrame) -> DataFrame:
     """The copies and manifests of routed files that landed after what ``stored`` knows."""
-    stage = F.when(~paths.is_manifest(), F.col("zone")).when(in_zone(RAW), _SOURCE)
-    by_file = (
+    newest = (
         arrivals.filter(in_zone(*DATA_ZONES))
         .groupBy("path", "zone")
         .agg(F.max("landed_at").alias("landed_at"))
-        .withColumns({"object": F.col("path"), "stage": stage, "path": paths.data_path()})
-        .filter(F.col("stage").isNotNull())
     )
     known = stored.select(
         "path", F.map_from_arrays(F.lit(list(_STAGES)), F.array(*_LANDINGS)).alias("known")
     )
     known_landing = F.col("known")[F.col("stage")]
     return (
-        lake.routed(data_files(by_file))
+        lake.routed(with_manifests(newest))
         .join(known, "path", "left")
         .filter(known_landing.isNull() | (known_landing < F.col("landed_at")))
         .select(F.col("object").alias("path"), "zone", "stage", "landed_at", "table_name")

@@ -36,7 +36,7 @@ def certify(lake: Lake, certified_folder: str, quarantine_folder: str) -> DataFr
     )
     roots = {CERT: certified_folder, _QUARANTINE: quarantine_folder}
     files.write_texts(files.as_parts(divided), roots)
-    written = ZoneFolders(records.sparkSession, roots, verbatim=True)
+    written = ZoneFolders(lake.spark, roots, verbatim=True)
     _require_written(written, copies.counts().select("path", F.col("records").alias("expected")))
     return records.filter(failed).drop("record")
 
@@ -49,7 +49,7 @@ def replay_silent_losses(lake: Lake, replay_folder: str) -> DataFrame:
         manifests.manifest_text(F.count("*")).alias("text")
     )
     files.write_texts(files.as_parts(records).unionByName(sidecars), {RAW: replay_folder})
-    written = ZoneFolders(losses.sparkSession, {RAW: replay_folder}, verbatim=True)
+    written = ZoneFolders(lake.spark, {RAW: replay_folder}, verbatim=True)
     stated = manifests.source_counts(manifests.scan_manifests(written))
     _require_written(written, stated.select("data_path", "source_count").toDF("path", "expected"))
     return losses

@@ -5,9 +5,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from zonetally import jobs
-from zonetally.operators import fingerprints, inventory, lineage, monitoring
+from zonetally.operators import fingerprints, inventory, lineage, monitoring, reconciliation
 from zonetally.operators.ledger import Ledger
-from zonetally.operators.reconciliation import reconcile
 from zonetally.plans import SNAPSHOT_TIME
 from zonetally.sources.snapshot import read_catalog, read_lake, read_objects, read_zones
 from zonetally.workspace import new_folder
@@ -32,7 +31,7 @@ def reconcile_incremental_upsert(
 def reconciliation_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that the all-zones reconciliation skips or finds incomplete, and why."""
     lake, rules = read_lake(spark, data_dir), jobs.ALL_ZONES.rules
-    return reconcile(lake.zones, lake.catalog, lake.warehouse, rules, SNAPSHOT_TIME).issues
+    return reconciliation.issues(reconciliation.reconcile(lake, rules, SNAPSHOT_TIME))
 
 
 def latest_delivery(spark: SparkSession, data_dir: str) -> DataFrame:

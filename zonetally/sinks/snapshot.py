@@ -10,7 +10,6 @@ from zonetally.sources.snapshot import CATALOG_SCHEMAS, table_path
 
 def capture(lake: Lake, data_dir: str) -> None:
     """Write listing, lines, warehouse rows and catalog as new Parquet tables."""
-    spark = lake.warehouse.sparkSession
     contents = {
         "zone_objects": lake.zones.objects,
         "zone_lines": lake.zones.lines,
@@ -19,6 +18,6 @@ def capture(lake: Lake, data_dir: str) -> None:
     }
     for name, entries in lake.catalog.entries().items():
         rows = constant(entries, f"array<struct<{CATALOG_SCHEMAS[name]}>>")
-        contents[name] = spark.range(1, numPartitions=1).select(F.inline(rows))
+        contents[name] = lake.spark.range(1, numPartitions=1).select(F.inline(rows))
     for name, rows in contents.items():
         tables.store(rows, table_path(data_dir, name))

@@ -5,6 +5,7 @@ from typing import NamedTuple, Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SOURCE = "SOURCE"
 RAW = "RAW"
 CERT = "CERT"
 ANALYTIC = "ANALYTIC"
