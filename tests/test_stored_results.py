@@ -23,12 +23,12 @@ def test_ledger_redoes_only_what_landed_since(spark, snapshot, tmp_path):
     ledger = Ledger(spark, str(tmp_path / "ledger"))
     for day in (1, 2):
         snapshot.file("RAW", car_path(day), "1\n")
-    ledger.catch_up(snapshot.lake(spark))
+    ledger.catch_up(snapshot.lake(spark), run=1)
 
     snapshot.rows["zone_objects"][1] = (car_path(2), "RAW", LANDED + timedelta(days=1))
     snapshot.rows["zone_lines"] += [(car_path(day), "RAW", 2, "2") for day in (1, 2)]
     for _ in range(2):
-        ledger.catch_up(snapshot.lake(spark))
+        ledger.catch_up(snapshot.lake(spark), run=2)
     found = ledger.read().select("path", "raw_records", "first_run", "last_run").collect()
     assert_same_rows(found, [(car_path(1), 1, 1, 1), (car_path(2), 2, 1, 2)])
     assert ledger.table.version == 2

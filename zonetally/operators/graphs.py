@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from zonetally.functions.columns import or_zero
 from zonetally.operators.skew import LookupTable
-from zonetally.workspace import checkpoint_measuring
+from zonetally.workspace import checkpoint_measuring, write_aside
+
+_PASSES_PER_TABLE = 6
 
 
 def find_roots(links: DataFrame) -> DataFrame:
@@ -19,7 +21,7 @@ def find_roots(links: DataFrame) -> DataFrame:
     pointers = links.select(
         "node", F.col("parent").alias("root"), F.lit(1).alias("depth"), F.lit(True).alias("moving")
     )
-    while True:
+    for turn in count(1):
         onward = LookupTable(
             pointers.select(F.col("node").alias("root"), F.struct("*").alias("next")),
             moving=F.count_if("next.moving"),
@@ -35,6 +37,7 @@ def find_roots(links: DataFrame) -> DataFrame:
         )
         # Rebalancing keeps the number of partitions from growing with every union.
         pointers = pointers.filter(~moving).union(jumped).hint("rebalance", "node")
+        pointers = _with_sane_estimate(pointers, turn)
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -46,22 +49,30 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     a, b = F.col("a"), F.col("b")
     labelled = nodes.withColumn("component", F.col("node"))
-    for attempt in count():
+    for turn in count(1):
         proper = edges.filter(a != b).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
         edges, left = checkpoint_measuring(proper.distinct(), edges=F.count("*"))
         if not left["edges"]:
-            break
-        ranked = [F.struct(F.xxhash64(F.lit(attempt), end), end.alias("node")) for end in (a, b)]
+            return labelled
+        ranked = [F.struct(F.xxhash64(F.lit(turn), end), end.alias("node")) for end in (a, b)]
         mergers = LookupTable(
             edges.select(F.explode(F.array(a, b)).alias("old"), F.least(*ranked).alias("first"))
             .groupBy("old")
             .agg(F.min("first")["node"].alias("new"))
         )
-        edges = _renamed(_renamed(edges, "a", mergers), "b", mergers)
+        edges = _with_sane_estimate(_renamed(_renamed(edges, "a", mergers), "b", mergers), turn)
         labelled = _renamed(labelled, "component", mergers)
-    return labelled
 
 
 def _renamed(frame: DataFrame, column: str, mergers: LookupTable) -> DataFrame:
     joined = mergers.join(frame.withColumnRenamed(column, "old"), ["old"], "left")
     return joined.withColumn(column, F.coalesce("new", "old")).drop("old", "new")
+
+
+def _with_sane_estimate(frame: DataFrame, turn: int) -> DataFrame:
+    """A checkpoint keeps Catalyst's size estimate, which every self-join squares.
+
+    After some twenty passes that number alone would take hours to compute, so now and then a
+    written table resets it.
+    """
+    return frame if turn % _PASSES_PER_TABLE else write_aside(frame, "graph")

@@ -22,7 +22,7 @@ _LANDINGS = [zone_column(stage, "landed_at") for stage in _STAGES]
 
 
 class Ledger:
-    """The table at ``root``. Every update that finds something new is one numbered run."""
+    """The table at ``root``. Each row names the numbered runs that first and last wrote it."""
 
     def __init__(self, spark: SparkSession, root: str):
         fields = [
@@ -46,23 +46,29 @@ class Ledger:
             .withColumnRenamed(zone_column(SOURCE, "records"), "source_count")
         )
 
-    def catch_up(self, lake: Lake, landed_before: datetime | None = None) -> None:
-        """Take in whatever the lake lists, up to a point in time, and the table lacks."""
+    @property
+    def last_run(self) -> int:
+        return self.table.progress.get("run", 0)
+
+    def catch_up(self, lake: Lake, run: int, landed_before: datetime | None = None) -> None:
+        """A scheduled run: take in what the lake lists, up to a point in time, and the table lacks.
+
+        A run's rows and its number are published in one step. So a stopped run leaves no trace
+        and is simply done again, and a finished one is skipped.
+        """
         objects = lake.zones.objects
         if landed_before is not None:
             objects = objects.filter(F.col("landed_at") < times.instant(landed_before))
-        self.update(lake, objects)
+        if run > self.last_run:
+            self._apply(lake, objects, run)
 
     def update(self, lake: Lake, arrivals: DataFrame) -> None:
-        """Rewrite the rows of the files for which ``arrivals`` bring something new.
+        """As the next run, rewrite the rows for which ``arrivals`` bring something new."""
+        self._apply(lake, arrivals, self.last_run + 1)
 
-        A run's progress is its rows, which are published all at once. So a stopped run leaves
-        no trace and is simply done again.
-        """
+    def _apply(self, lake: Lake, arrivals: DataFrame, run: int) -> None:
         stored = self.table.read()
         scanned = scan(lake.zones, _unseen(lake, arrivals, stored))
-        if not scanned.blocks:
-            return
         stated = manifests.source_counts(scanned.where(paths.is_manifest()))
         records = F.when(paths.is_manifest(), F.col("source_count")).otherwise(F.col("records"))
         news = (
@@ -72,7 +78,7 @@ class Ledger:
             .groupBy("path", "table_name")
             .agg(*per_zone("records", _STAGES), *per_zone("landed_at", _STAGES))
         )
-        self.table.upsert(_merged(news, stored, run=self.table.version + 1))
+        self.table.upsert(_merged(news, stored, run), run=run)
 
 
 def _unseen(lake: Lake, arrivals: DataFrame, stored: DataFrame) -> DataFrame:

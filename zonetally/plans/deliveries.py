@@ -22,8 +22,8 @@ def reconcile_incremental_upsert(
 ) -> DataFrame:
     """One current row per file after two runs, the second reading only what landed since."""
     lake, ledger = read_lake(spark, data_dir), Ledger(spark, table or new_folder(spark, "ledger"))
-    ledger.catch_up(lake, landed_before=earlier_run)
-    ledger.catch_up(lake)
+    ledger.catch_up(lake, run=1, landed_before=earlier_run)
+    ledger.catch_up(lake, run=2)
     counts = ["source_count", "raw_records", "cert_records", "analytic_records"]
     return ledger.read().select("path", "table_name", *counts, "first_run", "last_run")
 

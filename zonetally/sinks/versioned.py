@@ -32,6 +32,12 @@ class _Layer(NamedTuple):
     overrides: bool
 
 
+class _Version(NamedTuple):
+    number: int
+    layers: list[_Layer]
+    progress: dict
+
+
 class KeyedTable:
     """A table with one current row per key. An upsert writes only the rows it changes."""
 
@@ -44,28 +50,36 @@ class KeyedTable:
     @property
     def version(self) -> int:
         """How many changes have been published."""
-        return self._current()[0]
+        return self._current().number
+
+    @property
+    def progress(self) -> dict:
+        """What the last ``upsert`` noted about itself."""
+        return self._current().progress
 
     def read(self) -> DataFrame:
-        return self._merged(self._current()[1])
+        return self._merged(self._current().layers)
+
+    def upsert(self, rows: DataFrame, **progress: object) -> None:
+        """Insert or replace rows, one per key, and note ``progress`` in the same atomic step.
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert or replace rows, one per key. Without rows the table stays as it is."""
-        self._add(rows, overrides=True)
+        With neither rows nor progress the table stays as it is.
+        """
+        self._add(self._write(rows, overrides=True), progress)
 
     def insert(self, rows: DataFrame) -> None:
         """``upsert`` for keys that are all new, which spares readers the merge."""
-        self._add(rows, overrides=False)
+        self._add(self._write(rows, overrides=False), {})
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._publish(self.version + 1, [self._write(rows, overrides=False)])
+        self._publish(_Version(self.version + 1, [self._write(rows, overrides=False)], {}))
 
-    def _add(self, rows: DataFrame, overrides: bool) -> None:
-        version, layers = self._current()
-        layer = self._write(rows, overrides)
-        if layer.rows:
-            self._publish(version + 1, self._folded([*layers, layer]))
+    def _add(self, layer: _Layer, progress: dict) -> None:
+        if layer.rows or progress:
+            current = self._current()
+            layers = self._folded([*current.layers, layer]) if layer.rows else current.layers
+            self._publish(_Version(current.number + 1, layers, progress))
 
     def _folded(self, layers: list[_Layer]) -> list[_Layer]:
         """A layer is rewritten only once the newer ones amount to half of it, so rarely."""
@@ -95,17 +109,16 @@ class KeyedTable:
         observed.write.parquet(f"{self.root}/layers/{folder}")
         return _Layer(folder, written.get["rows"], overrides)
 
-    def _current(self) -> tuple[int, list[_Layer]]:
+    def _current(self) -> _Version:
         newest = HadoopPath(self.spark, f"{self.root}/versions/*.json").last_match()
         if newest is None:
-            return 0, []
-        state = json.loads(HadoopPath(self.spark, newest).read_text())
-        return state["version"], [_Layer(**layer) for layer in state["layers"]]
-
-    def _publish(self, version: int, layers: list[_Layer]) -> None:
-        state = {"version": version, "layers": [layer._asdict() for layer in layers]}
-        file = HadoopPath(self.spark, f"{self.root}/versions/{version:012d}.json")
-        file.publish_text(json.dumps(state))
+            return _Version(0, [], {})
+        version = _Version(**json.loads(HadoopPath(self.spark, newest).read_text()))
+        return version._replace(layers=[_Layer(*layer) for layer in version.layers])
+
+    def _publish(self, version: _Version) -> None:
+        file = HadoopPath(self.spark, f"{self.root}/versions/{version.number:012d}.json")
+        file.publish_text(json.dumps(version._asdict()))
 
 
 class StoredWarehouse:

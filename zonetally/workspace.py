@@ -41,6 +41,14 @@ def checkpoint_measuring(frame: DataFrame, **measures: Column) -> tuple[DataFram
     return checkpoint(frame.observe(observation, *named)), observation.get
 
 
+def write_aside(frame: DataFrame, purpose: str) -> DataFrame:
+    """Continue from a Parquet copy. Slower than ``checkpoint``, but Spark learns its true size."""
+    spark = frame.sparkSession
+    table = new_folder(spark, purpose)
+    frame.write.parquet(table)
+    return spark.read.schema(frame.schema).parquet(table)
+
+
 def _local_folder(master: str) -> str:
     """A temporary folder for a session whose executors all run on this machine."""
     if not re.fullmatch(r"local(-cluster)?(\[.*\])?", master):
