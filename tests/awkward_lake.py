@@ -3,6 +3,7 @@
 import json
 from datetime import datetime, timedelta
 from itertools import accumulate, count
+from math import inf, nan
 from pathlib import Path
 from random import Random
 
@@ -21,8 +22,8 @@ TABLES = {
     "notes": ("note STRING",),
 }
 VALUES = {
-    "INTEGER": ["0", "-1", " 7 ", "+3", "007", "1.0", "1e2", "9223372036854775808", "x1", "٣", "\t4"],
-    "NUMERIC": ["1.50", "1.5", "-.5", "2.", "15E-1", " 3 ", "0.0000000005", "1,250.00", "inf", "5\n"],
+    "INTEGER": ["0", "-1", " 7 ", "+3", "007", "1.0", "1e2", str(2**63), "x1", "٣", "\t4"],
+    "NUMERIC": ["1.50", "1.5", "-.5", "2.", "15E-1", " 3 ", "0.0000000005", "1,250", "inf", "5\n"],
     "DATE": ["2024-02-29", "2025-02-29", "2025-3-1", " 2025-03-01", "0000-01-01", "1500-01-01"],
     "STRING": ["UNKNOWN", "a,b", 'a "b"', "a\n\nb", " ", "É", "🚐", "a|b", "\r", '"', "x" * 300],
 }
@@ -87,7 +88,7 @@ def build(folder: Path, seed: int = 1) -> str:
     for rows in lake.rows.values():
         random.shuffle(rows)
     data_dir = lake.write()
-    typed = {"n": [2**62, 2**62, None], "x": [float("nan"), 1.5, float("-inf")], "s": ["1", None, ""]}
+    typed = {"n": [2**62, 2**62, None], "x": [nan, 1.5, -inf], "s": ["1", None, ""]}
     for name in ("orders", "lineitem", "customer", "events"):
         pq.write_table(pa.table(typed), folder / f"{name}.parquet")
     return data_dir
@@ -145,7 +146,8 @@ def _add_file(lake: SnapshotBuilder, random: Random, path: str, table: str, othe
     landed = datetime(2025, 3, 9) + timedelta(hours=random.randrange(0, 300, 6))
     if random.random() < 0.85:
         manifest = random.choice(MANIFESTS[:5] * 2 + MANIFESTS).format(total=len(rows), other=other)
-        lake.file("RAW", manifest_of(path), manifest, landed + timedelta(days=random.choice([0, 4])))
+        delay = timedelta(days=random.choice([0, 4]))
+        lake.file("RAW", manifest_of(path), manifest, landed + delay)
     for zone, reject_zone in (("RAW", "RAW"), ("CERT", "CERTIFY"), ("ANALYTIC", None)):
         names = [name for name, *_ in columns]
         header = random.choice([names] * 4 + [names[::-1], [" Vehicle_ID"], [*names, "x"]])
@@ -158,7 +160,8 @@ def _add_file(lake: SnapshotBuilder, random: Random, path: str, table: str, othe
         before, found, after = path.partition("/Files/")
         if reject_zone and found:
             errors = f"{before}/Errors/{'_'.join(after.rsplit('/', 1))}"
-            lake.lines("reject_lines", reject_zone, errors, _text(random, rejected), _numbers(random))
+            text = _text(random, rejected)
+            lake.lines("reject_lines", reject_zone, errors, text, _numbers(random))
         if not reject_zone and random.random() < 0.2:
             lake.loaded(path.split("/")[0], table, rows * random.choice([1, 1, 2]))
         rows = _disturbed(random, rows, columns)
@@ -217,8 +220,10 @@ def _add_audit_log(lake: SnapshotBuilder, random: Random) -> None:
         payload = random.choice(PAYLOADS) if random.random() < 0.35 else json.dumps(fields)
         moment = datetime(2025, 3, 9) + timedelta(hours=random.choice([2.5, 2.5, 2.5, 96, 282]))
         moment += timedelta(microseconds=random.choice([0, 0, 1, 120000]))
-        row = (number, random.choice([moment] * 9 + [None]), random.choice(["a", " A", None]), payload)
+        moment = random.choice([moment] * 9 + [None])
+        row = (number, moment, random.choice(["a", " A", None]), payload)
         if abs(number) > 5000 or random.random() < 0.9:
             lake.rows["audit_logs"].append(row)
         altered = random.choice([(number, None, *row[2:]), (*row[:3], None), (*row[:3], "{}")])
-        lake.rows["audit_copies"] += random.choice([[], [row], [row] * 3, [row, altered], [altered]])
+        copies = random.choice([[], [row], [row] * 3, [row, altered], [altered]])
+        lake.rows["audit_copies"] += copies

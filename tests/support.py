@@ -96,8 +96,8 @@ def bag(rows: Iterable) -> Counter:
 
 def assert_same_rows(actual: Iterable, expected: Iterable) -> None:
     actual, expected = bag(actual), bag(expected)
-    unexpected, absent = [sorted(rest, key=str)[:3] for rest in (actual - expected, expected - actual)]
-    assert unexpected == absent == []
+    unexpected, absent = list(actual - expected), list(expected - actual)
+    assert not unexpected and not absent, f"unexpected: {unexpected[:3]}, absent: {absent[:3]}"
 
 
 @contextmanager

@@ -47,7 +47,8 @@ def test_a_plan_runs_on_a_captured_snapshot(spark, config, tmp_path):
     data_dir = ["--data-dir", str(tmp_path)]
     cli.main(["capture", *config, *data_dir])
     cli.main(["run", "warehouse_totals_check", *data_dir, "--table", "cli_totals"])
-    found = {row.column_name: (row.table_total, row.status) for row in spark.table("cli_totals").collect()}
+    stored = spark.table("cli_totals").collect()
+    found = {row.column_name: (row.table_total, row.status) for row in stored}
     assert found == {"id": ("1", "Match"), "price": ("2.5", "Match")}
 
 

@@ -39,6 +39,10 @@ def keyed(rows, width: int) -> dict:
     return found
 
 
+def median_error(forecasts) -> float:
+    return median(abs(predicted - actual) / max(actual, 1) for *_, actual, predicted in forecasts)
+
+
 def test_approx_distinct_keys(rows, data_dir):
     exact = """
         SELECT zone, table_name, market, count(*), count(DISTINCT row_key)
@@ -144,7 +148,10 @@ def test_content_fingerprints(rows, data_dir):
 
 
 def test_audit_log_ingest(rows, data_dir):
-    exact = 'SELECT id, "timestamp", api_name, payload FROM calls WHERE payload IS NULL OR doc NOTNULL'
+    exact = """
+        SELECT id, "timestamp", api_name, payload FROM calls
+        WHERE payload IS NULL OR doc IS NOT NULL
+    """
     kinds = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
     truth = keyed(ask(data_dir, exact), 3)
     assert keyed(rows, 3).keys() == truth.keys()
@@ -167,8 +174,7 @@ def test_delivery_volume_forecast(rows, data_dir):
     by_mean = ask(data_dir, exact)
     assert keyed(rows, 4).keys() == keyed(by_mean, 4).keys()
     assert all(row.predicted_records >= 0 for row in rows)
-    errors = [median(abs(row[4] - row[3]) / max(row[3], 1) for row in each) for each in (rows, by_mean)]
-    assert len(rows) < 15 or errors[0] < errors[1]
+    assert len(rows) < 15 or median_error(rows) < median_error(by_mean)
 
 
 def test_route_suggestions(rows, data_dir):

@@ -24,7 +24,7 @@ def check(spark):
 
 def test_parts_of_short_paths_are_null(check):
     parts = F.array(paths.market(), paths.dataset(), paths.folder(), paths.filename())
-    cases = {"a/b/c/d": ["a", "b", "c", "d"], "a/b": ["a", "b", "a", "b"], "a": ["a", None, None, "a"]}
+    cases = {"a/b/c/d": list("abcd"), "a/b": list("abab"), "a": ["a", None, None, "a"]}
     check(parts, cases, "path string")
 
 
@@ -134,6 +134,11 @@ def test_iso_text_has_a_fraction_only_where_needed(check):
     check(times.iso_text("x"), cases, "x timestamp_ntz")
 
 
+def test_zoned_timestamps_become_utc(check):
+    cases = {"2025-11-02 01:30:00.000001-02:30": datetime(2025, 11, 2, 4, 0, 0, 1), None: None}
+    check(times.in_utc(F.col("x").cast("timestamp")), cases)
+
+
 def test_a_payload_is_exactly_one_strict_json_value(check):
     valid = ["null", " 1 ", '"x"', '{"a":{"a":1}}', "[]"]
     invalid = [None, "", "1 2", "1,2", "1]", "{} x", "[1,]", "NaN", "01", '{"a":1,"\\u0061":2}']

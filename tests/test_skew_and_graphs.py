@@ -51,7 +51,8 @@ def test_a_lookup_too_large_to_broadcast_splits_a_hot_key(spark, uncoalesced, mo
 
 def test_roots_of_long_and_branching_chains(spark):
     parents = {node: node - 1 for node in range(1, 300)} | dict.fromkeys(range(300, 400), 150)
-    found = graphs.find_roots(spark.createDataFrame([*parents.items(), (-1, -2)], ["node", "parent"]))
+    links = spark.createDataFrame([*parents.items(), (-1, -2)], ["node", "parent"])
+    found = graphs.find_roots(links)
     expected = [(node, 0, parent + 1) for node, parent in parents.items()]
     assert_same_rows(found.collect(), [*expected, (-1, -2, 1)])
 

@@ -52,7 +52,8 @@ def test_upserting_a_batch_again_changes_nothing(spark, snapshot, tmp_path):
 
 def test_merging_the_audit_log_again_changes_no_row(spark, snapshot, tmp_path):
     snapshot.rows["audit_logs"] = [(1, None, "a", "new")]
-    snapshot.rows["audit_copies"] = [(1, LANDED, "a", "old"), (2, None, "b", ""), (2, None, None, "z")]
+    purged = [(2, None, "b", ""), (2, None, None, "z")]
+    snapshot.rows["audit_copies"] = [(1, LANDED, "a", "old"), *purged]
     arguments = (spark, snapshot.write(), str(tmp_path / "merged"))
     for action in ("updated", "unchanged"):
         expected = [(1, None, "a", "new", action), (2, None, "b", "", "kept")]

@@ -1,6 +1,6 @@
 """Timestamps. All of them carry no zone and mean UTC, whatever the session's time zone is."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +19,11 @@ def instant(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def in_utc(zoned: Column | str) -> Column:
+    """A timestamp with a zone as the UTC time that it stands for."""
+    return instant(datetime(1970, 1, 1)) + F.lit(timedelta(microseconds=1)) * F.unix_micros(zoned)
+
+
 def iso_text(timestamp: Column | str) -> Column:
     """ISO-8601 text, with six digits of fraction only where the microseconds are not 0."""
     text = F.replace(column(timestamp).cast("string"), F.lit(" "), F.lit("T"))
@@ -33,5 +38,5 @@ def hour_start(timestamp: Column | str) -> Column:
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
-    """Whole seconds from ``start`` to a later ``end``."""
+    """The seconds from ``start`` to ``end``, without their fraction."""
     return (column(end) - column(start)).cast("bigint")

@@ -13,6 +13,10 @@ from zonetally.zones import ANALYTIC, DATA_ZONES, HOPS, RAW, Hop, in_zone, per_z
 
 SOURCE_HOP = "SOURCE>RAW"
 WAREHOUSE_HOP = "ANALYTIC>WAREHOUSE"
+# In a copy that was loaded twice, half the records are repeats; this leaves room for losses.
+DOUBLED_SHARE = 1 / 3
+# Changed rows count as shifted if there is a distinct moved value for this share of them.
+SHIFTED_SHARE = 1 / 4
 
 
 def discrepancy_root_causes(lake: Lake) -> DataFrame:
@@ -77,6 +81,10 @@ def _row_evidence(lake: Lake, copies: Scan) -> DataFrame:
 
 
 def _hop_evidence(hop: Hop) -> Column:
+    """Lost records were ``rejected`` or ``vanished``; added ones are ``repeated`` or ``foreign``.
+
+    ``last_kept`` is the last upstream record that brought a row which came through.
+    """
     up, down, out = F.col(hop.upstream), F.col(hop.downstream), F.col(f"{hop.reject_zone}_out")
     lost, added = F.greatest(up - down, F.lit(0)), F.greatest(down - up, F.lit(0))
     return F.struct(
@@ -147,8 +155,8 @@ def _between_zones(hop: Hop) -> Column:
     cause = (
         F.when(up.isNull(), F.when(down.isNotNull(), "bypassed_zone"))
         .when(down.isNull(), "missing_copy")
-        .when(_mostly_foreign(hop) & (moved * 4 > foreign), "shifted_columns")
-        .when(repeated * 3 > down, "double_load")
+        .when(_mostly_foreign(hop) & (moved > foreign * SHIFTED_SHARE), "shifted_columns")
+        .when(repeated > down * DOUBLED_SHARE, "double_load")
         .when((vanished - foreign).between(2, up - last_kept), "cut_transfer")
         .when(vanished > foreign, "silent_loss")
         .when(foreign > vanished, "added_records")
@@ -168,10 +176,12 @@ def _between_zones(hop: Hop) -> Column:
 
 
 def _into_warehouse() -> Column:
+    """A table holds one delivery, so the older ones differ from it merely as ``superseded``."""
     records, rows = F.col("analytic_records"), or_zero("warehouse_count")
+    is_latest = F.col("path").eqNullSafe(F.col("latest_path"))
     cause = (
         F.when(records.isNull(), None)
-        .when(~F.col("path").eqNullSafe(F.col("latest_path")), F.when(rows != records, "superseded"))
+        .when(~is_latest, F.when(rows != records, "superseded"))
         .when(F.col("deliveries_behind") > 0, "stale_load")
         .when(rows == records, None)
         .when(rows == 0, "empty_load")

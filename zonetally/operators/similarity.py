@@ -100,7 +100,8 @@ def _member_pairs(group_pairs: DataFrame, tiles: DataFrame) -> DataFrame:
     pairs = spread(pairs, "a", "b", "tile_a", "tile_b")
     for side in ("a", "b"):
         key = [side, f"tile_{side}"]
-        pairs = lookup(pairs, tiles.select("group", "tile", "members").toDF(*key, f"in_{side}"), key)
+        members = tiles.select("group", "tile", "members").toDF(*key, f"in_{side}")
+        pairs = lookup(pairs, members, key)
     a, b = F.col("a"), F.col("b")
     return (
         pairs.withColumn("a", F.explode("in_a"))

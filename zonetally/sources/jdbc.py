@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
+from zonetally.functions import times
+
 FETCH_SIZE = 1000
 
 
@@ -38,9 +40,8 @@ class AuditDatabase:
         text = f"CAST({payload} AS {self.text_type}) AS payload_text"
         rows = self._query(spark, f"{number}, {timestamp}, {api_name}, {text}", **ranges)
         rows = rows.toDF("id", "timestamp", "api_name", "payload")
-        moment = F.col("timestamp").cast("timestamp_ntz")
-        if isinstance(rows.schema["timestamp"].dataType, TimestampType):
-            moment = F.expr("timestampadd(MICROSECOND, unix_micros(timestamp), TIMESTAMP_NTZ'1970')")
+        zoned = isinstance(rows.schema["timestamp"].dataType, TimestampType)
+        moment = times.in_utc("timestamp") if zoned else F.col("timestamp").cast("timestamp_ntz")
         return rows.withColumns({"id": F.col("id").cast("bigint"), "timestamp": moment})
 
     def _query(self, spark: SparkSession, columns: str, **options: str | int) -> DataFrame:

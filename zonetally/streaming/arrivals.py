@@ -55,7 +55,9 @@ def watch_deadlines(
     time, without another arrival.
     """
     deadline, arrived = F.col("upstream") + F.lit(allowed), F.col("downstream")
-    state = F.when(arrived.isNull(), "missing").when(arrived > deadline, "late").otherwise("on_time")
+    state = (
+        F.when(arrived.isNull(), "missing").when(arrived > deadline, "late").otherwise("on_time")
+    )
     return (
         data_files(arrivals)
         .groupBy("path")
