@@ -1,5 +1,7 @@
 """Diagnoses and learned results find what was planted for them."""
 
+import pytest
+
 from tests.support import LANDED, car_path
 from zonetally.models import outliers, reject_risk, volume
 from zonetally.operators import diagnosis, row_diff, similarity
@@ -17,6 +19,7 @@ def errors_of(day: int, market: str = "north") -> str:
     return f"{market}/CARS/DAILY/Errors/202503{day:02d}_CAR.csv"
 
 
+@pytest.mark.slow
 def test_root_causes(spark, snapshot):
     def deliver(market, stated=10, raw=RECORDS, cert=None, loaded=None, day=10):
         cert = raw if cert is None else cert
@@ -65,6 +68,7 @@ def test_templates_propose_new_markers_and_ignore_data(spark, snapshot):
     }
 
 
+@pytest.mark.slow
 def test_the_odd_deliveries_rank_first_and_do_not_sway_the_forecast(spark, snapshot):
     odd = {4: [f"{record}000" for record in RECORDS], 9: RECORDS * 30}
     for day in range(1, 10):
@@ -76,6 +80,7 @@ def test_the_odd_deliveries_rank_first_and_do_not_sway_the_forecast(spark, snaps
     assert volume.delivery_volume_forecast(lake).first()[-2:] == (300, 10.0)
 
 
+@pytest.mark.slow
 def test_a_learned_rule_scores_a_file_that_was_never_validated(spark, snapshot):
     faulty = [f"{number},c{number},{100 + number}" for number in range(11, 21)]
     snapshot.file("RAW", car_path(1), text(RECORDS + faulty))
@@ -88,6 +93,7 @@ def test_a_learned_rule_scores_a_file_that_was_never_validated(spark, snapshot):
     assert sound.risk < 0.5 < doomed.risk
 
 
+@pytest.mark.slow
 def test_a_large_group_of_equal_files_is_paired_in_tiles(spark, snapshot, monkeypatch):
     monkeypatch.setattr(similarity, "TILE_SIZE", 4)
     for number in range(30):
@@ -100,6 +106,7 @@ def test_a_large_group_of_equal_files_is_paired_in_tiles(spark, snapshot, monkey
     ]
 
 
+@pytest.mark.slow
 def test_the_sample_depends_on_the_seed_but_not_on_storage_order(spark, snapshot):
     def drawn(seed: int) -> set[int]:
         sample = row_diff.spot_check_sample(snapshot.lake(spark), seed=seed)

@@ -36,16 +36,17 @@ def test_folder_date_is_not_validated_but_delivery_date_is(check):
         "20250301b/f": ("2025-03-01b", None),
         "f": (None, None),
     }
-    check(F.struct(paths.folder_date("x"), paths.delivery_date("x")), cases)
+    check(F.struct(paths.folder_date(), paths.delivery_date()), cases, "path string")
 
 
 def test_filename_date(check):
-    check(paths.filename_date("x"), {"a/20250301_x.csv": date(2025, 3, 1), "20250301/x.csv": None})
+    cases = {"a/20250301_x.csv": date(2025, 3, 1), "20250301/x.csv": None}
+    check(paths.filename_date(), cases, "path string")
 
 
 def test_sidecars_are_no_data_files(check):
     cases = {"a.csv": True, "a.CSV": False, "aschema.csv": False, "metadata/a.csv": True}
-    check(paths.is_data_file("x"), cases)
+    check(paths.is_data_file(), cases, "path string")
 
 
 def test_reject_path(check):
@@ -54,7 +55,7 @@ def test_reject_path(check):
         "m/Files/x/Files/y/$1.csv": "m/Errors/x/Files/y_$1.csv",
         "m/Files/a.csv": None,
     }
-    check(paths.reject_path("x"), cases)
+    check(paths.reject_path(), cases, "path string")
 
 
 def test_cells(check):
@@ -74,9 +75,12 @@ def test_a_cell_with_very_many_quotes_needs_no_stack(check):
 
 
 def test_written_records_read_back_as_their_cells(check):
+    def written(frame):
+        text = frame.withColumn("text", F.concat(csv.record_text("x"), F.lit("\n")))
+        return text.withColumn("record", F.explode(csv.records("text")))
+
     rows = [("a", "b,c", 'd"e'), ("",), (" \t",), ("a\nb", "", "\r"), ('"',)]
-    read_back = csv.cells(csv.records(F.concat(csv.record_text("x"), F.lit("\n")))[0])
-    check(read_back, {row: list(row) for row in rows}, "x array<string>")
+    check(csv.cells("record"), {row: list(row) for row in rows}, "x array<string>", written)
 
 
 def test_numbers(check):

@@ -13,6 +13,8 @@ from zonetally.storage import HadoopPath
 from zonetally.streaming import arrivals, audit, errors
 from zonetally.streaming.replay import as_stream, run_until_caught_up
 
+pytestmark = pytest.mark.slow
+
 HOUR = timedelta(hours=1)
 
 

@@ -1 +1,5 @@
-"""Column expressions: paths, CSV text, values, failure markers, JSON payloads and time."""
+"""Column expressions: paths, CSV text, values, failure markers, JSON payloads and time.
+
+Those that go into nearly every plan are written as SQL text. It reaches the JVM in one call,
+where the same expression built from ``Column`` objects takes hundreds.
+"""

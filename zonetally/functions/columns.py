@@ -43,7 +43,7 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
-def joined_in_order(text: Column | str, order: Column | str, separator: str = "") -> Column:
-    """Aggregate: the texts of a group of bounded size, joined in ascending ``order``."""
-    numbered = F.collect_list(F.struct(column(order), column(text).alias("text")))
-    return F.array_join(F.sort_array(numbered)["text"], separator)
+def joined_in_order(text: str, order: str, ending: str = "") -> Column:
+    """Aggregate: the texts of a group of bounded size by ``order``, each with an ``ending``."""
+    texts = f"sort_array(collect_list(struct({order}, {text}))).{text}"
+    return F.expr(f"array_join({texts}, '{ending}') || '{ending}'")

@@ -1,4 +1,4 @@
-"""CSV text as column expressions.
+"""CSV text as column expressions; the arguments are column names or SQL expressions.
 
 One rule decides everything: a line feed ends a record, and a comma ends a cell, unless an odd
 number of quotes precede it. Because only the parity matters, a stretch of lines can be summed
@@ -8,83 +8,72 @@ up without knowing what comes before it, and a file can be read by many tasks at
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from zonetally.functions.columns import column
-
-QUOTE = '"'
-
 # The quantifiers are possessive, so matching needs neither backtracking nor stack.
 _RECORD = r'[ \t]*+(?:[^"\n]++|"[^"]*+"?)++'
 _CELL = r',((?:[^",]++|"[^"]*+"?)*+)'
 _FILLED_LINE = r"[^ \t\n][^\n]*+"
 
 
-def is_blank(line: Column | str) -> Column:
+def is_blank(line: str) -> Column:
     """Whether the text is empty or only spaces and tabs."""
-    return F.ltrim(line, F.lit(" \t")) == ""
+    return F.expr(rf"trim(LEADING ' \t' FROM {line}) = ''")
 
 
-def flips_quotes(text: Column | str) -> Column:
+def flips_quotes(text: str) -> Column:
     """Whether the text holds an odd number of quotes."""
-    return column(text).contains(QUOTE) & (_occurrences(text, QUOTE) % 2 == 1)
+    return F.expr(f"""
+        contains({text}, '"')
+        AND (octet_length({text}) - octet_length(replace({text}, '"'))) % 2 = 1
+    """)
 
 
-def summary(text: Column | str) -> dict[str, Column]:
+def summary(text: str) -> dict[str, Column]:
     """The ``lines``, ``filled``, ``flips`` and ``starts`` of a text of whole lines."""
     return {
-        "lines": _occurrences(text, "\n").cast("bigint"),
-        "filled": F.regexp_count(text, F.lit(_FILLED_LINE)),
+        "lines": F.expr(rf"bigint(octet_length({text}) - octet_length(replace({text}, '\n')))"),
+        "filled": F.expr(f"regexp_count({text}, r'{_FILLED_LINE}')"),
         "flips": flips_quotes(text),
-        "starts": F.regexp_count(text, F.lit(_RECORD)),
+        "starts": F.expr(f"regexp_count({text}, r'{_RECORD}')"),
     }
 
 
-def quote_open_before(stretches: WindowSpec) -> Column:
-    """Over summaries of consecutive stretches: whether a quote is open where this one begins."""
-    earlier = stretches.rowsBetween(Window.unboundedPreceding, -1)
-    return F.count_if("flips").over(earlier) % 2 == 1
-
-
-def records_started(quote_open: Column) -> Column:
-    """The records that start in a summed-up stretch.
+def carry_quotes(stretches: WindowSpec) -> dict[str, Column]:
+    """Over summaries of consecutive stretches: ``open_before`` and the records ``started``.
 
-    An open quote swaps inside and outside for every line, so records then start on exactly
-    the filled lines on which they otherwise would not.
+    A quote that is open where a stretch begins swaps inside and outside for all its lines, so
+    records then start on exactly the filled lines on which they otherwise would not.
     """
-    return F.when(quote_open, F.col("filled") - F.col("starts")).otherwise(F.col("starts"))
+    earlier = stretches.rowsBetween(Window.unboundedPreceding, -1)
+    open_before = F.count_if("flips").over(earlier) % 2 == 1
+    started = F.when(open_before, F.expr("filled - starts")).otherwise(F.col("starts"))
+    return {"open_before": open_before, "started": started}
 
 
-def records(text: Column | str) -> Column:
+def records(text: str) -> Column:
     """The records of a text that begins outside quotes, without the blank ones."""
-    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+    return F.expr(f"regexp_extract_all({text}, r'{_RECORD}', 0)")
 
 
-def cells(record: Column | str) -> Column:
+def cells(record: str) -> Column:
     """The unquoted cells of a record, however many. Nothing is trimmed."""
-    record = column(record)
-    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CELL), 1)
-    return F.when(record.contains(QUOTE), F.transform(written, _unquoted)).otherwise(
-        F.split(record, ",")
-    )
+    return F.expr(f"""
+        CASE WHEN contains({record}, '"') THEN transform(
+            regexp_extract_all(',' || {record}, r'{_CELL}', 1),
+            cell -> if(cell LIKE '"%"', replace(substr(cell, 2, length(cell) - 2), '""', '"'), cell)
+        ) ELSE split({record}, ',') END
+    """)
 
 
-def record_text(cell_texts: Column | str) -> Column:
-    """The record that reads back as these cells, a null cell as an empty one."""
-    text = F.array_join(F.transform(cell_texts, _quoted), ",", "")
-    lone_blank = (F.size(cell_texts) == 1) & is_blank(text)
-    return F.when(lone_blank, F.concat(F.lit(QUOTE), text, F.lit(QUOTE))).otherwise(text)
+def record_text(cell_texts: str) -> Column:
+    """The record that reads back as these cells, a null cell as an empty one.
 
-
-def _occurrences(text: Column | str, character: str) -> Column:
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
-
-
-def _unquoted(cell: Column) -> Column:
-    enclosed = cell.startswith(QUOTE) & cell.endswith(QUOTE) & (cell != QUOTE)
-    inner = cell.substr(F.lit(2), F.length(cell) - 2)
-    return F.when(enclosed, F.replace(inner, F.lit(QUOTE * 2), F.lit(QUOTE))).otherwise(cell)
-
-
-def _quoted(cell: Column) -> Column:
-    special = cell.contains(",") | cell.contains(QUOTE) | cell.contains("\n") | cell.contains("\r")
-    inner = F.replace(cell, F.lit(QUOTE), F.lit(QUOTE * 2))
-    return F.when(special, F.concat(F.lit(QUOTE), inner, F.lit(QUOTE))).otherwise(cell)
+    A cell is quoted if it has a special character, or if it stands alone: it might be blank.
+    """
+    return F.expr(rf"""
+        array_join(transform({cell_texts}, cell -> if(
+            contains(cell, ',') OR contains(cell, '"') OR contains(cell, '\n')
+                OR contains(cell, '\r') OR size({cell_texts}) = 1,
+            '"' || replace(coalesce(cell, ''), '"', '""') || '"',
+            cell
+        )), ',', '')
+    """)

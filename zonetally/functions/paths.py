@@ -1,4 +1,4 @@
-"""What a zone-relative path tells about its file.
+"""What a zone-relative path, in the column ``path``, tells about its file.
 
 Paths usually read ``<market>/<dataset>/<cadence>/Files/[<subfolder>/]<yyyyMMdd>/<filename>``.
 A part that a path is too short to have is null.
@@ -8,88 +8,83 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from zonetally.functions import values
-from zonetally.functions.columns import column
 
-CSV_SUFFIX = ".csv"
-MANIFEST_SUFFIX = ".metadata.csv"
+_FOLDER = "try_element_at(split(path, '/'), -2)"
+_FILENAME = "substring_index(path, '/', -1)"
 
 
-def market(path: Column | str = "path") -> Column:
-    return F.substring_index(path, "/", 1)
+def market() -> Column:
+    return F.expr("substring_index(path, '/', 1)")
 
 
-def dataset(path: Column | str = "path") -> Column:
-    return F.get(F.split(path, "/"), 1)
+def dataset() -> Column:
+    return F.expr("get(split(path, '/'), 1)")
 
 
-def folder(path: Column | str = "path") -> Column:
-    return F.try_element_at(F.split(path, "/"), F.lit(-2))
+def folder() -> Column:
+    return F.expr(_FOLDER)
 
 
-def filename(path: Column | str = "path") -> Column:
-    return F.substring_index(path, "/", -1)
+def filename() -> Column:
+    return F.expr(_FILENAME)
 
 
-def is_csv(path: Column | str = "path") -> Column:
-    return column(path).endswith(CSV_SUFFIX)
+def is_csv() -> Column:
+    return F.expr("path LIKE '%.csv'")
 
 
-def is_manifest(path: Column | str = "path") -> Column:
-    return column(path).endswith(MANIFEST_SUFFIX)
+def is_manifest() -> Column:
+    return F.expr("path LIKE '%.metadata.csv'")
 
 
-def kind(path: Column | str = "path") -> Column:
-    """``manifest``, ``schema`` or ``data``, for the path of a CSV object."""
-    path = column(path)
-    return (
-        F.when(path.endswith("metadata.csv"), "manifest")
-        .when(path.endswith("schema.csv"), "schema")
-        .otherwise("data")
-    )
+def is_data_file() -> Column:
+    return F.expr("path LIKE '%.csv' AND path NOT LIKE ALL ('%metadata.csv', '%schema.csv')")
 
 
-def is_data_file(path: Column | str = "path") -> Column:
-    return is_csv(path) & (kind(path) == "data")
+def kind() -> Column:
+    """``manifest``, ``schema`` or ``data``, for the path of a CSV object."""
+    return F.expr("""
+        CASE WHEN path LIKE '%metadata.csv' THEN 'manifest'
+            WHEN path LIKE '%schema.csv' THEN 'schema' ELSE 'data' END
+    """)
 
 
-def mentions_sidecar(path: Column | str = "path") -> Column:
+def mentions_sidecar() -> Column:
     """Whether a sidecar word stands anywhere in the path, folders included."""
-    return column(path).contains("metadata") | column(path).contains("schema")
+    return F.expr("path LIKE ANY ('%metadata%', '%schema%')")
 
 
-def folder_date(path: Column | str = "path") -> Column:
+def folder_date() -> Column:
     """The folder name written like a date but not validated: ``202503`` gives ``2025-03-``."""
-    return _dashed(folder(path))
+    return _dashed(_FOLDER)
 
 
-def delivery_date(path: Column | str = "path") -> Column:
+def delivery_date() -> Column:
     """The date that the folder is named after, or null if it names no real date."""
-    return values.date(folder_date(path))
+    return values.date(folder_date())
 
 
-def filename_date(path: Column | str = "path") -> Column:
+def filename_date() -> Column:
     """The real date that the filename starts with, or null."""
-    return values.date(_dashed(F.substring(filename(path), 1, 8)))
+    return values.date(_dashed(f"left({_FILENAME}, 8)"))
 
 
-def manifest_path(path: Column | str = "path") -> Column:
+def manifest_path() -> Column:
     """Where a data file's manifest lies."""
-    return F.regexp_replace(path, r"\.csv\z", MANIFEST_SUFFIX)
+    return F.regexp_replace("path", r"\.csv\z", ".metadata.csv")
 
 
-def data_path(path: Column | str = "path") -> Column:
+def data_path() -> Column:
     """The data file that a manifest describes; any other path stays as it is."""
-    return F.regexp_replace(path, r"\.metadata\.csv\z", CSV_SUFFIX)
+    return F.regexp_replace("path", r"\.metadata\.csv\z", ".csv")
 
 
-def reject_path(path: Column | str = "path") -> Column:
+def reject_path() -> Column:
     """Where validation leaves a file's rejects: ``A/Files/B/NAME`` has ``A/Errors/B_NAME``."""
     pattern = r"(?s)\A(.*?)/Files/(.*)/([^/]*)\z"
-    return F.when(column(path).rlike(pattern), F.regexp_replace(path, pattern, "$1/Errors/$2_$3"))
+    replaced = F.regexp_replace("path", pattern, "$1/Errors/$2_$3")
+    return F.when(F.col("path").rlike(pattern), replaced)
 
 
-def _dashed(text: Column) -> Column:
-    dash = F.lit("-")
-    return F.concat(
-        F.substring(text, 1, 4), dash, F.substring(text, 5, 2), dash, F.substr(text, F.lit(7))
-    )
+def _dashed(text: str) -> Column:
+    return F.expr(f"left({text}, 4) || '-' || substr({text}, 5, 2) || '-' || substr({text}, 7)")

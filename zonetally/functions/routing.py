@@ -32,13 +32,15 @@ def has_prefix(catalog: Catalog) -> Column:
 
 def by_prefix(catalog: Catalog) -> Route:
     """The key is the filename without prefix and suffix, or the last token of a dated name."""
-    feed = catalog.feeds()[paths.dataset()]
-    stem = F.replace(F.replace(paths.filename(), feed["prefix"]), F.lit(paths.CSV_SUFFIX))
+    dataset, filename = paths.dataset(), paths.filename()
+    feed = catalog.feeds()[dataset]
+    prefix = feed["prefix"]
+    stem = F.replace(F.replace(filename, prefix), F.lit(".csv"))
     token = F.when(feed["dated_names"], F.substring_index(stem, "_", -1)).otherwise(stem)
-    key = F.when(has_prefix(catalog), token)
+    key = F.when(filename.startswith(prefix), token)
     routes = constant(dict(catalog.prefix_routes), "map<string, map<string, string>>")
     problem = F.when(feed.isNull(), "unknown_dataset").when(key.isNull(), "wrong_prefix")
-    return _checked(catalog, key, routes[paths.dataset()][key], problem)
+    return _checked(catalog, key, routes[dataset][key], problem)
 
 
 def by_exact_name(catalog: Catalog) -> Route:

@@ -36,6 +36,7 @@ NULL_TOKENS = (
     "null",
 )
 
+_NULL_LITERALS = ", ".join(f"'{token}'" for token in NULL_TOKENS)
 _NUMBER = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
 _INTEGER = r"\A *+[+-]?+\d++ *+\z"
 _DATE = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
@@ -44,22 +45,21 @@ _DATE = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
 _VANISHING = r"\A *[+-]?[0.]+[eE]|[eE]-0*+\d{6}"
 
 
-def from_cell(cell: Column) -> Column:
-    """The value of a cell: its text, or null if that spells a missing value."""
-    return F.when(~cell.isin(*NULL_TOKENS), cell)
+def from_cell(cell: str) -> Column:
+    """The value of a cell, given in SQL: its text, or null if that spells a missing value."""
+    return F.expr(f"if({cell} IN ({_NULL_LITERALS}), NULL, {cell})")
 
 
-def row(cells: Column | str, width: Column) -> Column:
+def row(cells: str, width: str) -> Column:
     """One value per table column, by position: short records are padded, long ones cut."""
-    cells = column(cells)
-    padded = F.concat(cells, F.array_repeat(F.lit(""), width))
-    fitted = F.when(F.size(cells) == width, cells).otherwise(F.slice(padded, 1, width))
-    return F.transform(fitted, from_cell)
+    padded = f"concat({cells}, array_repeat('', {width}))"
+    fitted = f"if(size({cells}) = {width}, {cells}, slice({padded}, 1, {width}))"
+    return F.expr(f"transform({fitted}, cell -> if(cell IN ({_NULL_LITERALS}), NULL, cell))")
 
 
-def row_key(row_values: Column | str, in_key: Column) -> Column:
+def row_key(row_values: str, in_key: str) -> Column:
     """The values that the flags ``in_key`` select, joined by ``|``, null as empty text."""
-    return F.array_join(F.filter(row_values, lambda _, position: in_key[position]), "|", "")
+    return F.expr(f"array_join(filter({row_values}, (value, place) -> {in_key}[place]), '|', '')")
 
 
 def is_number(value: Column | str) -> Column:

@@ -76,7 +76,7 @@ def _identity_links(lake: Lake) -> DataFrame:
     positions = {name: lake.catalog.position_of(name) for name in PLACEHOLDERS}
     records = scan(lake.zones, lake.copies(RAW)).with_file_columns(**positions).records()
     links = records.select(
-        *[values.from_cell(F.get("cells", F.col(name))).alias(name) for name in PLACEHOLDERS]
+        *[values.from_cell(f"get(cells, {name})").alias(name) for name in PLACEHOLDERS]
     )
     for name, placeholders in PLACEHOLDERS.items():
         links = links.filter(~F.col(name).isin(*placeholders))

@@ -27,7 +27,7 @@ def certify(lake: Lake, certified_folder: str, quarantine_folder: str) -> DataFr
     copies = scan(lake.zones, lake.copies(RAW))
     records = validated_records(copies, lake.catalog)
     failed = F.col("reason").isNotNull()
-    note = csv.record_text(F.array(F.col("record_no").cast("string"), "reason", "column_name"))
+    note = csv.record_text("array(string(record_no), reason, column_name)")
     divided = records.withColumns(
         {
             "zone": F.when(failed, _QUARANTINE).otherwise(CERT),

@@ -144,7 +144,7 @@ def most_rejected_vehicles(
     kinds = sum(F.max(F.array_contains("found", each).cast("bigint")) for each in markers)
     tally = (
         computed_once(records, "found", failures.in_record(markers=markers))
-        .withColumns({"market": paths.market(), "vehicle_id": values.from_cell(F.col("cells")[0])})
+        .withColumns({"market": paths.market(), "vehicle_id": values.from_cell("cells[0]")})
         .filter((F.size("cells") > 1) & (F.size("found") > 0) & F.col("vehicle_id").isNotNull())
         .groupBy("market", "dataset", "vehicle_id")
         .agg(

@@ -16,27 +16,26 @@ from zonetally.functions import csv, values
 from zonetally.functions.columns import computed_once, joined_in_order, or_zero
 from zonetally.operators.skew import lookup
 from zonetally.workspace import checkpoint_measuring
-from zonetally.zones import HEADER_ZONE, Zones, in_zone
+from zonetally.zones import HEADER_ZONE, Zones
+
+_HEADERS = f"int(zone = '{HEADER_ZONE}')"
+_STRADDLED = "open_before OR open_after"
 
 
 def scan(zones: Zones, files: DataFrame) -> "Scan":
     """Index ``files``: distinct rows with ``zone``, ``path`` and any columns to carry along."""
     in_file = Window.partitionBy(*files.columns).orderBy("block")
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    records_before = or_zero(F.sum("started").over(earlier)) - F.expr(_HEADERS)
     index = (
         zones.blocks(files)
-        .withColumn("open_before", csv.quote_open_before(in_file))
-        .withColumn("started", csv.records_started(F.col("open_before")))
-        .withColumns(
-            {
-                "open_after": F.col("open_before") != F.col("flips"),
-                "records_before": or_zero(F.sum("started").over(earlier)) - _headers(),
-            }
-        )
+        .withColumns(csv.carry_quotes(in_file))
+        .withColumn("records_before", records_before)
+        .withColumn("open_after", F.expr("open_before != flips"))
         .drop("filled", "flips", "starts")
     )
     index, sizes = checkpoint_measuring(
-        index, blocks=F.count("*"), straddled_blocks=F.count_if(_straddled())
+        index, blocks=F.count("*"), straddled_blocks=F.expr(f"count_if({_STRADDLED})")
     )
     return Scan(zones, index, tuple(files.columns), **sizes)
 
@@ -54,7 +53,7 @@ class Scan:
     blocks: int
     straddled_blocks: int
 
-    def where(self, condition: Column) -> "Scan":
+    def where(self, condition: Column | str) -> "Scan":
         """The same scan for the files that meet a condition."""
         return replace(self, index=self.index.filter(condition))
 
@@ -72,19 +71,18 @@ class Scan:
     def counts(self) -> DataFrame:
         """One row per file, empty ones included, with physical ``lines`` and data ``records``."""
         return self.index.groupBy(*self.file_columns).agg(
-            or_zero(F.sum("lines")).alias("lines"),
-            F.greatest(F.sum("started") - _headers(), F.lit(0)).alias("records"),
+            F.expr("coalesce(sum(lines), 0) AS lines"),
+            F.expr(f"greatest(sum(started) - {_HEADERS}, 0) AS records"),
         )
 
     def records(self) -> DataFrame:
         """One row per data record, with ``record_no``, its text ``record`` and its ``cells``."""
-        return self._parse(F.col("record_no") > 0)
+        return self._parse("record_no > 0")
 
     def headers(self) -> DataFrame:
         """The header record of each file that has one, read from its first blocks only."""
-        before = F.col("records_before")
-        opening = self.where((before < 0) | ((before == 0) & F.col("open_before")))
-        return opening._parse(F.col("record_no") == 0)
+        opening = self.where("records_before < 0 OR (records_before = 0 AND open_before)")
+        return opening._parse("record_no = 0")
 
     def rows(self, catalog: Catalog) -> DataFrame:
         """``records`` bound to the columns of ``table_name``: ``row_values`` and ``row_key``."""
@@ -95,55 +93,47 @@ class Scan:
         positions = catalog.columns(*data_types)["position"]
         return each_value(self.with_file_columns(positions=positions).records())
 
-    def _parse(self, wanted: Column) -> DataFrame:
+    def _parse(self, wanted: str) -> DataFrame:
         identity = [*self.file_columns, "record_no"]
-        filled = self.index.filter(F.col("lines") > 0)
-        whole = self._pieces(filled, self.blocks).filter(~F.col("cut"))
+        filled = self.index.filter("lines > 0")
+        whole = self._pieces(filled, self.blocks).filter("NOT cut")
         records = whole.select(*identity, "record")
         if self.straddled_blocks:
-            cut = self._pieces(filled.filter(_straddled()), self.straddled_blocks).filter("cut")
+            cut = self._pieces(filled.filter(_STRADDLED), self.straddled_blocks).filter("cut")
             records = records.union(cut.groupBy(*identity).agg(joined_in_order("record", "block")))
         return computed_once(records.filter(wanted), "cells", csv.cells("record"))
 
     def _pieces(self, blocks: DataFrame, at_most: int) -> DataFrame:
-        """The records in each block; one that a block boundary divides is marked ``cut``."""
-        open_before, piece = F.col("open_before"), F.col("piece")
-        reopened = F.when(open_before, F.concat(F.lit(csv.QUOTE), "text")).otherwise(F.col("text"))
-        one_per_line = (F.col("started") == F.col("lines")) & ~F.col("open_after")
-        lines = F.slice(F.split("text", "\n"), 1, F.col("lines").cast("int"))
-        pieces = F.when(one_per_line, lines).otherwise(csv.records(reopened))
-        started_here = F.col("place") + (~open_before).cast("int")
-        continued = started_here == 0
-        unfinished = F.col("open_after") & (started_here == F.col("started"))
+        """The records in each block; one that a block boundary divides is marked ``cut``.
+
+        A block that begins inside quotes is parsed with a quote put in front. Its first piece,
+        number 0, then continues a record of an earlier block.
+        """
+        one_per_line = F.expr("started = lines AND NOT open_after")
+        parsed = csv.records("""if(open_before, '"' || text, text)""")
+        pieces = F.when(one_per_line, F.expr(r"slice(split(text, '\n'), 1, int(lines))"))
         return (
             self.zones.with_text(blocks, at_most)
-            .select("*", F.posexplode(pieces).alias("place", "piece"))
-            .select(
+            .select("*", F.posexplode(pieces.otherwise(parsed)).alias("place", "piece"))
+            .selectExpr("*", "place + int(NOT open_before) AS piece_no")
+            .selectExpr(
                 *self.file_columns,
                 "block",
-                (F.col("records_before") + started_here).alias("record_no"),
-                F.when(continued, F.substr(piece, F.lit(2))).otherwise(piece).alias("record"),
-                (continued | unfinished).alias("cut"),
+                "records_before + piece_no AS record_no",
+                "if(piece_no = 0, substr(piece, 2), piece) AS record",
+                "piece_no = 0 OR (open_after AND piece_no = started) AS cut",
             )
         )
 
 
 def with_row(records: DataFrame) -> DataFrame:
     """Turn ``cells`` and a table's ``in_key`` flags into ``row_values`` and ``row_key``."""
-    rows = computed_once(records, "row_values", values.row("cells", F.size("in_key")))
-    return rows.withColumn("row_key", values.row_key("row_values", F.col("in_key"))).drop("in_key")
+    rows = computed_once(records, "row_values", values.row("cells", "size(in_key)"))
+    return rows.withColumn("row_key", values.row_key("row_values", "in_key")).drop("in_key")
 
 
 def each_value(records: DataFrame) -> DataFrame:
     """Turn ``cells`` and the wanted ``positions`` into one row per ``position`` and ``value``."""
     spread = records.withColumn("position", F.explode("positions"))
-    value = values.from_cell(F.get("cells", F.col("position")))
+    value = values.from_cell("get(cells, position)")
     return spread.withColumn("value", value).drop("positions", "cells", "record")
-
-
-def _straddled() -> Column:
-    return F.col("open_before") | F.col("open_after")
-
-
-def _headers() -> Column:
-    return in_zone(HEADER_ZONE).cast("int")

@@ -29,7 +29,7 @@ def typed_scan(
         delivery_date=paths.delivery_date(), positions=F.array(*map(catalog.position_of, types))
     ).records()
     texts = {
-        f"value_{place}": values.from_cell(F.get("cells", F.col("positions")[place]))
+        f"value_{place}": values.from_cell(f"get(cells, positions[{place}])")
         for place in range(len(types))
     }
     converted = [values.typed(text, types[name]).alias(name) for text, name in zip(texts, types)]

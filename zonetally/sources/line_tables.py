@@ -33,11 +33,13 @@ class LineTable:
         in_block = Window.partitionBy(*_BLOCK).orderBy("word")
         summaries = (
             self._words()
-            .withColumn("starts", csv.records_started(csv.quote_open_before(in_block)))
+            .withColumns(csv.carry_quotes(in_block))
             .groupBy(*_BLOCK)
             .agg(
-                *[F.sum(name).alias(name) for name in ("lines", "filled", "starts")],
-                (F.count_if("flips") % 2 == 1).alias("flips"),
+                F.expr("sum(lines) AS lines"),
+                F.expr("sum(filled) AS filled"),
+                F.expr("sum(started) AS starts"),
+                F.expr("count_if(flips) % 2 = 1 AS flips"),
             )
         )
         return files.join(summaries.hint("merge"), ["zone", "path"], "left")
@@ -48,8 +50,7 @@ class LineTable:
             # Only saves work: the lines of other blocks are dropped before the shuffle.
             wanted = blocks.select(F.xxhash64(*_BLOCK).alias("wanted"))
             lines = lines.join(F.broadcast(wanted), F.xxhash64(*_BLOCK) == F.col("wanted"), "semi")
-        text = F.concat(joined_in_order("line", "line_no", "\n"), F.lit("\n"))
-        texts = lines.groupBy(*_BLOCK).agg(text.alias("text"))
+        texts = lines.groupBy(*_BLOCK).agg(joined_in_order("line", "line_no", "\n").alias("text"))
         return blocks.hint("shuffle_hash").join(texts, _BLOCK)
 
     def block_sizes(self) -> DataFrame:

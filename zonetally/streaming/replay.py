@@ -13,7 +13,7 @@ def as_stream(rows: DataFrame, batches: int = 3) -> DataFrame:
     spark, folder = rows.sparkSession, new_folder(rows.sparkSession, "replay")
     rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(folder)
     files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    reader = spark.readStream.option("maxFilesPerTrigger", ceil(files / batches))
+    reader = spark.readStream.option("maxFilesPerTrigger", max(files // batches, 1))
     return reader.schema(rows.schema).parquet(folder)
 
 

@@ -75,22 +75,16 @@ def zone_column(zone: str, measure: str) -> str:
 def per_zone(measure: str, zones: tuple[str, ...] = DATA_ZONES) -> list[Column]:
     """Aggregates that turn a file's one row per zone into one ``measure`` column per zone."""
     return [
-        F.max(F.when(in_zone(zone), F.col(measure))).alias(zone_column(zone, measure))
+        F.expr(f"max(if(zone = '{zone}', {measure}, NULL)) AS {zone_column(zone, measure)}")
         for zone in zones
     ]
 
 
 def each_hop(measure: str) -> Column:
     """Expands ``per_zone`` columns to one row per ``hop``, with ``upstream`` and ``downstream``."""
-    return F.inline(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(hop.name).alias("hop"),
-                    F.col(zone_column(hop.upstream, measure)).alias("upstream"),
-                    F.col(zone_column(hop.downstream, measure)).alias("downstream"),
-                )
-                for hop in HOPS
-            ]
-        )
-    )
+    hops = [
+        f"struct('{hop.name}' AS hop, {zone_column(hop.upstream, measure)} AS upstream,"
+        f" {zone_column(hop.downstream, measure)} AS downstream)"
+        for hop in HOPS
+    ]
+    return F.expr(f"inline(array({', '.join(hops)}))")
