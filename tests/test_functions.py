@@ -25,7 +25,7 @@ def check(spark):
 def test_parts_of_short_paths_are_null(check):
     parts = F.array(paths.market(), paths.dataset(), paths.folder(), paths.filename())
     cases = {"a/b/c/d": list("abcd"), "a/b": list("abab"), "a": ["a", None, None, "a"]}
-    check(parts, cases, "path string")
+    check(parts, cases | {"/a//b": ["", "a", "", "b"], "/": [""] * 4}, "path string")
 
 
 def test_folder_date_is_not_validated_but_delivery_date_is(check):

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from zonetally.functions import values
 
-_FOLDER = "try_element_at(split(path, '/'), -2)"
+# Routing evaluates these many times per path, and cutting is far cheaper than splitting.
+_DATASET = "if(contains(path, '/'), substring_index(substring_index(path, '/', 2), '/', -1), NULL)"
+_FOLDER = "if(contains(path, '/'), substring_index(substring_index(path, '/', -2), '/', 1), NULL)"
 _FILENAME = "substring_index(path, '/', -1)"
 
 
@@ -18,7 +20,7 @@ def market() -> Column:
 
 
 def dataset() -> Column:
-    return F.expr("get(split(path, '/'), 1)")
+    return F.expr(_DATASET)
 
 
 def folder() -> Column:

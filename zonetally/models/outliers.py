@@ -18,7 +18,7 @@ _EXACT = "decimal(20,9)"
 
 
 def delivery_features(lake: Lake) -> DataFrame:
-    """One row per RAW delivery and ``feature`` that has a ``value``; sizes are logarithms."""
+    """One row per RAW delivery and ``feature`` that has a ``value`` for it."""
     copies = scan(lake.zones, lake.deliveries())
     amounts = F.zip_with(
         "row_values",
@@ -40,15 +40,13 @@ def delivery_features(lake: Lake) -> DataFrame:
     rejects = lake.reject_rows(copies.counts()).groupBy("path").agg(F.count("*").alias("rejects"))
     raw, due = F.col("raw_records"), F.col("delivery_date").cast("timestamp_ntz")
     features = {
-        "records": _signed_log(raw),
+        "records": raw,
         "null_share": F.col("nulls") / F.col("values"),
-        "mean_amount": _signed_log(F.col("mean_amount")),
+        "mean_amount": F.col("mean_amount"),
         "loss_share": F.try_divide(raw - or_zero("analytic_records"), raw),
         "reject_share": F.try_divide(or_zero("rejects"), raw),
-        "arrival_hours": _signed_log(times.seconds_between(due, "raw_landed_at") / 3600),
-        "transit_hours": _signed_log(
-            times.seconds_between("raw_landed_at", "analytic_landed_at") / 3600
-        ),
+        "arrival_hours": times.seconds_between(due, "raw_landed_at") / 3600,
+        "transit_hours": times.seconds_between("raw_landed_at", "analytic_landed_at") / 3600,
     }
     by_name = F.map_from_arrays(F.lit(list(features)), F.array(*features.values()))
     return (
@@ -66,11 +64,12 @@ def delivery_features(lake: Lake) -> DataFrame:
 def outlier_scores(features: DataFrame) -> DataFrame:
     """Each delivery's ``score`` and ``rank``, and the feature that departs the most.
 
-    A departure is the distance from the median of the series, in units of the mean such
-    distance over all markets' deliveries of the table. The score is their Euclidean norm.
+    A departure is the distance from the median of the series on a logarithmic scale, in units of
+    the mean such distance over all markets' deliveries of the table. The score is the Euclidean
+    norm of the departures.
     """
     typical = F.median("value").over(Window.partitionBy(*SERIES, "feature"))
-    distance = F.abs(F.col("value") - F.col("typical_value"))
+    distance = F.abs(_signed_log("value") - _signed_log("typical_value"))
     centred = checkpoint(features.withColumn("typical_value", typical))
     # Decimal sums make scores, and so ranks, the same in every run.
     spread = F.greatest(F.avg(distance.cast(_EXACT)).cast("double"), F.lit(MIN_SPREAD))
@@ -96,5 +95,5 @@ def outlier_scores(features: DataFrame) -> DataFrame:
     )
 
 
-def _signed_log(amount: Column) -> Column:
+def _signed_log(amount: str) -> Column:
     return F.signum(amount) * F.log1p(F.abs(amount))

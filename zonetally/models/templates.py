@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from zonetally.functions import failures
 from zonetally.functions.failures import MARKERS
+from zonetally.operators.skew import lookup
+from zonetally.workspace import checkpoint
 
 MIN_OCCURRENCES = 2
 # Error files do not say where the data cells end, but messages come after them. So a phrase
@@ -14,6 +16,7 @@ MIN_OCCURRENCES = 2
 MIN_CLOSING_SHARE = 0.3
 
 _VARIABLE = "<[a-z]+>"
+_TWO_WORDS = r"\p{L}[\s_]+\p{L}"
 
 
 def message_templates(records: DataFrame, markers: Sequence[str] = MARKERS) -> DataFrame:
@@ -21,14 +24,14 @@ def message_templates(records: DataFrame, markers: Sequence[str] = MARKERS) -> D
 
     ``status`` is ``known`` if the error report counts it, ``misspelled`` if it is a known
     marker in another spelling, and else ``new``. ``marker`` is the known marker or, for a new
-    message, the proposed one: its longest stretch of constant text.
+    message, the proposed one: the constant phrase in it that would catch the most new messages.
     """
     clause, template = F.col("clause"), F.col("template")
     closing = F.col("position") == F.col("width") - 1
-    templates = (
+    templates = checkpoint(
         records.withColumn("width", F.size("cells"))
         .select("path", "zone", "width", F.posexplode("cells").alias("position", "cell"))
-        .filter(F.col("cell").rlike(r"\p{L}[\s_]+\p{L}"))
+        .filter(F.col("cell").rlike(_TWO_WORDS))
         .withColumn("clause", F.explode(F.split("cell", r"\s*;\s*")))
         .groupBy(_masked(clause).alias("template"))
         .agg(
@@ -46,12 +49,12 @@ def message_templates(records: DataFrame, markers: Sequence[str] = MARKERS) -> D
     )
     meant = F.get(resembling, 0)
     status = F.when(known.isNotNull(), "known").when(meant.isNotNull(), "misspelled")
-    return templates.select(
+    return templates.join(_proposals(templates.filter(meant.isNull())), "template", "left").select(
         "template",
         "occurrences",
         "files",
         status.otherwise("new").alias("status"),
-        F.coalesce(known, meant, _longest_constant(template)).alias("marker"),
+        F.coalesce(known, meant, "proposal").alias("marker"),
         "example",
     )
 
@@ -61,7 +64,10 @@ def _masked(clause: Column) -> Column:
     return F.regexp_replace(unquoted, r"\b[\w.-]*?\d[\w.-]*+", "<number>")
 
 
-def _longest_constant(template: Column) -> Column:
-    stretches = F.split(template, rf"[\s:,]*(?:{_VARIABLE}|[:,\n])[\s:,]*")
-    by_length = F.transform(stretches, lambda text: F.struct(F.length(text), text.alias("text")))
-    return F.array_max(by_length)["text"]
+def _proposals(templates: DataFrame) -> DataFrame:
+    constants = F.split("template", rf"[\s:,]*(?:{_VARIABLE}|[:,\n])[\s:,]*")
+    phrases = templates.withColumn("phrase", F.explode(F.array_distinct(constants)))
+    phrases = phrases.filter(F.col("phrase").rlike(_TWO_WORDS))
+    reach = phrases.groupBy("phrase").agg(F.sum("occurrences").alias("reach"))
+    best = F.max(F.struct("reach", F.length("phrase"), "phrase"))["phrase"]
+    return lookup(phrases, reach, ["phrase"]).groupBy("template").agg(best.alias("proposal"))
