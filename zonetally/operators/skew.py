@@ -30,6 +30,15 @@ def spread(work: DataFrame, *by: str, tasks: int = 0) -> DataFrame:
     return work.repartition(max(work.sparkSession.sparkContext.defaultParallelism, tasks), *by)
 
 
+def clustered(records: DataFrame, *partition_by: str, lanes: int = 64) -> DataFrame:
+    """Arrange records for a partitioned write: one task for a small partition, many for a large.
+
+    The stretches of a long file go to different lanes, and Spark splits a lane that is still big.
+    """
+    laned = records.withColumn("lane", stretch() % lanes)
+    return laned.hint("rebalance", *partition_by, "lane").drop("lane")
+
+
 class LookupTable:
     """A frame with one or few rows per key, checkpointed and measured, to join skewed facts to.
 

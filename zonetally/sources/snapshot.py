@@ -66,7 +66,7 @@ def read_catalog(spark: SparkSession, data_dir: str) -> Catalog:
     origin = F.regexp_extract("_metadata.file_path", rf".*/({'|'.join(fields)})\.parquet", 1)
     rows = spark.read.schema(all_fields).parquet(*[table_path(data_dir, name) for name in fields])
     entries = {name: [] for name in fields}
-    for row in rows.withColumn("origin", origin).coalesce(1).take(MAX_ENTRIES + 1):
+    for row in rows.withColumn("origin", origin).take(MAX_ENTRIES + 1):
         entries[row.origin].append({field: row[field] for field in fields[row.origin]})
     return Catalog.from_entries(**entries)
 
