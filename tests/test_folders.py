@@ -57,6 +57,6 @@ def test_nothing_is_written_into_a_folder_that_has_content(spark, tmp_path):
     assert (tmp_path / "a.csv").read_bytes() == b"old"
 
 
-def test_a_path_cannot_lead_out_of_its_folder(tmp_path):
+def test_a_path_cannot_lead_out_of_its_folder(spark, tmp_path):
     with pytest.raises(ValueError, match="leaves its folder"):
-        Folder.at(str(tmp_path)).locate("a/../../b.csv")
+        Folder.at(spark, str(tmp_path)).locate("a/../../b.csv")

@@ -1,13 +1,26 @@
 """Access to folders: from inside tasks, and next to the tables that Spark writes."""
 
 import os
+import posixpath
 import re
 import uuid
 from dataclasses import dataclass
+from urllib.parse import quote, unquote
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 from pyspark.sql import SparkSession
 
+# Hadoop's URI schemes for remote stores, and what Arrow calls them.
+_ARROW_SCHEMES = {
+    "hdfs": "hdfs",
+    "viewfs": "viewfs",
+    "s3": "s3",
+    "s3a": "s3",
+    "gs": "gs",
+    "abfs": "abfs",
+    "abfss": "abfss",
+}
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -17,12 +30,24 @@ class Folder:
     root: str
 
     @classmethod
-    def at(cls, uri: str) -> "Folder":
-        """The folder at a URI. A bare path must be mounted alike on every executor."""
-        path = re.sub(r"\Afile:(//)?", "", uri)
-        if not re.match(r"\w+://", path):
-            return cls(fs.LocalFileSystem(), os.path.abspath(path))
-        filesystem, root = fs.FileSystem.from_uri(re.sub(r"\As3a:", "s3:", path))
+    def at(cls, spark: SparkSession, uri: str) -> "Folder":
+        """The folder at a path or URI, completed from Spark's default file system.
+
+        A local folder must be mounted alike on every executor. A store that Arrow cannot reach
+        is a ``ValueError``; it is never taken for a local path.
+        """
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        default = hadoop.FileSystem.get(spark._jsc.hadoopConfiguration())
+        full = hadoop.Path(uri).makeQualified(default.getUri(), default.getWorkingDirectory())
+        parts = full.toUri()
+        scheme, authority, path = parts.getScheme(), parts.getAuthority(), parts.getPath()
+        if scheme == "file" and authority in (None, "localhost"):
+            return cls(fs.LocalFileSystem(), _unescaped(path) if uri.startswith("file:") else path)
+        if scheme not in _ARROW_SCHEMES or not authority:
+            raise ValueError(f"Tasks cannot open {uri}; name a bucket, name node or mounted folder")
+        filesystem, root = fs.FileSystem.from_uri(
+            f"{_ARROW_SCHEMES[scheme]}://{authority}{quote(path)}"
+        )
         return cls(filesystem, root.rstrip("/"))
 
     @property
@@ -40,6 +65,22 @@ class Folder:
         selector = fs.FileSelector(self.locate(path), allow_not_found=True, recursive=recursive)
         return self.filesystem.get_file_info(selector)
 
+    def open(self, path: str) -> NativeFile:
+        """A file to read from at any position."""
+        return self.filesystem.open_input_file(self.locate(path))
+
+    def create(self, path: str) -> NativeFile:
+        """A new file that holds exactly the bytes written to it, whatever its suffix."""
+        name = self.locate(path)
+        self.filesystem.create_dir(posixpath.dirname(name))
+        return self.filesystem.open_output_stream(name, compression=None)
+
+
+def _unescaped(path: str) -> str:
+    """Decode a ``file:`` URI's path, unless it is there as spelled: Hadoop does not escape."""
+    escaped = re.match(r".*%[^/]*", path, re.DOTALL)
+    return unquote(path) if escaped and not os.path.exists(escaped[0]) else path
+
 
 class HadoopPath:
     """A path resolved as Spark's own readers and writers resolve it, for small bookkeeping."""
