@@ -40,12 +40,15 @@ def find_roots(links: DataFrame) -> DataFrame:
         pointers = _with_sane_estimate(pointers, turn)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, stars: bool = False) -> DataFrame:
     """``nodes`` with a ``component`` that those joined by ``edges`` (``a``, ``b``) share.
 
     By randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
     analysis", 2020): in every pass each node merges into the neighbour that a fresh hash ranks
     first, which shrinks any graph by a constant factor and never adds an edge.
+
+    For a graph made of ``stars`` whose centres are their smallest nodes, the first pass ranks by
+    the nodes themselves, which contracts every star at once.
     """
     a, b = F.col("a"), F.col("b")
     labelled = nodes.withColumn("component", F.col("node"))
@@ -54,7 +57,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         edges, left = checkpoint_measuring(proper.distinct(), edges=F.count("*"))
         if not left["edges"]:
             return labelled
-        ranked = [F.struct(F.xxhash64(F.lit(turn), end), end.alias("node")) for end in (a, b)]
+        ranks = [end if stars and turn == 1 else F.xxhash64(F.lit(turn), end) for end in (a, b)]
+        ranked = [F.struct(r.alias("rank"), end.alias("node")) for r, end in zip(ranks, (a, b))]
         mergers = LookupTable(
             edges.select(F.explode(F.array(a, b)).alias("old"), F.least(*ranked).alias("first"))
             .groupBy("old")

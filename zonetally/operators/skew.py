@@ -51,6 +51,15 @@ class LookupTable:
             frame, rows=F.count("*"), bytes=or_zero(F.sum(size)), **measures
         )
 
+    @property
+    def is_small(self) -> bool:
+        return self.measured["bytes"] <= BROADCAST_BYTES
+
+    @property
+    def hinted(self) -> DataFrame:
+        """The table for a join without hot keys: broadcast if it is small, else shuffled."""
+        return self.frame.hint("broadcast" if self.is_small else "merge")
+
     def join(self, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """Broadcast the table if it is small, else shuffle both sides with the hot keys salted.
 
@@ -58,19 +67,34 @@ class LookupTable:
         where rows meet, never whether they do. The row ids of a checkpoint are stable, so a
         retried task salts its rows as before.
         """
-        if self.measured["bytes"] <= BROADCAST_BYTES:
-            return facts.join(F.broadcast(self.frame), list(on), how)
+        if self.is_small:
+            return facts.join(self.hinted, list(on), how)
         facts = checkpoint(facts)
         sample = facts.sample(1 / STRETCH_ROWS, seed=0)
         keys = sample.groupBy(*on).agg(F.count("*").alias("salts"))
+        return self._salted_join(facts, F.monotonically_increasing_id(), keys, on, how)
+
+    def join_counted(self, facts: DataFrame, on: Sequence[str], count: str, by: str) -> DataFrame:
+        """An inner ``join`` for a table whose column ``count`` says how many facts a key has.
+
+        The facts are neither stored nor sampled; those of a hot key are dealt out ``by`` a column.
+        """
+        if self.is_small:
+            return facts.join(self.hinted, list(on))
+        crowded = self.frame.filter(F.col(count) > STRETCH_ROWS)
+        keys = crowded.select(*on, F.ceil(F.col(count) / STRETCH_ROWS).alias("salts"))
+        return self._salted_join(facts, F.xxhash64(by), keys, on, "inner")
+
+    def _salted_join(
+        self, facts: DataFrame, dealer: Column, keys: DataFrame, on: Sequence[str], how: str
+    ) -> DataFrame:
         hot = F.broadcast(checkpoint(keys.orderBy(F.desc("salts")).limit(SALTED_KEYS)))
         salts = F.least(F.coalesce("salts", F.lit(1)), F.lit(MAX_SALTS))
 
         def salted(frame: DataFrame, salt: Column) -> DataFrame:
             return frame.join(hot, list(on), "left").withColumn("salt", salt).drop("salts")
 
-        numbered = facts.withColumn("salt", F.monotonically_increasing_id())
-        dealt = salted(numbered, F.col("salt") % salts)
+        dealt = salted(facts.withColumn("salt", dealer), F.pmod("salt", salts))
         copied = salted(self.frame, F.explode(F.sequence(F.lit(0), salts - 1)))
         return dealt.join(copied.hint("merge"), [*on, "salt"], how).drop("salt")
 

@@ -45,7 +45,7 @@ def write_aside(frame: DataFrame, purpose: str) -> DataFrame:
     """Continue from a Parquet copy. Slower than ``checkpoint``, but Spark learns its true size."""
     spark = frame.sparkSession
     table = new_folder(spark, purpose)
-    frame.write.parquet(table)
+    frame.write.parquet(table, compression="zstd")
     return spark.read.schema(frame.schema).parquet(table)
 
 
