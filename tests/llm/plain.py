@@ -19,6 +19,8 @@ ODD_TEXTS = [
     "x" * 30_000,
     "la " * 5_000,
 ]
+# With a repeated row, an id that two texts share, and null ids.
+ODD_ROWS = [*enumerate(ODD_TEXTS), (3, "one"), (3, "two words"), (None, "one"), (None, None)]
 
 
 def prose(seed: int, n_words: int, vocabulary: int = 5000) -> str:
@@ -84,7 +86,7 @@ def near_duplicate_classes(rows: list[tuple], percent: int) -> list[tuple]:
             for place in merged:
                 classes[place] = merged
     firsts = [min({rows[place][0] for place in some} - {None}, default=None) for some in classes]
-    return [(row[0], len(own), first, row[0] == first) for row, own, first in zip(rows, sets, firsts)]
+    return [(n, len(own), first, n == first) for (n, _), own, first in zip(rows, sets, firsts)]
 
 
 def personal_spans(text: str | None) -> list[tuple]:

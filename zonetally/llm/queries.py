@@ -66,7 +66,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of every document is benchmark text, from which items, and its longest match."""
+    """How much of every document is benchmark text, and from which items."""
     tables = [read_table(spark, data_dir, name) for name in ("documents", "benchmark")]
     return find_contamination(*tables).select(
         "doc_id",
@@ -75,7 +75,6 @@ def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("matches").cast("long").alias("n_items"),
         F.sha2(F.array_join(F.sort_array("matches.item_id"), ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
-        F.coalesce(F.array_max("matches.length"), F.lit(0)).alias("longest_match"),
     )
 
 
@@ -93,7 +92,7 @@ def token_files(spark: SparkSession, data_dir: str, folder: str | None = None) -
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page's URL is allowed, and the site rule or pattern that says so."""
+    """Whether each page's URL is allowed, and the site rule that says so, if there is one."""
     sites = [dict(zip(("action", "host", "path"), site)) for site in SITES]
     sites = constant(sites, "array<struct<action: string, host: string, path: string>>")
     patterns = F.explode(F.lit(BLOCKED_PATTERNS)).alias("pattern")
@@ -101,7 +100,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = site_rules(one_row.select(F.inline(sites))).union(
         pattern_rules(one_row.select(F.lit("block").alias("action"), patterns))
     )
-    return judge_urls(read_table(spark, data_dir, "pages"), rules)
+    return judge_urls(read_table(spark, data_dir, "pages"), rules).drop("pattern")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
