@@ -1,7 +1,9 @@
 """Follow links to their end, in a number of passes that grows with the logarithm of the length."""
 
+from collections.abc import Iterator
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,9 @@ from zonetally.functions.columns import or_zero
 from zonetally.operators.skew import LookupTable
 from zonetally.workspace import checkpoint_measuring, write_aside
 
+# Once a graph has shrunk to this many edges, one task contracts it completely.
+LAST_PASS_EDGES = 100_000
+
 _PASSES_PER_TABLE = 6
 
 
@@ -57,6 +62,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, stars: bool = False
         edges, left = checkpoint_measuring(proper.distinct(), edges=F.count("*"))
         if not left["edges"]:
             return labelled
+        if left["edges"] <= LAST_PASS_EDGES:
+            roots = edges.coalesce(1).mapInArrow(_united, edges.schema).toDF("old", "new")
+            return renamed(labelled, "component", LookupTable(roots))
         ranks = [end if stars and turn == 1 else F.xxhash64(F.lit(turn), end) for end in (a, b)]
         ranked = [F.struct(r.alias("rank"), end.alias("node")) for r, end in zip(ranks, (a, b))]
         mergers = LookupTable(
@@ -64,11 +72,27 @@ def connected_components(nodes: DataFrame, edges: DataFrame, stars: bool = False
             .groupBy("old")
             .agg(F.min("first")["node"].alias("new"))
         )
-        edges = _with_sane_estimate(_renamed(_renamed(edges, "a", mergers), "b", mergers), turn)
-        labelled = _renamed(labelled, "component", mergers)
+        edges = _with_sane_estimate(renamed(renamed(edges, "a", mergers), "b", mergers), turn)
+        labelled = renamed(labelled, "component", mergers)
+
+
+def _united(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """By union-find, an edge from each node to the smallest node of its component."""
+    edges, parents = pa.Table.from_batches(list(batches)), {}
+
+    def root(node):
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node], node = parents[parent], parent
+        return node
+
+    for ends in zip(edges["a"].to_pylist(), edges["b"].to_pylist()):
+        smaller, larger = sorted(map(root, ends))
+        parents[larger] = smaller
+    yield pa.record_batch([list(parents), list(map(root, parents))], schema=edges.schema)
 
 
-def _renamed(frame: DataFrame, column: str, mergers: LookupTable) -> DataFrame:
+def renamed(frame: DataFrame, column: str, mergers: LookupTable) -> DataFrame:
+    """``frame`` with every ``old`` value of a column replaced by its ``new`` one."""
     joined = mergers.join(frame.withColumnRenamed(column, "old"), ["old"], "left")
     return joined.withColumn(column, F.coalesce("new", "old")).drop("old", "new")
 
