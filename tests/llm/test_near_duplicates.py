@@ -8,7 +8,7 @@ import pytest
 from tests.llm import plain
 from tests.support import assert_same_rows
 from zonetally.llm import minhash, near_duplicates
-from zonetally.operators import skew
+from zonetally.operators import graphs, skew
 
 
 def edited(text: str, edits: int, random: Random) -> str:
@@ -46,11 +46,13 @@ def test_coordinates_and_bands_agree_as_often_as_theory_says(union):
     assert np.mean((one == other).reshape(-1, 6).all(axis=1)) == pytest.approx(0.8**6, abs=0.04)
 
 
-@pytest.mark.parametrize("percent, broadcast_bytes", [(85, 16 << 20), (80, 0)])
-def test_classes_are_those_of_all_pairs(frame, monkeypatch, percent, broadcast_bytes):
-    monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
-    monkeypatch.setattr(skew, "STRETCH_ROWS", 8)
-    monkeypatch.setattr(near_duplicates, "LEADERS", 2)
+@pytest.mark.parametrize("percent, as_if_large", [(85, False), (80, True)])
+def test_classes_are_those_of_all_pairs(frame, monkeypatch, percent, as_if_large):
+    if as_if_large:
+        monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+        monkeypatch.setattr(skew, "STRETCH_ROWS", 8)
+        monkeypatch.setattr(graphs, "LAST_PASS_EDGES", 50)
+        monkeypatch.setattr(near_duplicates, "FEW_MEETINGS", 0)
     rows = [*plain.ODD_ROWS, *enumerate(hard_texts(), 50)]
     documents = frame(rows, extra="kept key size component_id")
     found = near_duplicates.near_duplicate_classes(documents, percent)

@@ -18,12 +18,14 @@ from zonetally.functions.columns import computed_once
 from zonetally.llm.minhash import Shingling
 from zonetally.llm.rows import row_key, wrapped
 from zonetally.llm.texts import text_function
-from zonetally.operators.graphs import connected_components
+from zonetally.operators.graphs import connected_components, renamed
 from zonetally.operators.skew import LookupTable, first_rows, lookup
 from zonetally.workspace import checkpoint_measuring, write_aside
 
-# The holders of a shingle that are tried first. They usually unite a large class at once.
-LEADERS = 16
+# If prefix filtering would bring about more meetings than this, a few leading holders of each
+# shingle are tried first. They usually unite a large class at once.
+FEW_MEETINGS = 1 << 20
+LEADERS = 4
 
 
 def near_duplicate_classes(documents: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
@@ -88,22 +90,15 @@ def _classes(documents: DataFrame, shingling: Shingling) -> DataFrame:
         "nodes",
     )
     members = _bucket_members(nodes)
-    involved = nodes.join(members.select("node").distinct(), "node")
-    texts = write_aside(
-        documents.select(_key(), "text")
-        .join(LookupTable(involved.select("key", "node", "size")).hinted, "key")
-        .drop("key")
-        .dropDuplicates(["node"]),
-        "texts",
-    )
+    involved = members.groupBy("key", "node", "size").agg(F.sum("n").alias("centrality"))
+    texts = documents.select(_key(), "text").join(LookupTable(involved).hinted, "key")
+    texts = write_aside(texts.drop("key").dropDuplicates(["node"]), "texts")
     spokes = members.filter("node != hub")
     pairs = spokes.select(F.col("hub").alias("a"), F.col("node").alias("b"), "size").distinct()
     links = _confirmed(pairs, texts, shingling)
-    components = LookupTable(connected_components(texts.select("node"), links, stars=True))
-    components = _settled(components, spokes, texts, shingling)
+    labelled = connected_components(nodes.drop("buckets"), links, stars=True)
+    labelled = _settled(write_aside(labelled, "components"), spokes, texts, shingling)
 
-    labelled = nodes.drop("buckets").join(components.hinted, "node", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "node"))
     firsts = labelled.groupBy("component").agg(_first().alias("first"), F.sum("rows").alias("n"))
     classed = LookupTable(firsts.filter("n > 1")).join_counted(labelled, ["component"], "n", "node")
     rows = lookup(signed.drop("buckets"), classed.select("digest", "first"), ["digest"], "left")
@@ -112,7 +107,7 @@ def _classes(documents: DataFrame, shingling: Shingling) -> DataFrame:
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
     """The nodes of each ``bucket`` that has several, with the first of them as its ``hub``."""
-    banded = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
+    banded = nodes.select("key", "node", "size", F.explode("buckets").alias("bucket"))
     buckets = banded.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("n"))
     members = LookupTable(buckets.filter("n > 1")).join_counted(banded, ["bucket"], "n", "node")
     return write_aside(members, "buckets")
@@ -134,101 +129,78 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, shingling: Shingling) -> Data
 
 
 def _settled(
-    components: LookupTable, spokes: DataFrame, texts: DataFrame, shingling: Shingling
-) -> LookupTable:
-    """``components`` after adding the links that the comparisons with hubs cannot have shown."""
-    spokes = components.join(spokes.filter("n > 2"), ["node"])
-    mixed = LookupTable(_across_components(spokes, "bucket"))
-    unsettled = mixed.join_counted(spokes, ["bucket"], "holders", "node")
-    unsettled = texts.join(unsettled.select("node", "component").distinct(), "node")
-    entries = _prefixes(unsettled, shingling)
-    for leaders in (LEADERS, None):
-        entries, left = _promising(entries, shingling.percent)
-        if not left["probes"]:
+    labelled: DataFrame, spokes: DataFrame, texts: DataFrame, shingling: Shingling
+) -> DataFrame:
+    """The nodes' ``component`` after adding the links that comparing with hubs cannot show."""
+    components = labelled.select("node", "component").hint("merge")
+    spokes = write_aside(spokes.filter("n > 2").drop("key").join(components, "node"), "spokes")
+    unsettled = _across_components(spokes, "bucket").select("node", "component").distinct()
+    entries = _prefixes(texts.join(unsettled, "node"), shingling)
+    for may_defer in (True, False):
+        entries, work = checkpoint_measuring(
+            entries, meetings=F.sum(F.when(_is_probe(), F.col("holders").cast("double")))
+        )
+        if not work["meetings"]:
             break
+        leaders = LEADERS if may_defer and work["meetings"] > FEW_MEETINGS else None
         links = _confirmed(_candidates(entries, leaders, shingling.percent), texts, shingling)
         bridges = write_aside(links.select("bridge.*"), "bridges")
-        if not bridges.isEmpty():
-            ends = bridges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-            merged = connected_components(ends, bridges, stars=True)
-            merged = LookupTable(merged.selectExpr("node AS component", "component AS merged"))
-            components = LookupTable(_relabelled(components.frame, merged))
-            entries = _relabelled(entries, merged)
-        if left["longest"] <= LEADERS:
+        ends = bridges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        merged = LookupTable(connected_components(ends, bridges, stars=True).toDF("old", "new"))
+        labelled = renamed(labelled, "component", merged)
+        if not leaders:
             break
-    return components
-
-
-def _relabelled(frame: DataFrame, merged: LookupTable) -> DataFrame:
-    joined = merged.join(frame, ["component"], "left")
-    return joined.withColumn("component", F.coalesce("merged", "component")).drop("merged")
+        entries = renamed(renamed(entries, "component", merged), "dominant", merged)
+    return labelled
 
 
-def _across_components(frame: DataFrame, group: str) -> DataFrame:
-    """The groups whose ``holders`` lie in more than one component."""
+def _across_components(held: DataFrame, group: str, *measures: Column) -> DataFrame:
+    """The rows of the groups whose ``holders`` lie in several components, with their measures."""
     mixed = (F.min("component") != F.max("component")).alias("mixed")
-    counted = frame.groupBy(group).agg(F.count("*").alias("holders"), mixed)
-    return counted.filter("mixed").drop("mixed")
+    groups = held.groupBy(group).agg(F.count("*").alias("holders"), mixed, *measures)
+    groups = LookupTable(groups.filter("mixed").drop("mixed"))
+    return groups.join_counted(held, [group], "holders", "node")
 
 
 def _prefixes(texts: DataFrame, shingling: Shingling) -> DataFrame:
     """Each node's rarest shingles: two linked nodes of different components share one of them.
 
     ``remaining`` counts the node's shingles that are at least as common. It bounds the overlap
-    of a pair whose rarest shared shingle this is.
+    of a pair whose rarest shared shingle this is, so it must do for the smallest holder.
     """
     hashes = text_function(shingling.hashes, "array<long>")("text")
-    held = texts.select("node", "component", "size", hashes.alias("shingle"))
-    held = write_aside(held, "shingles").withColumn("shingle", F.explode("shingle"))
-    shared = LookupTable(_across_components(held, "shingle"))
+    held = write_aside(texts.withColumn("shingle", hashes).drop("text"), "shingles")
     commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
+    remaining = F.col("remaining")
     return (
-        shared.join_counted(held, ["shingle"], "holders", "node")
+        _across_components(
+            held.withColumn("shingle", F.explode("shingle")),
+            "shingle",
+            F.min("size").alias("smallest"),
+            F.max_by("component", "centrality").alias("dominant"),
+        )
         .withColumn("remaining", F.row_number().over(commonest_first).cast("long"))
-        .filter(100 * F.col("remaining") >= shingling.percent * F.col("size"))
+        .filter(100 * remaining >= shingling.percent * F.col("size"))
+        .filter(_suffices(remaining, "size", "smallest", shingling.percent))
     )
 
 
-def _suffices(overlap: Column, size: str, other_size: str, percent: int) -> Column:
-    return (100 + percent) * overlap >= percent * (F.col(size) + F.col(other_size))
-
+def _is_probe() -> Column:
+    """Any new link has an end outside the component that dominates their shingle."""
+    return F.col("component") != F.col("dominant")
 
-def _promising(entries: DataFrame, percent: int) -> tuple[DataFrame, dict]:
-    """The entries that could be linked with the smallest holder of their shingle.
 
-    Those outside the shingle's largest component are probes; any new link involves a probe.
-    """
-    entries = entries.select("shingle", "node", "component", "size", "remaining")
-    entries = write_aside(entries, "prefixes")
-    lists = LookupTable(
-        entries.groupBy("shingle", "component")
-        .agg(F.count("*").alias("n"), F.min("size").alias("size"))
-        .groupBy("shingle")
-        .agg(
-            F.sum("n").alias("holders"),
-            F.min("size").alias("smallest"),
-            F.max(F.struct("n", "component")).alias("largest"),
-        )
-        .filter("holders > largest.n")
-    )
-    return checkpoint_measuring(
-        lists.join_counted(entries, ["shingle"], "holders", "node")
-        .filter(_suffices(F.col("remaining"), "size", "smallest", percent))
-        .withColumn("is_probe", F.col("component") != F.col("largest.component")),
-        probes=F.count_if("is_probe"),
-        longest=F.max(F.when(F.col("is_probe"), F.col("holders"))),
-    )
+def _suffices(overlap: Column, size: str, other_size: str, percent: int) -> Column:
+    return (100 + percent) * overlap >= percent * (F.col(size) + F.col(other_size))
 
 
 def _candidates(entries: DataFrame, leaders: int | None, percent: int) -> DataFrame:
     """Pairs of a probe and a holder of its shingle: one of the most typical ones, or any."""
     holder = F.struct("node", "component", "size", "remaining")
-    probes = entries.filter("is_probe")
+    few, many = entries.filter(_is_probe()), entries
     if leaders:
-        typical = [(F.col("remaining") / F.col("size")).desc(), "node"]
-        few, many = first_rows(entries, ["shingle"], typical, leaders), probes
-    else:
-        few, many = probes, entries
+        typical = [(F.col("remaining") / F.col("size")).desc(), F.desc("centrality"), "node"]
+        few, many = first_rows(entries, ["shingle"], typical, leaders), few
     few, many = few.select("shingle", holder.alias("a")), many.select("shingle", holder.alias("b"))
     bridge = "struct(a.component AS a, b.component AS b) AS bridge"
     pairs = (
