@@ -9,11 +9,13 @@ import string
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
+from math import log
+from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonetally.functions.columns import computed_once
@@ -30,16 +32,19 @@ from zonetally.llm.texts import (
     text_function,
 )
 from zonetally.llm.workers import PerWorker, WordMemo
-from zonetally.operators.skew import spread
+from zonetally.operators.skew import lookup, spread
 from zonetally.workspace import write_aside
 
 # A longer sentence is read in parts of so many words.
 SENTENCE_WORDS = 16
 
-_LOOK_ALIKES = bytes.maketrans(b"013457@$", b"oieastas")
-_IGNORED = bytes(set(string.punctuation.encode()) - set(b"@$"))
+_LOOK_ALIKES = bytes.maketrans(b"013457", b"oieast")
+_IGNORED = string.punctuation.encode()
 _LONGEST_EXAMPLE = 1000
 _STEEPNESS = 4.0
+# The share of an insult's occurrences that are expected in toxic rows.
+_INSULT_SHARE = 0.9
+_STEM_LETTERS = 5
 
 
 @dataclass(frozen=True)
@@ -55,18 +60,20 @@ def train_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     per_class: int = 4000,
-    landmarks: int = 384,
-    rounds: int = 2,
-    cost: float = 3.0,
+    landmarks: int = 320,
+    rounds: int = 3,
+    cost: float = 2.0,
 ) -> ToxicityModel:
     """Fit on at most ``per_class`` toxic and as many clean ``labels`` (``doc_id``, ``toxic``).
 
     Rows may be sentences or whole documents. A toxic document has some toxic sentence and a clean
     one has none, so in each round every row contributes the sentence that looks worst so far,
     with the row's label (Andrews et al., "Support vector machines for multiple-instance
-    learning", 2002). Labels other than 0 and 1 are ignored, copies count once, and of texts that
-    share an id the first in text order is used. Without words in both classes, the model calls
-    everything clean.
+    learning", 2002), a toxic one only if it has a telling word. Words that are certainly insults
+    are also shown in disguise.
+
+    Labels other than 0 and 1 are ignored, copies count once, and of texts that share an id the
+    first in text order is used. Without telling words, the model calls everything clean.
     """
     spark = documents.sparkSession
     sample = _labelled_sample(documents, labels, per_class)
@@ -75,12 +82,14 @@ def train_toxicity(
         return ToxicityModel([], np.zeros(0), -1.0)
     scorer, negatives = PerWorker(spark, _listed_values, suspects), set()
     for _ in range(rounds):
-        sentence = _worst_sentence(scorer)("text")["sentence"]
-        worst = computed_once(sample, "sentence", sentence).drop("text")
+        worst = computed_once(sample, "worst", _worst_sentence(scorer)("text"))
+        worst = worst.select("toxic", "worst.*")
         examples = worst.filter(F.length("sentence").between(1, _LONGEST_EXAMPLE)).collect()
         negatives |= {row.sentence for row in examples if not row.toxic}
-        positives = {row.sentence for row in examples if row.toxic}
-        model = _fitted(Landmarks([*suspects, *others]), sorted(positives), sorted(negatives), cost)
+        witnesses = {row.sentence for row in examples if row.toxic}
+        positives = sorted(each for each in witnesses if suspects.keys() & each.split())
+        positives += _disguised([word for word in suspects if suspects[word] >= 1], negatives)
+        model = _fitted(Landmarks([*suspects, *others]), positives, sorted(negatives), cost)
         scorer = PerWorker(spark, _kernel_values, model.landmarks, model.weights)
     return model
 
@@ -166,8 +175,8 @@ def _kernel_values(words: list[str], weights: np.ndarray) -> Callable:
 def _telling_words(sample: DataFrame, count: int) -> tuple[dict[str, float], list[str]]:
     """The landmarks: words typical of toxic rows, and the clean words most easily taken for them.
 
-    Words are counted by distinct sentences, so near copies of one text do not make its words
-    look typical.
+    A typical word comes with its evidence, or that of its stem; from 1 upward chance does not
+    explain it. Each sentence counts once, so near copies do not make their words look typical.
     """
 
     def sentences_of(texts: Texts) -> pa.Array:
@@ -186,13 +195,27 @@ def _telling_words(sample: DataFrame, count: int) -> tuple[dict[str, float], lis
         .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")),
         "words",
     )
-    all_toxic, all_clean = counts.agg(F.sum("toxic"), F.sum("clean")).first()
+    all_toxic, all_clean, n_words = counts.agg(F.sum("toxic"), F.sum("clean"), F.count("*")).first()
     if not all_toxic or not all_clean:
         return {}, []
-    expected = (F.col("clean") + 0.5) * all_toxic / all_clean
-    telling = counts.withColumn("lift", F.log(F.col("toxic") / expected)).filter("lift > 0")
-    suspects = dict(telling.orderBy(F.desc("lift"), "word").select("word", "lift").take(count))
-    likeness = PerWorker(sample.sparkSession, _kernel_values, list(suspects), np.ones(len(suspects)))
+    share = all_toxic / (all_toxic + all_clean)
+
+    def evidence(toxic: Column, clean: Column) -> Column:
+        """The log-likelihood ratio of being an insult, against the odds of one word in so many."""
+        ratio = toxic * log(_INSULT_SHARE / share) + clean * log((1 - _INSULT_SHARE) / (1 - share))
+        return ratio / log(2 * n_words)
+
+    stemmed = counts.withColumn("stem", F.left("word", F.lit(_STEM_LETTERS)))
+    stems = stemmed.groupBy("stem").agg(evidence(F.sum("toxic"), F.sum("clean")).alias("pooled"))
+    own = evidence(F.col("toxic"), F.col("clean"))
+    best = F.greatest(own, "pooled")
+    telling = lookup(stemmed.filter(own > 0), stems.filter("pooled > 0"), ["stem"], "left")
+    ranked = telling.orderBy((own + F.least(best, F.lit(1))).desc(), "word")
+    found = dict(ranked.select("word", best).take(count))
+    enough = min(1, 0.7 * max(found.values(), default=0))
+    suspects = {word: weight for word, weight in found.items() if weight >= enough}
+    alike = (list(suspects), np.ones(len(suspects)))
+    likeness = PerWorker(sample.sparkSession, _kernel_values, *alike)
 
     @F.arrow_udf("double")
     def resemblance(words: pa.Array) -> pa.Array:
@@ -203,6 +226,19 @@ def _telling_words(sample: DataFrame, count: int) -> tuple[dict[str, float], lis
     return suspects, [row.word for row in confusing.orderBy(F.desc("weight"), "word").take(count)]
 
 
+def _disguised(insults: list[str], clean: set[str]) -> list[str]:
+    """Clean sentences with an insult added: as it is, and with a letter doubled, added or lost."""
+    random, contexts, sentences = Random(0), ["", *sorted(clean)], []
+    for word in insults:
+        spellings = [word]
+        for place in random.sample(range(1, len(word)), min(len(word) - 1, 2)):
+            head, tail, letter = word[:place], word[place:], random.choice(string.ascii_lowercase)
+            spellings += [head + tail[0] + tail, head + letter + tail]
+            spellings += [head + tail[1:]] * (len(word) > _STEM_LETTERS + 1)
+        sentences += [f"{random.choice(contexts)} {spelling}" for spelling in spellings]
+    return sentences
+
+
 def _fitted(
     landmarks: Landmarks, positives: list[str], negatives: list[str], cost: float
 ) -> ToxicityModel:
