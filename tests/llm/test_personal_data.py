@@ -15,17 +15,17 @@ TRICKY = [
     "1.2.3.4.5.6.7.8 256.1.1.1.1 0001.2.3.255 99999999999.1.1.1",
     "4111 1111 1111 1111, 4111-1111-1111-1112, 4111111111111111 0000, 000000000000",
     "+1 (202) 555-0100. +12345678 +4111111111111111 +000000000000 +1.2.3.4",
-    "10.0.0.1@mail.example 1" + "0" * 50_000,
-    "@" + "a" * 200_000,
+    "10.0.0.1@mail.example 1" + "0" * 5_000,
+    "@" + "a" * 2_000,
     "a@b.co " * 5_000,
 ]
 NEIGHBOURS = [
-    (n, f"{plain.prose(n, 6)} Zorblat at ada@mail.example in Kalovia {plain.prose(10 + n, 200)}")
+    (n, f"{plain.prose(n, 6)} Zorblat at ada@mail.example in Lokavia {plain.prose(10 + n, 200)}")
     for n in range(1, 9)
 ]
 CORPUS = [
     *NEIGHBOURS,
-    (20, "Only ZORBLAT knows Kalovia."),
+    (20, "Only ZORBLAT knows Lokavia."),
     *[(30 + n, "Copied Quuxley text bob@mail.example") for n in range(9)],
     *[(50 + n, f"mail example {plain.prose(50 + n, 300)}") for n in range(40)],
 ]
@@ -48,19 +48,20 @@ def test_disclosure_is_mutual_information_over_the_entitys_own(frame):
     policy = Disclosure(threshold=0.9, context=10_000, min_contexts=8)
     found = {row.term: row for row in revealing_terms(frame(CORPUS), policy).collect()}
     information = -log((n_terms(NEIGHBOURS) - 3 * len(NEIGHBOURS)) / n_terms(CORPUS))
-    assert found.keys() == {"zorblat", "zo*", "kalovia"}
+    assert found.keys() == {"zorblat", "zo*", "lokavia"}
     assert found["zorblat"].disclosure == pytest.approx(1 + log(8 / 9) / information)
 
 
 def test_entities_are_masked_and_terms_generalised_or_removed(frame):
+    unchanged = [*CORPUS[-40:], (93, "@" + "a" * 500_000 + "0" * 500_000)]
     odd = [(None, None), (90, ""), (91, "😀 +000000000000 é 1.2.3.4"), (92, TRICKY[-1])]
-    documents = frame(CORPUS + odd * 2, extra="spans row characters")
+    documents = frame([*CORPUS, unchanged[-1], *odd * 2], extra="spans row characters")
     rows = sanitise(documents, Disclosure(threshold=0.95, min_contexts=5)).collect()
     assert len(rows) == documents.count()
     assert {row[2:] for row in rows} == {("spans", "row", "characters")}
     texts = {row.doc_id: row.text for row in rows}
-    assert texts[1] == f"{plain.prose(1, 6)}  at [EMAIL] in ka* {plain.prose(11, 200)}"
-    assert texts[20] == "Only  knows ka*."
+    assert texts[1] == f"{plain.prose(1, 6)}  at [EMAIL] in lo* {plain.prose(11, 200)}"
+    assert texts[20] == "Only  knows lo*."
     assert texts[30] == "Copied Quuxley text [EMAIL]"
     assert [texts[n] for n, _ in odd] == [None, "", "😀 [PHONE][CARD] é [IP]", "[EMAIL] " * 5_000]
-    assert all(texts[n] == text for n, text in CORPUS[-40:])
+    assert all(texts[n] == text for n, text in unchanged)

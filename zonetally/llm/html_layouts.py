@@ -16,12 +16,16 @@ MAIN_MARK = "\ue000"
 
 class Typesetter:
     def __init__(self, words: list[str], seed: int):
-        self._words = [escape(word.strip(".!?" + MAIN_MARK)) or "a" for word in words] or ["word"]
         self._random = Random(seed)
+        self._vocabulary = [escape(word.strip(".!?" + MAIN_MARK)) or "a" for word in words]
+        # Nonsense words, and few of them to a page, keep the labeller from relying on a language.
+        self._vocabulary += [self._random.randbytes(1 + n % 4).hex() for n in range(1000)]
+        self._words = self._vocabulary
         self._pick = self._random.choice
         self._named = self._by_tag = 0.0
 
     def page(self) -> str:
+        self._words = self._random.sample(self._vocabulary, self._pick([2, 10, 200, 200]))
         self._named = self._pick([1, 1, 1, 0.8, 0.5, 0])
         self._by_tag = self._pick([1, 0.7, 0])
         after = self._any_of(self._links, self._blurb, self._comments, self._form)

@@ -101,7 +101,7 @@ class Leaves:
 
 
 def _described(elements: list[Element], blocks: list[Block]) -> list[tuple]:
-    """For each block, its tag path as bits and eight numbers on where that path lies in the page."""
+    """For each block, its tag path as bits and eight numbers on its form and its place."""
     prose, direct = [0.0] * len(elements), [0.0] * len(elements)
     for text, element, link_share in blocks:
         unlinked = len(text) * (1 - link_share)
