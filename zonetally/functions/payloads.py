@@ -1,12 +1,20 @@
 """JSON payloads of the audit log, parsed strictly into Spark's variant type."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonetally.functions import json_text
 from zonetally.functions.columns import computed_once
 
 FAILURE_STATUS = 400
 
+# A shorter payload is within all limits of Spark's parser: on depth, and on the length of
+# numbers, names and strings.
+_WITHIN_LIMITS = 1000
+# A number with an exponent or with more digits than a decimal holds, or half a surrogate pair.
+_INEXACT = r"(?<![^\[:,\s])-?(?:[\d.]++[eE]|[\d.]{38})|\\u[dD][89a-fA-F]"
+
 
 def with_json(log: DataFrame) -> DataFrame:
     """Add ``json``: the ``payload`` as a variant, or null unless it is exactly one JSON value.
@@ -14,13 +22,21 @@ def with_json(log: DataFrame) -> DataFrame:
     ``try_parse_json`` refuses malformed text and repeated names but ignores whatever follows
     the first value. So the payload is parsed as the first element of an array that ends with
     the payload's own hash: the hash comes second only if nothing else stood in between.
+
+    A long payload that it refuses may merely pass one of its limits. It is checked again in
+    Python, and if it is valid, ``json`` holds its outline, which has all the fields.
     """
-    seal = F.xxhash64("payload")
-    sealed = F.concat(F.lit("["), F.col("payload"), F.lit(","), seal.cast("string"), F.lit("]"))
-    intact = F.try_variant_get("sealed", "$[1]", "bigint") == seal
-    parsed = log.withColumn("sealed", F.try_parse_json(sealed))
-    json = F.when(intact, F.variant_get("sealed", "$[0]", "variant"))
-    return computed_once(parsed, "json", json).drop("sealed")
+    parsed = computed_once(log, "sealed", _sealed())
+    json = F.when(_is_intact(F.col("sealed")), F.variant_get("sealed", "$[0]", "variant"))
+    doubtful = F.when(F.isnull("sealed") & _is_long(), F.col("payload"))
+    outline = F.try_parse_json(F.arrow_udf(_outlines, "string")(doubtful))
+    return computed_once(parsed, "json", F.coalesce(json, outline)).drop("sealed")
+
+
+def text_if_inexact() -> Column:
+    """A valid ``payload`` itself if its variant might differ from it, else null."""
+    payload = F.col("payload")
+    return F.when(payload.rlike(_INEXACT) | _is_long() & _sealed().isNull(), payload)
 
 
 def kind(text: Column | str) -> Column:
@@ -65,6 +81,24 @@ def shape(text: Column | str) -> Column:
     return F.regexp_replace(emptied, run_of_numbers, "${before}0")
 
 
+def _sealed() -> Column:
+    return F.expr("try_parse_json('[' || payload || ',' || string(xxhash64(payload)) || ']')")
+
+
+def _is_intact(sealed: Column) -> Column:
+    return F.try_variant_get(sealed, "$[1]", "bigint") == F.xxhash64("payload")
+
+
+def _is_long() -> Column:
+    return F.octet_length("payload") >= _WITHIN_LIMITS
+
+
+def _outlines(texts: pa.Array) -> pa.Array:
+    if texts.null_count == len(texts):
+        return texts
+    return pa.array([text and json_text.outline(text) for text in texts.to_pylist()], pa.string())
+
+
 def _typed(member: str, data_type: str) -> Column:
     found = F.schema_of_variant(F.try_variant_get("json", f"$.{member}", "variant"))
     return F.when(found == data_type, F.try_variant_get("json", f"$.{member}", data_type))

@@ -1,12 +1,10 @@
 """What the audit log says about the API calls that it records."""
 
-import json
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonetally.functions import payloads
+from zonetally.functions import json_text, payloads
 from zonetally.functions.columns import or_zero
 from zonetally.lake import SERIES, Lake
 from zonetally.operators.graphs import find_roots
@@ -167,22 +165,6 @@ def retry_chains(log: DataFrame) -> DataFrame:
     )
 
 
-_JSON_TYPES = {dict: "object", list: "array", str: "string", int: "number", bool: "boolean"}
-
-
 def _members(shapes: pa.Array) -> pa.Array:
     member = pa.struct([("json_path", pa.string()), ("json_type", pa.string())])
-    return pa.array([_walk(json.loads(shape)) for shape in shapes.to_pylist()], pa.list_(member))
-
-
-def _walk(document: object) -> list[tuple[bytes, str]]:
-    found, pending = set(), [("$", document)]
-    while pending:
-        path, value = pending.pop()
-        # JSON allows half a surrogate pair in a name; UTF-8 does not.
-        found.add((path.encode(errors="replace"), _JSON_TYPES.get(type(value), "null")))
-        if isinstance(value, dict):
-            pending.extend((f"{path}.{name}", member) for name, member in value.items())
-        elif isinstance(value, list):
-            pending.extend((f"{path}[]", element) for element in value)
-    return list(found)
+    return pa.array(list(map(json_text.members, shapes.to_pylist())), pa.list_(member))
