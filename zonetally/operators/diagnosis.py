@@ -1,6 +1,6 @@
 """Name the likely cause of each mismatch between a sender, the zones and the warehouse."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonetally.functions.columns import or_zero
@@ -17,12 +17,14 @@ WAREHOUSE_HOP = "ANALYTIC>WAREHOUSE"
 DOUBLED_SHARE = 1 / 3
 # Changed rows count as shifted if there is a distinct moved value for this share of them.
 SHIFTED_SHARE = 1 / 4
+# A table that overlaps no delivery by this much holds rows from elsewhere.
+LEAST_OVERLAP = 1 / 10
 
 
 def discrepancy_root_causes(lake: Lake) -> DataFrame:
     """One row per file and ``hop`` on which the ``found`` records are not the ``expected`` ones.
 
-    Between zones a mismatch is also reported where the counts agree but the rows do not.
+    From RAW onward a mismatch is also reported where the counts agree but the rows do not.
     ``cause`` is the first explanation that fits the evidence, which ``evidence`` spells out.
     """
     copies = scan(lake.zones, lake.copies())
@@ -36,11 +38,15 @@ def discrepancy_root_causes(lake: Lake) -> DataFrame:
         .join(newest, list(SERIES), "full")
         .join(loaded, list(SERIES), "left")
     )
+    sound_size = F.when(F.col("raw_records") == F.col("source_count"), F.col("raw_records"))
+    series = Window.partitionBy(*SERIES)
     files = checkpoint(
         copies.counts()
         .groupBy("path", *SERIES)
         .agg(*per_zone("records"))
         .join(stated, "path", "left")
+        .withColumn("usual_least", F.min(sound_size).over(series))
+        .withColumn("usual_most", F.max(sound_size).over(series))
         .join(_row_evidence(lake, copies), "path", "left")
     )
     changed = files.filter(F.greatest(*map(_mostly_foreign, HOPS))).select("path")
@@ -126,7 +132,12 @@ def _finding(hop: str, expected: Column, found: Column, cause: Column, evidence:
 
 
 def _from_sender() -> Column:
+    """A file that ends cleanly but early is judged by the sizes of its series' sound deliveries."""
     stated, raw = F.col("source_count"), F.col("raw_records")
+
+    def oddness(size: Column) -> Column:
+        return F.greatest(F.col("usual_least") - size, size - F.col("usual_most"), F.lit(0))
+
     cause = (
         F.when(raw.isNull() | (raw == stated), None)
         .when(F.col("status").isNull(), "missing_manifest")
@@ -134,7 +145,9 @@ def _from_sender() -> Column:
         .when((raw >= 2 * stated) & (F.col("distinct_raw_keys") <= stated), "double_load")
         .when((raw > stated) & (F.col("distinct_raw_keys") <= stated), "repeated_records")
         .when((raw < stated) & ((raw == 0) | (F.col("last_short") == raw)), "cut_transfer")
-        .otherwise("wrong_manifest")
+        .when((raw > stated) | (oddness(stated) > 2 * oddness(raw)), "wrong_manifest")
+        .when(oddness(raw) > 2 * oddness(stated), "cut_transfer")
+        .otherwise("cut_transfer_or_wrong_manifest")
     )
     evidence = F.format_string(
         "manifest %s, %d distinct keys, last record %s",
@@ -179,13 +192,17 @@ def _into_warehouse() -> Column:
     """A table holds one delivery, so the older ones differ from it merely as ``superseded``."""
     records, rows = F.col("analytic_records"), or_zero("warehouse_count")
     is_latest = F.col("path").eqNullSafe(F.col("latest_path"))
+    same_rows = F.col("overlap") == 1
     cause = (
         F.when(records.isNull(), None)
         .when(~is_latest, F.when(rows != records, "superseded"))
         .when(F.col("deliveries_behind") > 0, "stale_load")
-        .when(rows == records, None)
+        .when((rows == records) & ((rows == 0) | same_rows), None)
         .when(rows == 0, "empty_load")
-        .when((F.col("overlap") == 1) & (rows > records), "double_load")
+        .when((rows == records) & (F.col("overlap") < LEAST_OVERLAP), "foreign_rows")
+        .when(rows == records, "altered_values")
+        .when(same_rows & (rows - records > rows * DOUBLED_SHARE), "double_load")
+        .when(same_rows & (rows > records), "repeated_records")
         .when(rows < records, "incomplete_load")
         .otherwise("leftover_rows")
     )

@@ -1,6 +1,6 @@
 """Read headerless files under the column names and types of the catalog."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,18 +12,24 @@ from zonetally.zones import RAW
 
 
 def typed_scan(
-    lake: Lake, tables: Sequence[str], excluded: Collection[str] = (), zone: str = RAW
+    lake: Lake,
+    tables: Sequence[str],
+    excluded: Collection[str] = (),
+    zone: str = RAW,
+    types: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """The records of some tables' copies as one typed frame; a value that does not fit is null.
 
     The files are taken to lack the ``excluded`` columns. Tables need not have the same
     columns: a name takes its type from the first table that has it, and is null in the others.
+    ``types`` fixes the columns and their catalog types instead. Each is converted from its text.
     """
     catalog = lake.catalog.without_columns(excluded)
-    types: dict[str, str] = {}
-    for table in tables:
-        for entry in catalog.tables.get(table, ()):
-            types.setdefault(entry.column_name, entry.data_type)
+    if types is None:
+        types = {}
+        for table in tables:
+            for entry in catalog.tables.get(table, ()):
+                types.setdefault(entry.column_name, entry.data_type)
     copies = scan(lake.zones, lake.copies(zone).filter(F.col("table_name").isin(list(tables))))
     records = copies.with_file_columns(
         delivery_date=paths.delivery_date(), positions=F.array(*map(catalog.position_of, types))
