@@ -9,10 +9,6 @@ from pyspark.sql import functions as F
 from zonetally.functions.columns import column, constant
 from zonetally.functions.values import STRING
 
-# The catalog becomes part of every plan as constants, so its size must stay that of a
-# configuration file.
-MAX_ENTRIES = 100_000
-
 _DESCRIPTION = ("ordinal", "column_name", "data_type")
 _DATASET = "struct<dataset:string, cadence:string, prefix:string, dated_names:boolean>"
 _COLUMN = (
@@ -62,9 +58,6 @@ class Catalog:
         warehouse_columns: Collection[Mapping] = (),
     ) -> "Catalog":
         """Build a catalog from rows. Repeated entries are dropped, conflicting ones refused."""
-        parts = (datasets, prefix_routes, name_keys, key_tables, warehouse_columns)
-        if sum(map(len, parts)) > MAX_ENTRIES:
-            raise ValueError(f"The catalog has more than {MAX_ENTRIES} entries")
         feeds, routes, keys, tables, columns = {}, {}, {}, {}, {}
         for entry in datasets:
             _add(feeds, entry["dataset"], Dataset(**entry))

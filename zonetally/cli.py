@@ -4,6 +4,7 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
@@ -14,7 +15,7 @@ from zonetally.lake import Lake
 from zonetally.plans.registry import PLANS
 from zonetally.session import build_session
 from zonetally.sinks import snapshot, tables
-from zonetally.sources.configuration import open_lake
+from zonetally.sources.configuration import open_error_zones, open_lake
 from zonetally.sources.jdbc import AuditDatabase
 
 VARIANTS = {
@@ -34,6 +35,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def reconcile(options: Namespace) -> None:
     """Append the reconciliation report of a live lake to a table."""
     lake, variant = _lake(options), VARIANTS[options.variant]
+    variant = replace(variant, rules=replace(variant.rules, named_only=options.named_only))
     if options.create_table and not tables.exists(lake.spark, options.table):
         tables.create(lake.spark, options.table, variant.schema)
     jobs.run_reconciliation(
@@ -43,7 +45,8 @@ def reconcile(options: Namespace) -> None:
 
 def errors(options: Namespace) -> None:
     """Append the failure counts of a live lake's error files to a table."""
-    folders, markers = _lake(options).rejects, options.marker or MARKERS
+    folders = open_error_zones(build_session(), options.config, options.under)
+    markers = options.marker or MARKERS
     jobs.run_error_report(folders, options.table, options.run_time, markers, options.dataset)
 
 
@@ -101,7 +104,8 @@ def _parser() -> ArgumentParser:
     option(reports, "--dataset", "only this dataset; repeatable", action="append")
     option(reports, "--run-time", "ISO-8601", type=datetime.fromisoformat, default=times.now())
     option([reconcile], "--variant", "which files to take", choices=VARIANTS, default="from-raw")
-    option([reconcile], "--issue-table", "where skipped and incomplete files are named")
+    option([reconcile], "--named-only", "only files named after their dataset", action="store_true")
+    option([reconcile], "--issue-table", "for skipped and incomplete files; else <table>_issues")
     option([reconcile], "--create-table", "create a missing report table", action="store_true")
     option([errors], "--marker", "a phrase to count; repeatable", action="append")
     option([audit], "--quarantine-table", "for rows with invalid JSON", required=True)

@@ -27,9 +27,11 @@ def counter_name(marker: str) -> str:
     return re.sub(r"\W+", "_", marker.lower())
 
 
-def cells_with(marker: str, cells: Column | str = "cells") -> Column:
-    """How many of a record's cells contain the marker; twice in one cell counts once."""
-    return F.size(F.filter(cells, lambda cell: cell.contains(marker)))
+def cells_with(marker: str) -> Column:
+    """How many ``cells`` of a ``record`` contain the marker; twice in one cell counts once."""
+    possible = F.col("record").contains(max(marker.split('"'), key=len))
+    counted = F.size(F.filter("cells", lambda cell: cell.contains(marker)))
+    return F.when(possible, counted).otherwise(0)
 
 
 def in_cell(cell: Column, markers: Sequence[str] = MARKERS) -> Column:

@@ -31,6 +31,16 @@ def filename() -> Column:
     return F.expr(_FILENAME)
 
 
+def parent() -> Column:
+    """The path of the folder that holds the file; empty at the top of a zone."""
+    return F.expr(f"left(path, length(path) - length({_FILENAME}) - 1)")
+
+
+def names_dataset() -> Column:
+    """Whether the filename contains the name of its dataset."""
+    return F.expr(f"contains({_FILENAME}, {_DATASET})")
+
+
 def is_csv() -> Column:
     return F.expr("path LIKE '%.csv'")
 
@@ -88,5 +98,23 @@ def reject_path() -> Column:
     return F.when(F.col("path").rlike(pattern), replaced)
 
 
+def stored_name(part: Column) -> Column:
+    """A name that any file system can hold for a ``part`` of the CSV object; mostly its path.
+
+    A ``~`` is added to folder names that are empty, ``.`` or ``..``, or that could be taken for a
+    file's. Parts after the first, number 0, have ``~`` and their number added.
+    """
+    escaped = F.regexp_replace("path", r"(?<![^/])(\.{0,2}|[^/]*(?:\.csv|~\d*))/", "$1~/")
+    return F.concat_ws("~", escaped, F.when(part > 0, part))
+
+
+def from_stored_name() -> dict[str, Column]:
+    """The object's ``path`` and the ``part``, where the column ``path`` holds a ``stored_name``."""
+    return {
+        "path": F.regexp_replace("path", r"~(?=/)|~\d+\z", ""),
+        "part": F.expr(r"bigint('0' || regexp_extract(path, r'~(\d+)\z', 1))"),
+    }
+
+
 def _dashed(text: str) -> Column:
     return F.expr(f"left({text}, 4) || '-' || substr({text}, 5, 2) || '-' || substr({text}, 7)")

@@ -62,6 +62,12 @@ def row_key(row_values: str, in_key: str) -> Column:
     return F.expr(f"array_join(filter({row_values}, (value, place) -> {in_key}[place]), '|', '')")
 
 
+def row_hash(row_values: str = "row_values") -> Column:
+    """128 bits that stand in for a row. The byte between the values occurs in no UTF-8 text."""
+    joined = f"array_join({row_values}, string(x'ff'), '')"
+    return F.expr(f"struct(xxhash64({joined}) AS high, xxhash64(1, {joined}) AS low)")
+
+
 def is_number(value: Column | str) -> Column:
     return column(value).rlike(_NUMBER)
 
@@ -111,9 +117,13 @@ def fits(value: Column | str, data_type: Column) -> Column:
 
 def total(amount: Column | str) -> Column:
     """Aggregate: the exact sum as plain text (``-0.5``, ``1200``), ``0`` without numbers."""
-    exact = F.coalesce(F.try_sum(amount), F.raise_error("Total has over 29 whole digits"))
-    text = F.regexp_replace(exact.try_cast("string"), r"\.?0+\z", "")
-    return F.when(F.count(amount) == 0, "0").otherwise(text)
+    return F.when(F.count(amount) == 0, "0").otherwise(total_text(F.try_sum(amount)))
+
+
+def total_text(exact: Column) -> Column:
+    """A decimal sum as plain text. Null, as an overflow leaves it, fails the job."""
+    exact = F.coalesce(exact, F.raise_error("Total has over 29 whole digits"))
+    return F.regexp_replace(exact.try_cast("string"), r"\.?0+\z", "")
 
 
 def _decimal(text: Column) -> Column:

@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from zonetally.catalog import Catalog
-from zonetally.functions import paths, routing
+from zonetally.functions import paths
 from zonetally.functions.columns import computed_once
 from zonetally.functions.values import NUMERIC, number
+from zonetally.operators import routing
 from zonetally.operators.scan import scan, with_row
 from zonetally.operators.skew import first_rows
 from zonetally.zones import RAW, SOURCE, Zones, in_zone, per_zone
@@ -44,9 +45,9 @@ class Lake:
 
     def routed(self, files: DataFrame) -> DataFrame:
         """Those of ``files`` whose ``path`` has a route, with ``market`` and ``table_name``."""
-        files = files.withColumn("market", paths.market())
-        files = computed_once(files, "table_name", routing.by_either(self.catalog).table)
-        return files.filter(F.col("table_name").isNotNull())
+        files = routing.by_either(files, self.catalog).filter("route.table IS NOT NULL")
+        series = {"market": paths.market(), "table_name": F.col("route.table")}
+        return files.withColumns(series).drop("route")
 
     def deliveries(self, *zones: str) -> DataFrame:
         """The ``copies`` that have a ``delivery_date``."""

@@ -7,9 +7,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonetally.functions import routing
+from zonetally.functions.columns import or_zero
 from zonetally.lake import Lake, data_files, series_order
 from zonetally.models.features import pattern
+from zonetally.operators import routing
 from zonetally.operators.scan import Scan, scan
 from zonetally.operators.skew import lookup
 from zonetally.workspace import checkpoint_measuring
@@ -22,7 +23,10 @@ MIN_DELIVERIES = 3
 
 
 def file_traits(files: Scan) -> DataFrame:
-    """The typical ``traits`` of each file with records: width, cell patterns and first words."""
+    """The typical ``traits`` of each file with records: width, cell patterns and first words.
+
+    A file whose records have nothing in common gets an empty list.
+    """
 
     def of_cell(cell: Column, position: Column) -> Column:
         first_word = F.regexp_extract(cell, r"\A\p{L}*", 0)
@@ -33,13 +37,15 @@ def file_traits(files: Scan) -> DataFrame:
     width = F.array(F.size("cells").cast("string"))
     traits = F.concat(width, F.flatten(F.transform("cells", of_cell)))
     counted = files.records().select("path", F.explode(traits).alias("trait"))
-    sizes = files.counts().select("path", "records")
-    return (
+    sizes = files.counts().filter("records > 0").select("path", "records")
+    typical = (
         lookup(counted.groupBy("path", "trait").count(), sizes, ["path"])
         .filter(F.col("count") >= F.col("records") * TYPICAL_SHARE)
         .groupBy("path")
         .agg(F.collect_list("trait").alias("traits"))
     )
+    found = F.coalesce("traits", F.array()).alias("traits")
+    return sizes.join(typical, "path", "left").select("path", found)
 
 
 def train(labelled: DataFrame) -> PipelineModel:
@@ -52,14 +58,25 @@ def train(labelled: DataFrame) -> PipelineModel:
     return Pipeline(stages=stages).fit(labelled)
 
 
-def suggest(model: PipelineModel, files: DataFrame) -> DataFrame:
-    """``file_traits`` with the ``suggested_table`` and the model's ``confidence`` in it."""
-    indexer, hashing, classifier = model.stages
-    scored = classifier.transform(hashing.transform(files))
-    return scored.select(
+def suggest(labelled: DataFrame, files: DataFrame) -> DataFrame:
+    """``file_traits`` with the ``suggested_table`` and the ``confidence`` in it.
+
+    Naive Bayes is nearly sure of some table even for a file that is like none. So its
+    probability is scaled by the share of the file's traits that the table's files have shown.
+    """
+    indexer, hashing, classifier = train(labelled).stages
+    scored = classifier.transform(hashing.transform(files)).select(
         *files.columns,
         F.lit(list(indexer.labels))[F.col("prediction").cast("int")].alias("suggested_table"),
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+        F.array_max(vector_to_array(F.col("probability"))).alias("probability"),
+    )
+    shown = labelled.selectExpr("true_table AS suggested_table", "explode(traits) AS trait")
+    shown = shown.distinct().withColumn("familiar", F.lit(1))
+    each = scored.withColumn("trait", F.explode_outer("traits")).drop("traits")
+    return (
+        lookup(each, shown, ["suggested_table", "trait"], "left")
+        .groupBy(*files.drop("traits").columns, "suggested_table")
+        .agg((F.max("probability") * F.avg(or_zero("familiar"))).alias("confidence"))
     )
 
 
@@ -74,11 +91,12 @@ def route_suggestions(lake: Lake) -> DataFrame:
     files, counted = checkpoint_measuring(
         file_traits(scan(lake.zones, data_files(lake.zones.objects).filter(in_zone(RAW))))
         .join(lake.deliveries(RAW).select("path", held_out.alias("held_out")), "path", "left")
-        .withColumn("true_table", routing.by_either(lake.catalog).table),
+        .transform(routing.by_either, lake.catalog)
+        .selectExpr("path", "traits", "held_out", "route.table AS true_table"),
         examples=F.count_if(trains),
     )
     if counted["examples"]:
-        suggested = suggest(train(files.filter(trains)), files.filter(~trains))
+        suggested = suggest(files.filter(trains), files.filter(~trains))
     else:
         nothing = {"suggested_table": F.lit(None).cast("string"), "confidence": F.lit(0.0)}
         suggested = files.withColumns(nothing)

@@ -3,7 +3,7 @@
 A *hit* is a cell together with a marker that it contains, however often.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 from itertools import combinations
 
@@ -13,30 +13,44 @@ from pyspark.sql import functions as F
 from zonetally.functions import failures, paths, values
 from zonetally.functions.columns import computed_once, constant
 from zonetally.functions.failures import MARKERS
-from zonetally.operators.scan import scan
+from zonetally.operators.scan import Scan, scan
 from zonetally.operators.skew import first_rows
 from zonetally.zones import Zones
 
 PROCESSED_TIME_FORMAT = "%H:%M-%S"
 
 
-def reject_records(rejects: Zones, datasets: Collection[str] | None = None) -> DataFrame:
-    """The records of all CSV files in the error folders, sidecars and stray headers included."""
+def scan_rejects(rejects: Zones) -> Scan:
+    """All CSV files in the error folders, sidecars included, with their ``dataset``."""
     files = rejects.objects.filter(paths.is_csv()).select("zone", "path")
-    files = computed_once(files, "dataset", paths.dataset())
-    if datasets is not None:
-        files = files.filter(F.col("dataset").isin(list(datasets)))
-    return scan(rejects, files).records()
+    return scan(rejects, computed_once(files, "dataset", paths.dataset()))
 
 
-def error_report(
-    records: DataFrame, run_time: datetime, markers: Sequence[str] = MARKERS
-) -> DataFrame:
-    """Records, and hits per marker, of every error file that has a record."""
-    counters = {failures.counter_name(each): F.sum(failures.cells_with(each)) for each in markers}
-    counted = records.groupBy("path", "zone", "dataset").agg(
-        F.count("*").alias("records"), *[hits.alias(name) for name, hits in counters.items()]
-    )
+def reject_records(rejects: Zones) -> DataFrame:
+    """The records of all error files, stray headers included."""
+    return scan_rejects(rejects).records()
+
+
+def error_report(files: Scan, run_time: datetime, markers: Sequence[str] = MARKERS) -> DataFrame:
+    """Records, and hits per marker, of every error file that has a record.
+
+    A record that spans blocks is counted from its fragments. Only a marker with a quote or a line
+    feed in it needs such records put together.
+    """
+    file = ["path", "zone", "dataset"]
+    counters = {failures.counter_name(marker): marker for marker in markers}
+    in_parts = files.straddled_blocks and not set("".join(markers)) & set('"\n')
+    records = files.uncut_records() if in_parts else files.records()
+    hits = records.select(*file, F.lit(1), *map(failures.cells_with, counters.values()))
+    if in_parts:
+        cells = files.fragments().select("*", F.posexplode("cells").alias("place", "cell"))
+        position = F.col("first_position") + F.col("place")
+        found = [position == 0, *[F.col("cell").contains(each) for each in counters.values()]]
+        cells = cells.groupBy(*file, "record_no", position.alias("position"))
+        cut = cells.agg(*[F.max(condition.cast("int")) for condition in found])
+        hits = hits.union(cut.drop("record_no", "position"))
+    sums = [F.sum(name).alias(name) for name in ("records", *counters)]
+    counted = hits.toDF(*file, "records", *counters).groupBy(file).agg(*sums)
     return counted.select(
         "path",
         "zone",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from zonetally.functions import values
 from zonetally.lake import SERIES, Lake, held_by
 from zonetally.operators.scan import Scan, scan
-from zonetally.operators.skew import first_rows, lookup, running_totals
+from zonetally.operators.skew import first_rows, lookup, probably_among, running_totals
 from zonetally.workspace import checkpoint, checkpoint_measuring
 from zonetally.zones import ANALYTIC, CERT, DATA_ZONES, HOPS, RAW, in_zone
 
@@ -22,16 +22,16 @@ def rows_lost_and_added(lake: Lake) -> DataFrame:
     are unmatched. One aggregation yields these counts with the first and last record number,
     which nearly always names them all. Only files with a row beyond that are read again.
     """
-    holders = F.sort_array(F.collect_list("zone").over(Window.partitionBy("path")))
-    copies = lake.copies().withColumn("zones", holders).filter(F.array_contains("zones", CERT))
-    copies = scan(lake.zones, copies)
+    holders = F.bit_or(_zone_bit("zone")).over(Window.partitionBy("path"))
+    copies = lake.copies().select("path", "zone", "table_name", holders.alias("zones"))
+    copies = scan(lake.zones, copies.filter(_has_copy(CERT)))
     held, matched = F.col("held"), F.col("matched")
     beyond_ends = (held - matched > 1) & (held > 2)
     surplus, counted = checkpoint_measuring(
         copies.rows(lake.catalog)
-        .groupBy("path", "zones", "row_key", "row_values")
+        .groupBy("path", "zones", "row_key", values.row_hash().alias("row_hash"))
         .agg(*[_occurrences(zone).alias(zone) for zone in DATA_ZONES])
-        .select("path", "row_key", "row_values", F.inline(F.array(*_sides())))
+        .select("path", "row_key", "row_hash", F.inline(F.array(*_sides())))
         .filter(held > matched),
         beyond_ends=F.count_if(beyond_ends),
     )
@@ -142,14 +142,27 @@ def silent_losses(lake: Lake) -> DataFrame:
 
 
 def spot_check_sample(lake: Lake, size: int = 20, seed: int = 0) -> DataFrame:
-    """A repeatable uniform sample of each RAW copy, and whether each row reached ANALYTIC."""
+    """A repeatable uniform sample of each RAW copy, and whether each row reached ANALYTIC.
+
+    Record numbers are drawn from the index, so only the RAW blocks that hold one are read.
+    """
     copies = scan(lake.zones, lake.copies(RAW, ANALYTIC))
-    raw, analytic = [copies.where(in_zone(zone)).rows(lake.catalog) for zone in (RAW, ANALYTIC)]
+    raw, row = copies.where(in_zone(RAW)), ["path", "row_hash"]
     lot = F.xxhash64(F.lit(seed), "path", "record_no")
-    drawn = first_rows(raw, ["path"], [lot, "record_no"], size)
-    arrived = analytic.select("path", "row_values", F.lit(True).alias("reached_analytic"))
+    numbers = first_rows(raw.record_numbers(), ["path"], [lot, "record_no"], size)
+    numbers = numbers.groupBy("path").agg(F.collect_list("record_no").alias("drawn"))
+    drawn = checkpoint(
+        raw.among(numbers)
+        .around("drawn")
+        .rows(lake.catalog)
+        .filter("array_contains(drawn, record_no)")
+        .select("path", "record_no", "row_key", values.row_hash().alias("row_hash"))
+    )
+    analytic = copies.where(in_zone(ANALYTIC)).rows(lake.catalog)
+    arrived = probably_among(analytic.select("path", values.row_hash()).toDF(*row), drawn, row)
+    arrived = arrived.distinct().withColumn("reached_analytic", F.lit(True))
     return (
-        drawn.join(arrived.distinct().hint("merge"), ["path", "row_values"], "left")
+        drawn.join(arrived.hint("merge"), row, "left")
         .fillna({"reached_analytic": False})
         .select("path", "record_no", "row_key", "reached_analytic")
     )
@@ -159,6 +172,14 @@ def _first_in(zone: str, column: str) -> Column:
     return F.min_by(column, F.when(in_zone(zone), F.col("record_no")))
 
 
+def _zone_bit(zone: str) -> Column:
+    return F.expr(f"shiftleft(1, int(array_position(array{DATA_ZONES}, {zone})))")
+
+
+def _has_copy(zone: str) -> Column:
+    return F.col("zones").bitwiseAND(_zone_bit(f"'{zone}'")) != 0
+
+
 def _occurrences(zone: str) -> Column:
     number = F.when(in_zone(zone), F.col("record_no"))
     return F.struct(
@@ -176,14 +197,14 @@ def _sides() -> Iterator[Column]:
                 F.lit(change).alias("change"),
                 F.lit(own).alias("zone"),
                 f"{own}.*",
-                F.when(F.array_contains("zones", other), F.col(f"{other}.held")).alias("matched"),
+                F.when(_has_copy(other), F.col(f"{other}.held")).alias("matched"),
             )
 
 
 def _last_occurrences(lake: Lake, copies: Scan, surplus: DataFrame) -> DataFrame:
     """The records of each ``surplus`` row after the matched ones, however many there are."""
     rows = copies.among(surplus.select("path").distinct()).rows(lake.catalog)
-    row = ["path", "zone", "row_values"]
+    rows, row = rows.withColumn("row_hash", values.row_hash()), ["path", "zone", "row_hash"]
     records = lookup(rows.select(*row, "record_no", F.lit(1).alias("seen")), surplus, row)
     ranked = running_totals(records, ["path", "hop", "change", "first"], ["record_no"], ["seen"])
     return ranked.filter(F.col("seen_so_far") > F.col("matched"))

@@ -15,7 +15,7 @@ from zonetally.catalog import Catalog
 from zonetally.functions import csv, values
 from zonetally.functions.columns import computed_once, joined_in_order, or_zero
 from zonetally.operators.skew import lookup
-from zonetally.workspace import checkpoint_measuring
+from zonetally.workspace import checkpoint, checkpoint_measuring
 from zonetally.zones import HEADER_ZONE, Zones
 
 _HEADERS = f"int(zone = '{HEADER_ZONE}')"
@@ -68,6 +68,17 @@ class Scan:
         index = lookup(self.index, files.select("path", *added), ["path"])
         return replace(self, index=index, file_columns=(*self.file_columns, *added))
 
+    def around(self, numbers: str) -> "Scan":
+        """The blocks needed for the records whose numbers are in an array; others may come cut."""
+        reached = "records_before + int(NOT open_before) AND records_before + started"
+        return self.where(f"exists({numbers}, number -> number BETWEEN {reached})")
+
+    def record_numbers(self) -> DataFrame:
+        """The ``record_no`` of every data record, without reading any."""
+        numbers = F.explode(F.expr("sequence(records_before + 1, records_before + started)"))
+        numbered = self.index.filter("started > 0").withColumn("record_no", numbers)
+        return numbered.filter("record_no > 0").select(*self.file_columns, "record_no")
+
     def counts(self) -> DataFrame:
         """One row per file, empty ones included, with physical ``lines`` and data ``records``."""
         return self.index.groupBy(*self.file_columns).agg(
@@ -79,6 +90,31 @@ class Scan:
         """One row per data record, with ``record_no``, its text ``record`` and its ``cells``."""
         return self._parse("record_no > 0")
 
+    def uncut_records(self) -> DataFrame:
+        """Those of ``records`` that lie within one block, as nearly all do."""
+        return _with_cells(self._uncut().filter("record_no > 0"))
+
+    def fragments(self) -> DataFrame:
+        """The other data records, one row for each block that they reach into.
+
+        After a stray quote, such a record may be the whole rest of its file. A fragment has the
+        columns of a record, and the ``first_position`` in that record of its ``cells``. A cell
+        that a block boundary divides is the last of one fragment and the first of the next.
+        """
+        identity = [*self.file_columns, "record_no"]
+        if not self.straddled_blocks:
+            types = {"record_no": "bigint", "record": "string", "cells": "array<string>"}
+            nulls = [f"cast(NULL AS {kind}) AS {name}" for name, kind in types.items()]
+            return self.index.limit(0).selectExpr(*self.file_columns, *nulls, "0 AS first_position")
+        pieces = checkpoint(self._cut().withColumn("cells", csv.cells("piece")).drop("piece"))
+        in_record = Window.partitionBy(*identity).orderBy("block")
+        first_position = F.sum("commas").over(in_record) - F.col("commas")
+        positions = pieces.selectExpr(*identity, "block", "size(cells) - 1 AS commas").select(
+            "zone", "path", "block", "record_no", first_position.cast("int").alias("first_position")
+        )
+        placed = pieces.join(positions.hint("merge"), ["zone", "path", "block", "record_no"])
+        return placed.select(*identity, "record", "cells", "first_position")
+
     def headers(self) -> DataFrame:
         """The header record of each file that has one, read from its first blocks only."""
         opening = self.where("records_before < 0 OR (records_before = 0 AND open_before)")
@@ -94,14 +130,19 @@ class Scan:
         return each_value(self.with_file_columns(positions=positions).records())
 
     def _parse(self, wanted: str) -> DataFrame:
-        identity = [*self.file_columns, "record_no"]
-        filled = self.index.filter("lines > 0")
-        whole = self._pieces(filled, self.blocks).filter("NOT cut")
-        records = whole.select(*identity, "record")
+        records = self._uncut()
         if self.straddled_blocks:
-            cut = self._pieces(filled.filter(_STRADDLED), self.straddled_blocks).filter("cut")
-            records = records.union(cut.groupBy(*identity).agg(joined_in_order("record", "block")))
-        return computed_once(records.filter(wanted), "cells", csv.cells("record"))
+            pieces = self._cut().groupBy(*self.file_columns, "record_no")
+            records = records.union(pieces.agg(joined_in_order("record", "block")))
+        return _with_cells(records.filter(wanted))
+
+    def _uncut(self) -> DataFrame:
+        pieces = self._pieces(self.index.filter("lines > 0"), self.blocks)
+        return pieces.filter("NOT cut").select(*self.file_columns, "record_no", "record")
+
+    def _cut(self) -> DataFrame:
+        straddled = self.index.filter(f"lines > 0 AND ({_STRADDLED})")
+        return self._pieces(straddled, self.straddled_blocks).filter("cut")
 
     def _pieces(self, blocks: DataFrame, at_most: int) -> DataFrame:
         """The records in each block; one that a block boundary divides is marked ``cut``.
@@ -119,6 +160,7 @@ class Scan:
             .selectExpr(
                 *self.file_columns,
                 "block",
+                "piece",
                 "records_before + piece_no AS record_no",
                 "if(piece_no = 0, substr(piece, 2), piece) AS record",
                 "piece_no = 0 OR (open_after AND piece_no = started) AS cut",
@@ -126,6 +168,10 @@ class Scan:
         )
 
 
+def _with_cells(records: DataFrame) -> DataFrame:
+    return computed_once(records, "cells", csv.cells("record"))
+
+
 def with_row(records: DataFrame) -> DataFrame:
     """Turn ``cells`` and a table's ``in_key`` flags into ``row_values`` and ``row_key``."""
     rows = computed_once(records, "row_values", values.row("cells", "size(in_key)"))

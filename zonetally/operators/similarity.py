@@ -55,11 +55,19 @@ def _summaries(zones: Zones) -> DataFrame:
 
 
 def _candidates(contents: DataFrame) -> DataFrame:
-    """The pairs of contents that agree on a band."""
-    tiles = _tiles(
-        contents.select(F.explode("bands").alias("group"), F.col("content").alias("member"))
+    """The pairs of contents that agree on a band.
+
+    Contents that are alike meet in many bands. Of buckets with the same members one is paired.
+    """
+    members = contents.select(F.explode("bands").alias("group"), F.col("content").alias("member"))
+    shared = checkpoint(
+        members.groupBy("group")
+        .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("member")).alias("members"))
+        .filter("size > 1")
+        .groupBy("members")
+        .agg(F.min("group").alias("group"))
     )
-    shared = tiles.filter(F.col("size") > 1).select("group").distinct()
+    tiles = _tiles(lookup(members, shared, ["group"]))
     bands = shared.select(F.col("group").alias("a"), F.col("group").alias("b"))
     return _member_pairs(bands, tiles).distinct()
 

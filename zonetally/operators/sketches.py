@@ -1,25 +1,23 @@
 """Estimates from small summaries that can be stored and combined."""
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonetally.functions import csv
-from zonetally.functions.columns import or_zero
+from zonetally.functions import values
 from zonetally.lake import SERIES, Lake
 from zonetally.operators.scan import scan
-from zonetally.operators.skew import lookup
+from zonetally.operators.skew import lookup, stretch
 from zonetally.zones import ANALYTIC, RAW
 
 # 2**14 registers: at most 8 KB for a sketch, and a standard error of 0.8 %.
 HLL_BITS = 14
 # Ranks are off by at most one part in this many.
 QUANTILE_ACCURACY = 2000
-# Three rows to a 64-bit word, eight bits each: about 1 lost row in 800 goes unnoticed.
-BLOOM_ROWS_PER_WORD = 3
-BLOOM_BITS_PER_ROW = 8
+# Spark's bitmaps have 2**15 bits. At eight bits a row, 1 lost row in 1700 goes unnoticed.
+BLOOM_ROWS_PER_SEGMENT = 2048
+_BLOOM_BITS = "transform(sequence(1, 8), turn -> xxhash64(draw, turn) & 32767)"
 
 
 def key_sketches(lake: Lake) -> DataFrame:
@@ -78,49 +76,50 @@ def frequent_values(lake: Lake, one_in: int = 100) -> DataFrame:
 
 
 def row_filters(lake: Lake) -> DataFrame:
-    """A blocked Bloom filter of the rows of each ANALYTIC copy, one table row per 64-bit word.
+    """A Bloom filter of the rows of each ANALYTIC copy, as binary segments of 4 KB.
 
-    A row sets bits in a single ``word`` out of the copy's ``words``, so the filter of a copy
-    of any size is built and probed in parallel.
+    A row sets ``bits`` in a single ``segment`` out of the copy's ``segments``, so the filter of a
+    copy of any size is built and probed in parallel.
     """
     copies = scan(lake.zones, lake.copies(ANALYTIC))
-    words = F.floor(F.col("records") / BLOOM_ROWS_PER_WORD) + 1
-    sizes = copies.counts().select("path", words.alias("words"))
-    # Word 0 is always stored, so that a copy without rows has a filter too.
-    blank = sizes.withColumns({"word": F.lit(0), "mask": F.lit(0)})
+    segments = F.floor(F.col("records") / BLOOM_ROWS_PER_SEGMENT) + 1
+    sizes = copies.counts().select("path", segments.alias("segments"))
+    # Segment 0 is always stored, so that a copy without rows has a filter too.
     return (
-        _probes(copies.among(sizes).rows(lake.catalog))
-        .unionByName(blank)
-        .groupBy("path", "words", "word")
-        .agg(F.bit_or("mask").alias("bits"))
+        _draws(copies.among(sizes).rows(lake.catalog))
+        .withColumn("bit", F.explode(F.expr(_BLOOM_BITS)))
+        .unionByName(sizes.withColumn("segment", F.lit(0)), allowMissingColumns=True)
+        .groupBy("path", "segments", "segment")
+        .agg(F.bitmap_construct_agg("bit").alias("bits"))
     )
 
 
 def screen_for_losses(lake: Lake, filters: DataFrame) -> DataFrame:
-    """For each RAW copy with a filter, the records that are certainly not in ANALYTIC."""
-    sizes = filters.filter(F.col("word") == 0).select("path", "words")
+    """For each RAW copy with a filter, the records that are certainly not in ANALYTIC.
+
+    Records travel to their segment as lists of 8-byte hashes, each list of bounded length.
+    """
+    sizes = filters.filter("segment = 0").select("path", "segments")
     copies = scan(lake.zones, lake.copies(RAW)).among(sizes)
-    probes = _probes(copies.rows(lake.catalog))
-    absent = or_zero("bits").bitwiseAND(F.col("mask")) != F.col("mask")
+    batch = F.floor(stretch() / F.least("segments", F.lit(64))).alias("batch")
+    probes = (
+        _draws(copies.rows(lake.catalog))
+        .groupBy("path", "segment", batch)
+        .agg(F.collect_list("draw").alias("draws"))
+    )
+    byte = "int(conv(hex(substr(bits, int(shiftright(bit, 3)) + 1, 1)), 16, 10))"
+    absent = f"exists({_BLOOM_BITS}, bit -> getbit({byte}, int(bit & 7)) = 0)"
     lost = (
-        lookup(probes, filters.select("path", "word", "bits"), ["path", "word"], "left")
+        lookup(probes, filters.drop("segments"), ["path", "segment"], "left")
         .groupBy("path")
-        .agg(F.count_if(absent).alias("lost_at_least"))
+        .agg(F.expr(f"sum(size(filter(draws, draw -> bits IS NULL OR {absent}))) AS lost_at_least"))
     )
     counts = copies.counts().select("path", F.col("records").alias("raw_records"))
     return counts.join(lost, "path", "left").fillna(0)
 
 
-def _probes(rows: DataFrame) -> DataFrame:
-    """Each row's ``word`` and the ``mask`` of its bits, six bits of a hash choosing each."""
-    one = F.lit(1).cast("bigint")
-    bits = [
-        F.call_function("shiftleft", one, F.shiftright("draw", 6 * turn).bitwiseAND(63).cast("int"))
-        for turn in range(BLOOM_BITS_PER_ROW)
-    ]
-    return rows.withColumn("draw", F.xxhash64(csv.record_text("row_values"))).select(
-        "path",
-        "words",
-        F.pmod(F.xxhash64("draw"), F.col("words")).alias("word"),
-        reduce(Column.bitwiseOR, bits).alias("mask"),
-    )
+def _draws(rows: DataFrame) -> DataFrame:
+    """Each row's hash, ``draw``, and the ``segment`` that it falls into."""
+    segment = F.pmod("draw", F.col("segments")).alias("segment")
+    hashed = rows.withColumn("draw", values.row_hash()["high"])
+    return hashed.select("path", "segments", "record_no", "draw", segment)

@@ -15,6 +15,8 @@ STRETCH_ROWS = 4096
 # many of the rows.
 SALTED_KEYS = 4096
 MAX_SALTS = 65536
+# The 64-bit words of a Bloom filter that is broadcast. Ten million keys let 1 % of others pass.
+BLOOM_WORDS = 1 << 21
 
 
 def stretch(number: Column | str = "record_no") -> Column:
@@ -104,6 +106,20 @@ def lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "in
     return LookupTable(table).join(facts, on, how)
 
 
+def probably_among(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """All ``rows`` whose key is in ``wanted`` and hardly any others, without shuffling them.
+
+    However many keys there are, their Bloom filter has at most ``BLOOM_WORDS`` rows.
+    """
+    hashed = f"xxhash64({', '.join(on)})"
+    word = F.expr(f"pmod(shiftright({hashed}, 24), {BLOOM_WORDS})")
+    bits = [f"shiftleft(1L, int(shiftright({hashed}, {6 * turn}) & 63))" for turn in range(4)]
+    mask = F.expr(" | ".join(bits))
+    bloom = wanted.groupBy(word.alias("bloom_word")).agg(F.bit_or(mask).alias("bloom_bits"))
+    passes = (word == F.col("bloom_word")) & (mask.bitwiseAND(F.expr("~bloom_bits")) == 0)
+    return rows.join(F.broadcast(bloom), passes, "semi")
+
+
 def first_rows(
     frame: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int = 1
 ) -> DataFrame:

@@ -34,7 +34,7 @@ def warehouse_table_counts(lake: Lake) -> DataFrame:
 
 def warehouse_check_named_files(lake: Lake) -> DataFrame:
     """Table sizes against line counts, for ANALYTIC files that carry their dataset's name."""
-    named = lake.counts(lake.copies(ANALYTIC)).filter(paths.filename().contains(paths.dataset()))
+    named = lake.counts(lake.copies(ANALYTIC).filter(paths.names_dataset()))
     return (
         named.join(table_counts(lake.warehouse), list(SERIES), "left")
         .select(

@@ -18,8 +18,9 @@ def audit_log_ingest(spark: SparkSession, data_dir: str, folder: str | None = No
     """The warehouse table with its JSON column after the log was appended to it."""
     folder = folder or new_folder(spark, "audit")
     jobs.run_audit_ingest(spark, _log(spark, data_dir), f"{folder}/loaded", f"{folder}/quarantine")
-    loaded = tables.read(spark, f"{folder}/loaded").withColumn("payload", F.to_json("payload"))
-    return loaded.withColumn("payload_kind", payloads.kind("payload"))
+    exact = F.coalesce("payload_text", F.to_json("payload"))
+    loaded = tables.read(spark, f"{folder}/loaded").withColumn("payload", exact)
+    return loaded.withColumn("payload_kind", payloads.kind("payload")).drop("payload_text")
 
 
 def audit_log_merge(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:

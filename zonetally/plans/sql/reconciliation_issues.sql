@@ -3,7 +3,9 @@ FROM (
     SELECT
         CASE WHEN prefix IS NULL THEN 'unknown_dataset' WHEN prefix_key IS NULL THEN 'wrong_prefix'
             WHEN prefix_named IS NULL THEN 'unknown_key' ELSE 'missing_table' END AS issue,
-        path
+        path,
+        CASE WHEN prefix IS NULL THEN string_split(path, '/')[2]
+            ELSE coalesce(prefix_named, prefix_key, split_part(path, '/', -1)) END AS detail
     FROM routes WHERE prefix_table IS NULL
     UNION ALL
     SELECT
@@ -13,7 +15,8 @@ FROM (
             if(cert_records IS NULL, 'absent_from_cert', NULL),
             if(analytic_records IS NULL, 'absent_from_analytic', NULL)
         ]),
-        path
+        path,
+        unnest([status, NULL, NULL, NULL])
     FROM routes JOIN file_sizes USING (path) LEFT JOIN manifests USING (path)
     WHERE prefix_table IS NOT NULL
 )

@@ -1,6 +1,12 @@
-"""The streaming jobs, each replayed over a table of the snapshot until it has caught up."""
+"""The streaming jobs, each replayed over a table of the snapshot until it has caught up.
 
+Given a ``folder``, a plan keeps its table and its progress there, and resumes if it is run again.
+"""
+
+from collections.abc import Callable
+from contextlib import nullcontext
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,60 +19,72 @@ from zonetally.sinks.versioned import StoredWarehouse
 from zonetally.sources.snapshot import read_lake, read_table
 from zonetally.streaming import arrivals, audit, errors
 from zonetally.streaming.replay import as_stream, run_until_caught_up
-from zonetally.workspace import new_folder
+from zonetally.workspace import new_folder, working_folder
 
 
-def stream_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_reconcile(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """One current row per file, updated whenever one of its copies or its manifest lands."""
-    lake, ledger = read_lake(spark, data_dir), Ledger(spark, new_folder(spark, "ledger"))
-    landings = _stream(spark, data_dir, "zone_objects")
-    _run(spark, arrivals.reconcile_arrivals(landings, lambda: lake, ledger))
+    lake, ledger = read_lake(spark, data_dir), Ledger(spark, _table(spark, folder, "ledger"))
+    job = partial(arrivals.reconcile_arrivals, open_lake=lambda: lake, ledger=ledger)
+    _replay(job, read_table(spark, data_dir, "zone_objects"), folder)
     counts = ["source_count", "raw_records", "cert_records", "analytic_records"]
     return ledger.read().select("path", *counts, "state", "last_landed_at")
 
 
-def stream_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_snapshot_load(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Tables refreshed as ANALYTIC files land; a late old file never replaces a newer one."""
     lake = read_lake(spark, data_dir)
-    warehouse = StoredWarehouse(spark, new_folder(spark, "warehouse"))
-    landings = _stream(spark, data_dir, "zone_objects")
-    _run(spark, arrivals.load_snapshots(landings, lambda: lake, warehouse))
+    warehouse = StoredWarehouse(spark, _table(spark, folder, "warehouse"))
+    job = partial(arrivals.load_snapshots, open_lake=lambda: lake, warehouse=warehouse)
+    _replay(job, read_table(spark, data_dir, "zone_objects"), folder)
     return warehouse.read().select(*SERIES, "record_no", "path", F.col("cells").alias("row_values"))
 
 
 def stream_hop_deadlines(
-    spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = SNAPSHOT_TIME,
+    folder: str | None = None,
 ) -> DataFrame:
     """Alerts for files that failed to reach the next zone within six hours."""
-    hops = arrivals.hop_table(spark, new_folder(spark, "hops"))
-    _run(spark, arrivals.watch_deadlines(_stream(spark, data_dir, "zone_objects"), hops))
+    hops = arrivals.hop_table(spark, _table(spark, folder, "hops"))
+    job = partial(arrivals.watch_deadlines, hops=hops)
+    _replay(job, read_table(spark, data_dir, "zone_objects"), folder)
     return arrivals.current_alerts(hops, run_time)
 
 
-def stream_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_error_report(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Failure counts per dataset and zone, kept current line by line."""
-    counts = errors.ErrorCounts(spark, new_folder(spark, "error-counts"))
-    _run(spark, errors.count_errors(_stream(spark, data_dir, "reject_lines"), counts))
+    counts = errors.ErrorCounts(spark, _table(spark, folder, "error-counts"))
+    job = partial(errors.count_errors, counts=counts)
+    _replay(job, read_table(spark, data_dir, "reject_lines"), folder)
     return counts.totals.read()
 
 
-def stream_audit_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_audit_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Audit rows that are delivered more than once, each stored exactly once."""
-    table = audit.distinct_rows_table(spark, new_folder(spark, "audit-rows"))
-    _run(spark, audit.ingest_once(_stream(spark, data_dir, "audit_copies"), table))
+    table = audit.distinct_rows_table(spark, _table(spark, folder, "audit-rows"))
+    job = partial(audit.ingest_once, table=table)
+    _replay(job, read_table(spark, data_dir, "audit_copies"), folder)
     return table.read()
 
 
-def stream_audit_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_audit_hourly(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """API failures hour by hour, kept current as audit rows arrive."""
-    hours = audit.hourly_table(spark, new_folder(spark, "audit-hours"))
-    _run(spark, audit.watch_hourly(_stream(spark, data_dir, "audit_logs"), hours))
+    hours = audit.hourly_table(spark, _table(spark, folder, "audit-hours"))
+    job = partial(audit.watch_hourly, hours=hours)
+    _replay(job, read_table(spark, data_dir, "audit_logs"), folder)
     return hours.read()
 
 
-def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return as_stream(read_table(spark, data_dir, name))
+def _table(spark: SparkSession, folder: str | None, name: str) -> str:
+    return f"{folder}/{name}" if folder else new_folder(spark, name)
 
 
-def _run(spark: SparkSession, writer: DataStreamWriter) -> None:
-    run_until_caught_up(writer, new_folder(spark, "stream-progress"))
+def _replay(
+    job: Callable[[DataFrame], DataStreamWriter], rows: DataFrame, folder: str | None
+) -> None:
+    with nullcontext(folder) if folder else working_folder(rows.sparkSession, "replay") as root:
+        run_until_caught_up(job(as_stream(rows, f"{root}/source")), f"{root}/progress")

@@ -12,6 +12,11 @@ DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With a class loader for each session, compiling generated code makes a remote call for every
+    # name that it tries.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A job here generates more classes than the default keeps, and meets most of them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -23,16 +23,21 @@ def open_lake(spark: SparkSession, configuration: Mapping, under: str = "") -> L
     undeclared = [name for name in declared.routed_tables() if name not in declared.tables]
     found = table_schemas(spark, namespaces, undeclared)
     catalog = replace(declared, tables={**found, **declared.tables})
-
-    def folders(setting: str, known: tuple[str, ...]) -> ZoneFolders:
-        roots = configuration.get(setting, {})
-        if unknown := set(roots) - set(known):
-            raise ValueError(f"{setting} can be {', '.join(known)}, not {', '.join(unknown)}")
-        return ZoneFolders(spark, roots, under)
-
     return Lake(
         catalog,
-        folders("zones", DATA_ZONES),
-        folders("error_zones", REJECT_ZONES),
+        ZoneFolders(spark, _roots(configuration, "zones", DATA_ZONES), under),
+        open_error_zones(spark, configuration, under),
         read_warehouse(spark, namespaces, catalog.tables),
     )
+
+
+def open_error_zones(spark: SparkSession, configuration: Mapping, under: str = "") -> ZoneFolders:
+    """The configured ``error_zones`` alone, without a look at the warehouse."""
+    return ZoneFolders(spark, _roots(configuration, "error_zones", REJECT_ZONES), under)
+
+
+def _roots(configuration: Mapping, setting: str, known: tuple[str, ...]) -> Mapping[str, str]:
+    roots = configuration.get(setting, {})
+    if unknown := set(roots) - set(known):
+        raise ValueError(f"{setting} can be {', '.join(known)}, not {', '.join(unknown)}")
+    return roots

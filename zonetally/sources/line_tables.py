@@ -1,16 +1,20 @@
 """Zones kept as a table of physical lines: ``path``, ``zone``, ``line_no``, ``line``."""
 
-from dataclasses import dataclass
+from collections.abc import Collection
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonetally.functions import csv
+from zonetally.functions import csv, paths
 from zonetally.functions.columns import joined_in_order
+from zonetally.operators.skew import lookup, probably_among
+from zonetally.zones import in_zone
 
 # A block spans 2**BLOCK_BITS line numbers, and so holds at most that many lines.
 BLOCK_BITS = 12
-# Up to this many blocks, eight bytes for each are broadcast.
+# Up to this many blocks, eight bytes for each are broadcast; beyond it, a Bloom filter of them.
 BROADCAST_BLOCKS = 1_000_000
 
 _WORD_BITS = 6
@@ -29,10 +33,28 @@ class LineTable:
         """Zones that have no listing of their own: every path with a line is an object."""
         return cls(lines.select("path", "zone").distinct(), lines)
 
+    def only(
+        self, zones: Collection[str] | None = None, datasets: Collection[str] | None = None
+    ) -> Self:
+        wanted = F.lit(True) if zones is None else in_zone(*zones)
+        if datasets is not None:
+            wanted &= paths.dataset().isin(list(datasets))
+        return replace(self, objects=self.objects.filter(wanted), lines=self.lines.filter(wanted))
+
+    def beside(self, files: DataFrame) -> Self:
+        folders = files.select(paths.parent().alias("parent")).distinct()
+        objects = self.objects.withColumn("parent", paths.parent())
+        return replace(self, objects=lookup(objects, folders, ["parent"], "semi").drop("parent"))
+
+    def reading(self, files: DataFrame) -> Self:
+        """The same listing, with the lines of nearly all objects but ``files`` left out."""
+        return replace(self, lines=probably_among(self.lines, files, ["zone", "path"]))
+
     def blocks(self, files: DataFrame) -> DataFrame:
         in_block = Window.partitionBy(*_BLOCK).orderBy("word")
         summaries = (
-            self._words()
+            self.reading(files)
+            ._words()
             .withColumns(csv.carry_quotes(in_block))
             .groupBy(*_BLOCK)
             .agg(
@@ -45,9 +67,11 @@ class LineTable:
         return files.join(summaries.hint("merge"), ["zone", "path"], "left")
 
     def with_text(self, blocks: DataFrame, at_most: int | None = None) -> DataFrame:
-        lines = self._blocked_lines()
-        if at_most is not None and at_most <= BROADCAST_BLOCKS:
-            # Only saves work: the lines of other blocks are dropped before the shuffle.
+        # The lines of other blocks are dropped before the shuffle.
+        lines = self.blocked_lines()
+        if at_most is None or at_most > BROADCAST_BLOCKS:
+            lines = probably_among(lines, blocks, _BLOCK)
+        else:
             wanted = blocks.select(F.xxhash64(*_BLOCK).alias("wanted"))
             lines = lines.join(F.broadcast(wanted), F.xxhash64(*_BLOCK) == F.col("wanted"), "semi")
         texts = lines.groupBy(*_BLOCK).agg(joined_in_order("line", "line_no", "\n").alias("text"))
@@ -56,9 +80,10 @@ class LineTable:
     def block_sizes(self) -> DataFrame:
         """The ``bytes`` that each block's text takes in UTF-8."""
         size = F.sum(F.octet_length("line") + 1)
-        return self._blocked_lines().groupBy(*_BLOCK).agg(size.alias("bytes"))
+        return self.blocked_lines().groupBy(*_BLOCK).agg(size.alias("bytes"))
 
-    def _blocked_lines(self) -> DataFrame:
+    def blocked_lines(self) -> DataFrame:
+        """The lines with the number of their ``block``."""
         return self.lines.withColumn("block", F.shiftright("line_no", BLOCK_BITS))
 
     def _words(self) -> DataFrame:

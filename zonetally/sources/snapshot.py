@@ -5,7 +5,7 @@ from collections import ChainMap
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonetally.catalog import MAX_ENTRIES, Catalog
+from zonetally.catalog import Catalog
 from zonetally.lake import Lake
 from zonetally.sources.line_tables import LineTable
 from zonetally.zones import DATA_ZONES, REJECT_ZONES, in_zone
@@ -57,7 +57,7 @@ def read_rejects(spark: SparkSession, data_dir: str) -> LineTable:
 
 
 def read_catalog(spark: SparkSession, data_dir: str) -> Catalog:
-    """Fetch the five configuration tables in one scan; an oversized catalog is refused."""
+    """Fetch the distinct entries of the five configuration tables in one scan."""
     fields = {
         name: dict(field.split() for field in schema.split(","))
         for name, schema in CATALOG_SCHEMAS.items()
@@ -66,7 +66,7 @@ def read_catalog(spark: SparkSession, data_dir: str) -> Catalog:
     origin = F.regexp_extract("_metadata.file_path", rf".*/({'|'.join(fields)})\.parquet", 1)
     rows = spark.read.schema(all_fields).parquet(*[table_path(data_dir, name) for name in fields])
     entries = {name: [] for name in fields}
-    for row in rows.withColumn("origin", origin).take(MAX_ENTRIES + 1):
+    for row in rows.withColumn("origin", origin).distinct().collect():
         entries[row.origin].append({field: row[field] for field in fields[row.origin]})
     return Catalog.from_entries(**entries)
 

@@ -50,10 +50,6 @@ class Folder:
         )
         return cls(filesystem, root.rstrip("/"))
 
-    @property
-    def is_mounted(self) -> bool:
-        return isinstance(self.filesystem, fs.LocalFileSystem)
-
     def locate(self, path: str) -> str:
         """The full name of a relative path, which must not lead out of the folder."""
         if ".." in path.split("/"):
@@ -93,6 +89,9 @@ class HadoopPath:
     def exists(self) -> bool:
         return self._filesystem.exists(self._path)
 
+    def delete(self) -> None:
+        self._filesystem.delete(self._path, True)
+
     def last_match(self) -> str | None:
         """For a path with wildcards, the match that sorts last; None if there is none."""
         matches = self._filesystem.globStatus(self._path)

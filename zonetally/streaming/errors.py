@@ -6,13 +6,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from zonetally.functions import paths
 from zonetally.operators import rejects
-from zonetally.operators.skew import LookupTable
+from zonetally.operators.skew import probably_among
 from zonetally.sinks.versioned import KeyedTable
 from zonetally.sources.line_tables import LineTable
 from zonetally.sources.snapshot import LINES
+from zonetally.workspace import checkpoint, checkpoint_measuring
 from zonetally.zones import REJECT_ZONES, in_zone
 
 _FILE = ["path", "zone"]
+_BUCKETS = 4096
 _COUNTS = "dataset string, zone string, marker string, hits bigint, records bigint"
 
 
@@ -21,10 +23,14 @@ class ErrorCounts:
 
     One late line can open or close a quote and so change the meaning of all lines after it.
     So the lines are kept, and a batch counts afresh the files that it touches, and only those.
+    The lines are stored sorted by a bucket of their file, so that a batch skips the row groups of
+    other buckets, and reads the rest once.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self._lines = KeyedTable(spark, f"{root}/lines", LINES, [*_FILE, "line_no"])
+        self._lines = KeyedTable(
+            spark, f"{root}/lines", f"{LINES}, bucket int", [*_FILE, "line_no"]
+        )
         self._files = KeyedTable(
             spark, f"{root}/files", f"path string, {_COUNTS}", [*_FILE, "marker"]
         )
@@ -34,14 +40,15 @@ class ErrorCounts:
 
     def update(self, lines: DataFrame) -> None:
         """Take in a batch of lines. Those that are already stored are not stored again."""
-        touched = LookupTable(lines.select(*_FILE).distinct())
-
-        def stored_lines() -> DataFrame:
-            return touched.join(self._lines.read(), _FILE, "semi")
-
-        key = self._lines.key
-        self._lines.insert(lines.distinct().join(stored_lines().hint("merge"), key, "anti"))
-        records = rejects.reject_records(LineTable(touched.frame, stored_lines()))
+        lines = lines.withColumn("bucket", F.pmod(F.hash(*_FILE), _BUCKETS))
+        touched, found = checkpoint_measuring(
+            lines.select(*_FILE, "bucket").distinct(), buckets=F.collect_set("bucket")
+        )
+        nearby = self._lines.read().filter(F.col("bucket").isin(list(found["buckets"])))
+        stored = checkpoint(probably_among(nearby, touched, _FILE))
+        new = checkpoint(lines.distinct().join(stored.hint("merge"), self._lines.key, "anti"))
+        self._lines.insert(new.orderBy("bucket", *self._lines.key))
+        records = rejects.reject_records(LineTable(touched, stored.unionByName(new)))
         self._files.upsert(rejects.file_hits(records))
         self.totals.replace(
             self._files.read()

@@ -1,20 +1,30 @@
 """Run a streaming job over stored rows, to backfill its table or to rehearse it."""
 
+import json
+import uuid
 from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from zonetally.workspace import new_folder
+from zonetally.storage import HadoopPath
 
 
-def as_stream(rows: DataFrame, batches: int = 3) -> DataFrame:
-    """All of ``rows`` as a file stream that hands them out in about so many ``batches``."""
-    spark, folder = rows.sparkSession, new_folder(rows.sparkSession, "replay")
-    rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(folder)
-    files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    reader = spark.readStream.option("maxFilesPerTrigger", max(files // batches, 1))
-    return reader.schema(rows.schema).parquet(folder)
+def as_stream(rows: DataFrame, folder: str, batches: int = 3) -> DataFrame:
+    """All of ``rows`` as a file stream that hands them out in about so many ``batches``.
+
+    They are copied to ``folder`` once. A later call finds the same files, so a job can resume.
+    """
+    spark = rows.sparkSession
+    note = HadoopPath(spark, f"{folder}/copy.json")
+    if not note.exists():
+        files = f"{folder}/{uuid.uuid4().hex}"
+        rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(files)
+        count = len(spark.read.schema(rows.schema).parquet(files).inputFiles())
+        note.publish_text(json.dumps({"files": files, "per_batch": max(count // batches, 1)}))
+    copy = json.loads(note.read_text())
+    reader = spark.readStream.option("maxFilesPerTrigger", copy["per_batch"])
+    return reader.schema(rows.schema).parquet(copy["files"])
 
 
 def run_until_caught_up(writer: DataStreamWriter, checkpoint_folder: str) -> None:

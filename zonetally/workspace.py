@@ -9,9 +9,13 @@ import re
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from zonetally.storage import HadoopPath
+
 SETTING = "spark.checkpoint.dir"
 
 
@@ -28,6 +32,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def working_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A ``new_folder`` that is removed again, so no result may still depend on it by then."""
+    folder = new_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        HadoopPath(spark, folder).delete()
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, now, and continue from its reliable copy."""
     shared_folder(frame.sparkSession)

@@ -1,6 +1,7 @@
 """The zones of the lake, and what a job needs from whatever stores them."""
 
-from typing import NamedTuple, Protocol
+from collections.abc import Collection
+from typing import NamedTuple, Protocol, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,6 +48,14 @@ class Zones(Protocol):
     def lines(self) -> DataFrame:
         """Every physical ``line`` with ``zone``, ``path`` and a ``line_no`` that may skip."""
 
+    def only(
+        self, zones: Collection[str] | None = None, datasets: Collection[str] | None = None
+    ) -> Self:
+        """Some of the zones or datasets. The others are not even listed."""
+
+    def beside(self, files: DataFrame) -> Self:
+        """In every zone, just the objects in the folders of some files' ``path``."""
+
     def blocks(self, files: DataFrame) -> DataFrame:
         """``files`` with one row per block; a file without lines keeps one row.
 
