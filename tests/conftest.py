@@ -4,8 +4,9 @@ import pytest
 
 from tests import awkward_lake
 from tests.support import SnapshotBuilder
-from zonetally.operators import skew
+from zonetally.operators import graphs, skew
 from zonetally.session import build_session
+from zonetally.sinks import files
 from zonetally.sources import folders, line_tables
 
 
@@ -13,13 +14,14 @@ from zonetally.sources import folders, line_tables
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     # Short runs are over before the optimising compiler pays off.
-    java_options = f"-XX:TieredStopAtLevel=1 -Dderby.system.home={scratch}"
+    java_options = f"-XX:TieredStopAtLevel=1 -Xmn400m -Dderby.system.home={scratch}"
     session = build_session(
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": f"{java_options} -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.shuffle.partitions": "3",
+            "spark.default.parallelism": "3",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.checkpoint.dir": str(scratch / "shared"),
             # No result may depend on the session's zone; this one changes its clocks in March.
@@ -33,6 +35,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder with the sample data")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -56,6 +60,9 @@ def large_scale_paths():
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(skew, "BROADCAST_BYTES", 0)
         patch.setattr(skew, "STRETCH_ROWS", 4)
+        patch.setattr(skew, "BLOOM_WORDS", 16)
+        patch.setattr(graphs, "LAST_PASS_EDGES", 2)
+        patch.setattr(files, "PART_BYTES", 300)
         patch.setattr(line_tables, "BLOCK_BITS", 7)
         patch.setattr(line_tables, "BROADCAST_BLOCKS", 0)
         patch.setattr(folders, "BLOCK_BYTES", 97)

@@ -81,12 +81,19 @@ class SnapshotBuilder:
         return read_lake(spark, self.write())
 
 
-def ask(data_dir: str, query: str) -> list[tuple]:
+def ask(data_dir: str, query: str, describe: bool = False) -> list[tuple]:
     """Run DuckDB SQL over a snapshot; the shared terms can be used in it."""
     with duckdb.connect() as connection:
         for table in Path(data_dir).glob("*.parquet"):
             connection.read_parquet(str(table)).create_view(table.stem)
-        return connection.execute(sql.with_terms(query)).fetchall()
+        return connection.execute("DESCRIBE " * describe + sql.with_terms(query)).fetchall()
+
+
+def assert_as_stated(rows: list, data_dir: str, name: str) -> None:
+    """A plan's rows and column names are those of its SQL."""
+    columns = [column for column, *_ in ask(data_dir, sql.query(name), describe=True)]
+    assert list(rows[0].asDict()) == columns
+    assert_same_rows(rows, ask(data_dir, sql.query(name)))
 
 
 def bag(rows: Iterable) -> Counter:

@@ -9,8 +9,6 @@ from tests.support import car_path
 from zonetally import cli
 from zonetally.plans.registry import PLANS
 
-pytestmark = pytest.mark.slow
-
 
 @pytest.fixture(scope="module")
 def config(spark, tmp_path_factory):

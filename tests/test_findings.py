@@ -1,11 +1,9 @@
 """Diagnoses and learned results find what was planted for them."""
 
-import pytest
-
 from tests.support import LANDED, car_path
-from zonetally.models import outliers, reject_risk, volume
+from zonetally.models import outliers, reject_risk, routes, volume
 from zonetally.operators import diagnosis, row_diff, similarity
-from zonetally.plans import failures
+from zonetally.plans import content, failures
 
 HEADER = "vehicle_id,vehicle_code,price"
 RECORDS = [f"{number},C{number},{100 + number}" for number in range(1, 11)]
@@ -19,7 +17,6 @@ def errors_of(day: int, market: str = "north") -> str:
     return f"{market}/CARS/DAILY/Errors/202503{day:02d}_CAR.csv"
 
 
-@pytest.mark.slow
 def test_root_causes(spark, snapshot):
     def deliver(market, stated=10, raw=RECORDS, cert=None, loaded=None, day=10):
         cert = raw if cert is None else cert
@@ -34,6 +31,8 @@ def test_root_causes(spark, snapshot):
         ("SOURCE>RAW", "unusable_manifest"): {"stated": "ten"},
         ("SOURCE>RAW", "double_load"): {"raw": RECORDS * 2},
         ("SOURCE>RAW", "cut_transfer"): {"raw": [*RECORDS[:5], "6,C"]},
+        ("SOURCE>RAW", "cut_transfer", "at a record's end"): {"raw": RECORDS[:5]},
+        ("SOURCE>RAW", "cut_transfer_or_wrong_manifest"): {"raw": RECORDS[:5]},
         ("RAW>CERT", "cut_transfer"): {"cert": [*RECORDS[:5], "6,C"]},
         ("RAW>CERT", "double_load"): {"cert": RECORDS * 2},
         ("RAW>CERT", "shifted_columns"): {"cert": [f"x,{record}" for record in RECORDS]},
@@ -42,20 +41,43 @@ def test_root_causes(spark, snapshot):
         ("RAW>CERT", "rejects"): {"cert": RECORDS[1:]},
         ("ANALYTIC>WAREHOUSE", "stale_load"): {"loaded": ["7,old,1"]},
         ("ANALYTIC>WAREHOUSE", "double_load"): {"loaded": RECORDS * 2},
+        ("ANALYTIC>WAREHOUSE", "repeated_records"): {"loaded": RECORDS + RECORDS[:1]},
+        ("ANALYTIC>WAREHOUSE", "foreign_rows"): {"loaded": [f"9{record}" for record in RECORDS]},
+        ("ANALYTIC>WAREHOUSE", "altered_values"): {"loaded": [*RECORDS[:9], "10,C10,0"]},
         ("ANALYTIC>WAREHOUSE", "empty_load"): {"loaded": []},
         ("ANALYTIC>WAREHOUSE", "incomplete_load"): {"loaded": RECORDS[:8]},
     }
     for finding, damage in planted.items():
         deliver(" ".join(finding), **damage)
+    for with_history in ("SOURCE>RAW wrong_manifest", "SOURCE>RAW cut_transfer at a record's end"):
+        deliver(with_history, loaded=[], day=9)
     deliver("sound")
     deliver("ANALYTIC>WAREHOUSE stale_load", stated=1, raw=["7,old,1"], loaded=[], day=9)
     rejected = text([f"{RECORDS[0]},Failed null check"])
     snapshot.lines("reject_lines", "RAW", errors_of(10, "RAW>CERT rejects"), rejected)
     found = diagnosis.discrepancy_root_causes(snapshot.lake(spark)).collect()
-    expected = [(car_path(10, " ".join(finding)), *finding) for finding in planted]
+    expected = [(car_path(10, " ".join(finding)), *finding[:2]) for finding in planted]
+    expected.append((car_path(9, with_history), "ANALYTIC>WAREHOUSE", "superseded"))
     assert sorted((row.path, row.hop, row.cause) for row in found) == sorted(expected)
 
 
+def test_files_like_no_other_get_a_suggestion_without_confidence(spark, snapshot):
+    snapshot.file("RAW", car_path(), text(RECORDS))
+    snapshot.file("RAW", "alike.csv", text(RECORDS[2:]))
+    snapshot.file("RAW", "unlike.csv", "a\nB,b\nc-,C,c\nd.,d-,D,d\ne/,e.,e-,E,e\nf+,f/,f.,f-,F,f\n")
+    alike, unlike = sorted(routes.route_suggestions(snapshot.lake(spark)).collect())
+    assert (alike.suggested_table, unlike.suggested_table) == ("cars", "cars")
+    assert unlike.confidence < 0.2 and alike.confidence > 0.9
+
+
+def test_valuations_are_converted_from_text_whatever_the_catalog_declares(spark, snapshot):
+    snapshot.feed("VALS", "DAILY", "VAL", {"": "car_values"})
+    snapshot.table("car_values", "mileage NUMERIC", "plate INTEGER", "valued_on INTEGER")
+    snapshot.file("RAW", "north/VALS/VAL.csv", "12.7,05,20250301\n")
+    row = content.valuations_typed_scan(spark, snapshot.write()).first()
+    assert (row.mileage, row.plate, row.valued_on, row.vehicle_id) == (None, "05", None, None)
+
+
 def test_templates_propose_new_markers_and_ignore_data(spark, snapshot):
     messages = ["Failed null check", "failed_null_check", 'row {}: VIN checksum wrong in "x{}"']
     lines = [f"{n},red roof rail,{message.format(n, n)}" for message in messages for n in range(5)]
@@ -68,7 +90,6 @@ def test_templates_propose_new_markers_and_ignore_data(spark, snapshot):
     }
 
 
-@pytest.mark.slow
 def test_the_odd_deliveries_rank_first_and_do_not_sway_the_forecast(spark, snapshot):
     odd = {4: [f"{record}000" for record in RECORDS], 9: RECORDS * 30}
     for day in range(1, 10):
@@ -80,7 +101,6 @@ def test_the_odd_deliveries_rank_first_and_do_not_sway_the_forecast(spark, snaps
     assert volume.delivery_volume_forecast(lake).first()[-2:] == (300, 10.0)
 
 
-@pytest.mark.slow
 def test_a_learned_rule_scores_a_file_that_was_never_validated(spark, snapshot):
     faulty = [f"{number},c{number},{100 + number}" for number in range(11, 21)]
     snapshot.file("RAW", car_path(1), text(RECORDS + faulty))
@@ -93,7 +113,6 @@ def test_a_learned_rule_scores_a_file_that_was_never_validated(spark, snapshot):
     assert sound.risk < 0.5 < doomed.risk
 
 
-@pytest.mark.slow
 def test_a_large_group_of_equal_files_is_paired_in_tiles(spark, snapshot, monkeypatch):
     monkeypatch.setattr(similarity, "TILE_SIZE", 4)
     for number in range(30):
@@ -106,7 +125,6 @@ def test_a_large_group_of_equal_files_is_paired_in_tiles(spark, snapshot, monkey
     ]
 
 
-@pytest.mark.slow
 def test_the_sample_depends_on_the_seed_but_not_on_storage_order(spark, snapshot):
     def drawn(seed: int) -> set[int]:
         sample = row_diff.spot_check_sample(snapshot.lake(spark), seed=seed)

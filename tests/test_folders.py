@@ -1,8 +1,12 @@
 """Listing, reading and writing real folders."""
 
+from pathlib import Path
+
 import pytest
 
+from tests.support import car_path, manifest_of
 from zonetally.operators.scan import scan
+from zonetally.plans import folder_jobs
 from zonetally.sinks import files
 from zonetally.sources.folders import ZoneFolders
 from zonetally.storage import Folder
@@ -35,6 +39,62 @@ def test_listing_can_be_narrowed_to_a_subfolder(spark, tmp_path):
     assert [row.path for row in folders.objects.collect()] == ["north/a.csv"]
 
 
+def test_other_datasets_and_folders_are_not_even_listed(spark, tmp_path):
+    for path in ("m/CARS/1/a.csv", "m/CARS/1/b.csv", "m/CARS/2/a.csv", "m/VANS/a.csv", "CARS"):
+        put(tmp_path, path)
+    # Listing the folder that holds this link fails.
+    (tmp_path / "m/VANS/loop").symlink_to("loop")
+    folders = ZoneFolders(spark, {"RAW": str(tmp_path)})
+    assert folders.only(datasets=["CARS"]).objects.count() == 3
+    assert folders.beside(spark.sql("SELECT 'm/CARS/1/a.csv' AS path")).objects.count() == 2
+
+
+@pytest.mark.parametrize("name", ["my lake", "100%20"])
+def test_file_uris_are_decoded_unless_spelled_as_hadoop_does(spark, tmp_path, name):
+    put(tmp_path / name, "a.csv")
+    for uri in ((tmp_path / name).as_uri(), f"file:{tmp_path}/{name}", f"{tmp_path}/{name}/"):
+        assert [entry.base_name for entry in Folder.at(spark, uri).entries()] == ["a.csv"]
+
+
+@pytest.mark.parametrize("uri", ["hdfs:/x", "dbfs:/x", "viewfs:/x", "wasb://store/x"])
+def test_a_store_out_of_reach_never_becomes_a_local_path(spark, uri):
+    with pytest.raises(ValueError, match="cannot open"):
+        Folder.at(spark, uri)
+
+
+def test_the_inventory_needs_no_lines_and_keeps_any_path(spark, snapshot):
+    paths = {"m/Files//CAR.csv", "/a.csv", "m/../a.csv", "m/a.csv", "m/a.csv/a.csv", "m~/a~1.csv"}
+    for path in (*paths, "m/Files/"):
+        snapshot.file("RAW", path, "")
+    del snapshot.rows["zone_lines"]
+    listed = folder_jobs.file_inventory(spark, snapshot.write()).collect()
+    assert sorted(row.path for row in listed) == sorted(paths)
+
+
+@pytest.mark.parametrize(
+    "plan, expected",
+    [
+        (folder_jobs.manifest_scan, {manifest_of(car_path(day)) for day in (1, 2)}),
+        (folder_jobs.reconcile_latest_delivery, {car_path(2), manifest_of(car_path(2))}),
+    ],
+)
+def test_a_plan_restores_what_it_reads_and_removes_it(spark, snapshot, monkeypatch, plan, expected):
+    def restore_and_look(zones, roots, restore=files.restore):
+        folders = restore(zones, roots)
+        raw = Path(Folder.at(spark, roots["RAW"]).root)
+        written.update({str(file.relative_to(raw)): file for file in raw.rglob("*.csv")})
+        return folders
+
+    written = {}
+    monkeypatch.setattr(files, "restore", restore_and_look)
+    for day in (1, 2):
+        snapshot.file("RAW", car_path(day), "1\n")
+        snapshot.manifest(car_path(day), 1)
+    assert plan(spark, snapshot.write()).first().source_count == 1
+    assert written.keys() == expected
+    assert not any(file.exists() for file in written.values())
+
+
 def test_windows_files_read_like_any_other(spark, tmp_path):
     put(tmp_path, "a.csv", b'\xef\xbb\xbf1,"a"\r\n\r\n2,b')
     assert cells(ZoneFolders(spark, {"RAW": str(tmp_path)})) == [["1", "a"], ["2", "b"]]

@@ -2,12 +2,14 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from operator import methodcaller
 
 import pytest
 from pyspark.sql import functions as F
 
 from zonetally.catalog import Catalog, Dataset, TableColumn
-from zonetally.functions import csv, failures, paths, payloads, routing, times, values
+from zonetally.functions import csv, failures, paths, payloads, times, values
+from zonetally.operators import routing
 
 
 @pytest.fixture
@@ -126,7 +128,8 @@ def test_totals_are_plain_text(spark, amounts, total):
 def test_a_marker_counts_once_per_cell_and_by_case(check):
     marker = failures.MARKERS[0]
     cases = {(marker * 2,): 1, (marker, f"x {marker}"): 2, (marker.lower(),): 0}
-    check(failures.cells_with(marker), cases, "cells array<string>")
+    with_record = methodcaller("withColumn", "record", csv.record_text("cells"))
+    check(failures.cells_with(marker), cases, "cells array<string>", with_record)
 
 
 def test_iso_text_has_a_fraction_only_where_needed(check):
@@ -156,7 +159,9 @@ def test_payloads_of_one_structure_have_one_shape(check):
     check(payloads.shape("x"), cases)
 
 
-def test_routes(check):
+@pytest.mark.parametrize("inline_entries", [0, 256])
+def test_routes_as_constants_or_joined(check, monkeypatch, inline_entries):
+    monkeypatch.setattr(routing, "INLINE_ENTRIES", inline_entries)
     catalog = Catalog(
         datasets={"V": Dataset("V", "MONTHLY", "VAL"), "O": Dataset("O", "DAILY", "ORD_", True)},
         prefix_routes={"V": {"": "vals"}, "O": {"F": "ord_f", "X": "absent"}},
@@ -164,7 +169,6 @@ def test_routes(check):
         key_tables={"F": "ord_f"},
         tables=dict.fromkeys(["vals", "ord_f"], (TableColumn(1, "id"),)),
     )
-    route = routing.by_either(catalog)
     cases = {
         "m/V/VAL.csv": ["vals", None],
         "m/V/VALVAL.csv.csv": ["vals", None],
@@ -175,7 +179,8 @@ def test_routes(check):
         "m/V/val.csv": [None, "wrong_prefix"],
         "m/W/ORD_F.csv": [None, "unknown_dataset"],
     }
-    check(F.array(route.table, route.problem), cases, "path string")
+    route = F.array("route.table", "route.problem")
+    check(route, cases, "path string", lambda files: routing.by_either(files, catalog))
 
 
 def test_repeated_routes_are_dropped_and_conflicting_ones_refused():

@@ -5,15 +5,16 @@ import re
 import pytest
 
 from tests.support import car_path
-from zonetally.operators import history, quality, rejects, row_diff
+from zonetally.operators import history, quality, rejects
 from zonetally.operators.scan import scan
+from zonetally.sources import line_tables
 from zonetally.sources.folders import ZoneFolders
 from zonetally.sources.snapshot import read_lake
 
 
 @pytest.fixture(scope="module")
-def lake(spark, sample_dir):
-    return read_lake(spark, sample_dir)
+def lake(spark, awkward_dir):
+    return read_lake(spark, awkward_dir)
 
 
 @pytest.fixture
@@ -37,6 +38,23 @@ def test_counting_shuffles_no_text_and_reads_only_the_zone_asked_for(lake, expla
     assert re.search(r"zone_lines.*\nPushedFilters: .*EqualTo\(zone,CERT\)", plan)
 
 
+def test_other_files_are_dropped_before_the_first_aggregate(lake, explained):
+    tree = explained(lake.zones.blocks(lake.copies("CERT"))).split("\n\n")[0]
+    assert re.search(r"HashAggregate.*\n.*Project.*\n.*BroadcastHashJoin LeftSemi", tree)
+
+
+@pytest.mark.parametrize("at_most", [None, 1, line_tables.BROADCAST_BLOCKS + 1])
+def test_unwanted_text_is_dropped_before_the_shuffle_at_any_size(lake, explained, at_most):
+    blocks = lake.zones.objects.selectExpr("zone", "path", "xxhash64(path) AS block")
+    tree = explained(lake.zones.with_text(blocks, at_most)).split("\n\n")[0]
+    assert re.search(r"ObjectHashAggregate.*\n(.*Project.*\n)?.*BroadcastHashJoin LeftSemi", tree)
+
+
+def test_a_one_file_batch_reads_the_lines_of_that_file_alone(lake):
+    one = lake.zones.lines.select("zone", "path").limit(1).checkpoint()
+    assert lake.zones.reading(one).lines.select(one.columns).distinct().collect() == one.collect()
+
+
 def test_routing_takes_neither_a_join_nor_a_shuffle(lake, explained):
     assert not re.search("Join|Exchange", explained(lake.deliveries()))
 
@@ -59,7 +77,6 @@ def test_rows_are_parsed_once_and_inside_the_jvm(lake, explained):
     "operator",
     [
         history.row_history,
-        row_diff.spot_check_sample,
         lambda lake: rejects.most_rejected_vehicles(rejects.reject_records(lake.rejects)),
     ],
 )

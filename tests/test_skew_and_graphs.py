@@ -12,11 +12,17 @@ from zonetally.operators import graphs, skew
 
 @pytest.fixture
 def uncoalesced(spark):
-    """Keep the partitions of tiny shuffles apart, as those of large ones are."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, False)
+    """Keep eight partitions of tiny shuffles apart, as those of large ones are."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "8",
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    for setting in settings.items():
+        spark.conf.set(*setting)
     yield
-    spark.conf.unset(setting)
+    for setting in before.items():
+        spark.conf.set(*setting)
 
 
 def largest_share(frame) -> float:
@@ -57,7 +63,9 @@ def test_roots_of_long_and_branching_chains(spark):
     assert_same_rows(found.collect(), [*expected, (-1, -2, 1)])
 
 
-def test_components_of_a_path_a_star_and_loners(spark):
+@pytest.mark.parametrize("last_pass_edges", [0, 1000])
+def test_components_of_a_path_a_star_and_loners(spark, monkeypatch, last_pass_edges):
+    monkeypatch.setattr(graphs, "LAST_PASS_EDGES", last_pass_edges)
     path = [(node, node + 1) for node in range(200)]
     star = [(300, node) for node in range(300, 400)]
     nodes = spark.range(400).toDF("node")

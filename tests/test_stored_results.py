@@ -13,8 +13,6 @@ from zonetally.plans import audit, warehouse
 from zonetally.sinks import files
 from zonetally.sinks.tables import MissingTableError
 
-pytestmark = pytest.mark.slow
-
 
 def read_parts(folder) -> list[list[str]]:
     text = "".join(part.read_text() for part in sorted(folder.glob("*.csv")))

@@ -7,14 +7,13 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import LANDED, assert_same_rows, car_path, manifest_of
 from zonetally.operators.ledger import Ledger
+from zonetally.plans import streams
 from zonetally.sinks.versioned import StoredWarehouse
 from zonetally.sources.snapshot import AUDIT_ROWS, LINES, OBJECTS
 from zonetally.storage import HadoopPath
 from zonetally.streaming import arrivals, audit, errors
 from zonetally.streaming.replay import as_stream, run_until_caught_up
 
-pytestmark = pytest.mark.slow
-
 HOUR = timedelta(hours=1)
 
 
@@ -46,13 +45,20 @@ def deliver(spark, tmp_path):
 
 def test_replay_hands_out_all_rows_in_several_batches(spark, tmp_path):
     batches = []
-    stream = as_stream(spark.range(100), batches=4)
+    stream = as_stream(spark.range(100), str(tmp_path / "source"), batches=4)
     writer = stream.writeStream.foreachBatch(lambda batch, _: batches.append(batch.collect()))
-    run_until_caught_up(writer, str(tmp_path))
+    run_until_caught_up(writer, str(tmp_path / "progress"))
     assert len(batches) == 4
     assert sorted(row.id for batch in batches for row in batch) == list(range(100))
 
 
+def test_a_plan_with_a_folder_resumes_there(spark, snapshot, tmp_path):
+    snapshot.rows["audit_logs"] = [(1, LANDED, "a", "{}")]
+    arguments = (spark, snapshot.write(), str(tmp_path / "run"))
+    assert [streams.stream_audit_hourly(*arguments).first().calls for _ in range(2)] == [1, 1]
+    assert audit.hourly_table(spark, str(tmp_path / "run/audit-hours")).version == 1
+
+
 def test_a_manifest_may_arrive_before_its_file(spark, snapshot, deliver, tmp_path):
     snapshot.manifest(car_path(), 2)
     for zone, text in (("RAW", "1\n2\n"), ("CERT", "1\n2\n"), ("ANALYTIC", "id\n1\n2\n")):
