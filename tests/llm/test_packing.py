@@ -64,7 +64,7 @@ def test_sequences_hold_every_piece_of_every_row(frame):
     packed = pack(pieces, 64, Evolution(pool_size=25, epochs=1)).checkpoint()
     ids = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in sequences(packed).collect()}
     placed = packed.collect()
-    found = [(*row[:3], ids[row.sequence_id][row.offset :][: row.length].tolist()) for row in placed]
+    found = [(*at[:3], ids[at.sequence_id][at.offset :][: at.length].tolist()) for at in placed]
     texts = [text or "" for _, text in rows]
     encoded = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
     expected = [

@@ -63,5 +63,6 @@ def test_entities_are_masked_and_terms_generalised_or_removed(frame):
     assert texts[1] == f"{plain.prose(1, 6)}  at [EMAIL] in lo* {plain.prose(11, 200)}"
     assert texts[20] == "Only  knows lo*."
     assert texts[30] == "Copied Quuxley text [EMAIL]"
-    assert [texts[n] for n, _ in odd] == [None, "", "😀 [PHONE][CARD] é [IP]", "[EMAIL] " * 5_000]
+    expected = [None, "", "😀 [PHONE][CARD] é [IP]", "[EMAIL] " * 5_000]
+    assert [texts[n] for n, _ in odd] == expected
     assert all(texts[n] == text for n, text in unchanged)
