@@ -45,7 +45,7 @@ def deliver(spark, tmp_path):
 
 def test_replay_hands_out_all_rows_in_several_batches(spark, tmp_path):
     batches = []
-    stream = as_stream(spark.range(100), str(tmp_path / "source"), batches=4)
+    stream = as_stream(spark.range(100, numPartitions=8), str(tmp_path / "source"), batches=4)
     writer = stream.writeStream.foreachBatch(lambda batch, _: batches.append(batch.collect()))
     run_until_caught_up(writer, str(tmp_path / "progress"))
     assert len(batches) == 4
