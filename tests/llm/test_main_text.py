@@ -27,6 +27,8 @@ LAYOUTS = [
     f"<div>{MENU}</div><div>{STORY}</div><div>{MENU}<p>All rights reserved</p></div>",
     f"<table><tr><td>{MENU}<td>{STORY}<tr><td>Made by hand</table>",
     f"<article><header><h1>{TITLE}</h1></header><p>{FIRST}<aside>{OTHER}</aside><p>{SECOND}",
+    f"<header><h1>Site</h1></header><div id=content-sidebar-wrap>{STORY}<aside>{MENU}",
+    f"<nav>{MENU}</nav><article class='has-comments'>{STORY}</article><footer>{OTHER * 9}",
     f"<body><form>{STORY}</form></body>",
     STORY,
 ]

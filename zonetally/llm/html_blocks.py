@@ -29,13 +29,17 @@ _ENDED_BY = {
 # Tags, and words in class, id and role attributes, by which authors name the parts of a page.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright discussion foot footer header login
-    masthead menu modal nav navbar navigation newsletter notice pagination popup promo related
-    replies reply share sidebar signup social sponsor sponsored subscribe topbar widget""".split()
+    """ad ads advert advertisement advertising adverts alert announcement aside banner breadcrumb
+    breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies
+    copyright disclaimer discussion feedback foot footer gdpr header legal login masthead menu modal
+    nav navbar navigation newsletter notice pager pagination paywall popular popup promo rail
+    recommended related replies reply responses share sharing side sidebar signup social sponsor
+    sponsored subscribe toolbar topbar trending widget""".split()
 )
 CONTENT_TAGS = frozenset(["article", "main"])
 CONTENT_WORDS = frozenset("article content entry main post story".split())
+# Names like ``has-comments`` or ``tag-social`` say nothing about what their element is.
+_ASIDE_REMARK = re.compile(r"(?<![\w-])(?:has|with|no|tag|category)[-_][\w-]*")
 
 _MARKUP = re.compile(
     rf"""<(?: !--.*?(?:-->|\Z)
@@ -162,7 +166,7 @@ def _read_attributes(element: Element, attributes: str) -> None:
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in ("class", "id", "role"):
-            words = {word.lower() for word in _NAME_WORD.findall(value)}
+            words = {word.lower() for word in _NAME_WORD.findall(_ASIDE_REMARK.sub("", value))}
             if words & FURNITURE_WORDS:
                 element.hint = -1
             elif words & CONTENT_WORDS:

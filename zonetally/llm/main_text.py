@@ -147,14 +147,13 @@ def _paths(elements: list[Element], prose: list[float], direct: list[float]) ->
 
 
 def _frames(elements: list[Element], prose: list[float]) -> set[Element]:
-    """Elements around most of the page, like ``<div class="with-sidebar">``, are no furniture."""
-    frames = set()
-    heart = next((one for one in elements if one.tag in ("main", "h1")), None)
-    while heart is not None:
-        if heart.tag != "header" and prose[heart.number] > 0.7 * prose[0]:
-            frames.add(heart)
-        heart = heart.parent
-    return frames
+    """What holds a main heading and most of the page is no furniture, whatever it is called."""
+    around = set()
+    for element in (one for one in elements if one.tag in ("main", "h1")):
+        while element is not None and element not in around:
+            around.add(element)
+            element = element.parent
+    return {one for one in around if one.tag != "header" and prose[one.number] > 0.7 * prose[0]}
 
 
 def _container(element: Element) -> Element:
