@@ -27,7 +27,7 @@ _ISLANDS_PER_TASK = 16
 class Evolution:
     """The effort for a pool of about ``pool_size`` pieces; ``births`` is per island and epoch."""
 
-    pool_size: int = 8192
+    pool_size: int = 16384
     islands: int = 3
     population: int = 4
     epochs: int = 3
