@@ -6,17 +6,18 @@ library encodes each distinct segment, and the ids are put together again.
 
 import json
 import os
+import re
 import string
 from array import array
-from collections.abc import Iterator
 from itertools import chain, product
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import Encoding, Tokenizer
+from tokenizers import Tokenizer
 
 from zonetally.llm.texts import Pieces, Texts, listed, offsets_of, ranges
 from zonetally.llm.workers import PerWorker, WordMemo
@@ -28,7 +29,9 @@ _VISIBLE = bytes(range(0x21, 0x100))
 _ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
 # The last byte but one of the white space characters beyond ASCII, in UTF-8.
 _IN_WIDE_SPACE = b"\x80\x81\x9a\xa0\xc2"
-_BATCH = 1024
+# The Latin, Greek and Cyrillic letters lie below this code point, and none merges with another.
+_SIMPLE_LETTERS = 0x530
+_ID = attrgetter("id")
 
 
 def load_encoder(spark: SparkSession, tokenizer_path: str) -> PerWorker:
@@ -46,9 +49,14 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._added = list(tokenizer.get_added_tokens_decoder().values())
-        self._spaces = self._always_cut("aZ7é.'", " \t\n\r")
-        self._punctuation = self._always_cut("aZ7", string.punctuation)
+        self._spaces = self._always_cut(" \t\n\r", r"\S", "aZ7é.'")
+        self._punctuation = self._always_cut(string.punctuation, r"\w", "aZ7")
+        self._line_starts = self._always_cut(string.ascii_letters, r"\n", "\n")
+        self._spelling = self._spellings_in_words()
+        letters = "".join(filter(str.isalpha, map(chr, self._spelling)))
+        self._is_word = re.compile(f" ?[{letters}]+" if letters else "(?!)").fullmatch
         self._ids = WordMemo(self._encode_segments)
+        self._parts = WordMemo(lambda segments: list(map(self._pre_tokens_of, segments)))
 
     def encode(self, texts: Texts, end_id: int) -> list[bytes]:
         """The ids of each text, followed by ``end_id``."""
@@ -59,7 +67,7 @@ class Encoder:
         return [ids + end for ids in Texts(stream.data, stream.offsets[segments.offsets])]
 
     def count(self, pre_tokens: list[str]) -> list[int]:
-        return [len(encoding) for encoding in self._encodings(pre_tokens)]
+        return [len(ids) // ID_TYPE.itemsize for ids in self._encode_segments(pre_tokens)]
 
     def pre_tokens(self, texts: Texts) -> Pieces:
         """The pre-tokens of a byte-level tokenizer, as they are spelled in the texts.
@@ -71,7 +79,7 @@ class Encoder:
             return segments
         known = segments.vocabulary
         mixed = np.flatnonzero(pc.invert(pc.match_substring_regex(known, r"^ ?\pL+$")))
-        parts = [self._pre_tokens_of(segment) for segment in listed(known.take(mixed))]
+        parts = self._parts(listed(known.take(mixed)))
         firsts, sizes = np.arange(len(known)), np.ones(len(known), np.int64)
         sizes[mixed] = [len(part) for part in parts]
         firsts[mixed] = len(known) + offsets_of(sizes[mixed])[:-1]
@@ -86,50 +94,72 @@ class Encoder:
         cuts[1:-1] = texts.marks(_VISIBLE)[:-1] & texts.marks(self._spaces)[1:]
         cuts[2:-1] &= ~texts.marks(_IN_WIDE_SPACE)[:-2] | texts.marks(_ALPHANUMERIC)[1:-1]
         cuts[1:-1] |= texts.marks(_ALPHANUMERIC)[:-1] & texts.marks(self._punctuation)[1:]
+        cuts[1:-1] |= cuts[:-2] & texts.marks(b"\n")[:-1] & texts.marks(self._line_starts)[1:]
         cuts[texts.offsets] = True
         places = np.flatnonzero(cuts)
         segments = Texts(texts.data, places).strings()
         return Pieces.of(segments, np.searchsorted(places, texts.offsets))
 
-    def _always_cut(self, befores: str, candidates: str) -> bytes:
-        """The candidates in front of which a text can be cut without changing its pre-tokens."""
+    def _split(self, text: str) -> list[str]:
+        """The pre-tokens of a text as the model gets to see them."""
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
-        if splitter is None or any(t.lstrip or t.rstrip or t.single_word for t in self._added):
-            return b""
+        normal = text if normalizer is None else normalizer.normalize_str(text)
+        return [normal] if splitter is None else [p for p, _ in splitter.pre_tokenize_str(normal)]
+
+    def _always_cut(self, candidates: str, after: str, befores: str) -> bytes:
+        """The candidates in front of which a text can be cut without changing its pre-tokens.
 
-        def split(text: str) -> list[str]:
-            normal = text if normalizer is None else normalizer.normalize_str(text)
-            return [piece for piece, _ in splitter.pre_tokenize_str(normal)]
+        That must hold ``after`` any character of a class, of which ``befores`` are tried.
+        """
+        if any(token.lstrip or token.rstrip or token.single_word for token in self._added):
+            return b""
 
         def is_safe(character: str) -> bool:
             rests = [character + rest for rest in ("", "s", "7", " ", "\n", ".", character + "a")]
-            return not any(character in token.content[1:] for token in self._added) and all(
-                split(before + rest) == split(before) + split(rest)
+            inside = re.compile(after + re.escape(character)).search
+            return not any(inside(token.content) for token in self._added) and all(
+                self._split(before + rest) == self._split(before) + self._split(rest)
                 for before, rest in product(befores, rests)
             )
 
         return "".join(filter(is_safe, candidates)).encode()
 
+    def _spellings_in_words(self) -> dict[int, str]:
+        """What the model sees for a leading space, and for each letter that never ends a word.
+
+        A word of such letters is one pre-token and can go straight to the library's model, which
+        takes a third of the time of its whole pipeline.
+        """
+        spaced = self._split(" a")
+        in_words = any(re.fullmatch(r" ?\w*", token.content) for token in self._added)
+        if in_words or self._split("a" * 300) != ["a" * 300] or len(spaced) != 1:
+            return {}
+        spellings = {ord(" "): spaced[0].removesuffix("a")}
+        for letter in filter(str.isalpha, map(chr, range(_SIMPLE_LETTERS))):
+            seen = "".join(self._split(letter))
+            if self._split(f"a{letter}{letter}a") == [f"a{seen}{seen}a"]:
+                spellings[ord(letter)] = seen
+        return spellings
+
     def _is_byte_level(self) -> bool:
         splitter = self._tokenizer.pre_tokenizer
         settings = {} if splitter is None else json.loads(splitter.__getstate__())
         plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
         return self._tokenizer.normalizer is None and plain.items() <= settings.items()
 
-    def _pre_tokens_of(self, segment: str) -> list[str]:
+    def _pre_tokens_of(self, segment: str) -> tuple[str, ...]:
         if any(token.content in segment for token in self._added):
-            return [segment]
+            return (segment,)
         found = self._tokenizer.pre_tokenizer.pre_tokenize_str(segment)
-        return [segment[start:end] for _, (start, end) in found]
+        return tuple(segment[start:end] for _, (start, end) in found)
 
     def _encode_segments(self, segments: list[str]) -> list[bytes]:
         ids, offsets = array("I"), [0]
-        for encoding in self._encodings(segments):
-            ids.fromlist(encoding.ids)
+        encode, tokenize = self._tokenizer.encode, self._tokenizer.model.tokenize
+        for segment in segments:
+            if self._is_word(segment):
+                ids.extend(map(_ID, tokenize(segment.translate(self._spelling))))
+            else:
+                ids.extend(encode(segment, add_special_tokens=False).ids)
             offsets.append(len(ids))
         return list(Texts(np.array(ids, ID_TYPE).tobytes(), np.array(offsets) * ID_TYPE.itemsize))
-
-    def _encodings(self, texts: list[str]) -> Iterator[Encoding]:
-        for first in range(0, len(texts), _BATCH):
-            batch = texts[first : first + _BATCH]
-            yield from self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
