@@ -42,8 +42,8 @@ _LOOK_ALIKES = bytes.maketrans(b"013457", b"oieast")
 _IGNORED = string.punctuation.encode()
 _LONGEST_EXAMPLE = 1000
 _STEEPNESS = 4.0
-# The share of an insult's occurrences that are expected in toxic rows.
-_INSULT_SHARE = 0.9
+# An insult is taken to stand in a clean row this many times less often than other words do.
+_RARER_IN_CLEAN = 9
 _STEM_LETTERS = 5
 
 
@@ -61,13 +61,13 @@ def train_toxicity(
     labels: DataFrame,
     per_class: int = 4000,
     landmarks: int = 320,
-    rounds: int = 3,
+    passes: int = 3,
     cost: float = 2.0,
 ) -> ToxicityModel:
     """Fit on at most ``per_class`` toxic and as many clean ``labels`` (``doc_id``, ``toxic``).
 
     Rows may be sentences or whole documents. A toxic document has some toxic sentence and a clean
-    one has none, so in each round every row contributes the sentence that looks worst so far,
+    one has none, so in each pass every row contributes the sentence that looks worst so far,
     with the row's label (Andrews et al., "Support vector machines for multiple-instance
     learning", 2002), a toxic one only if it has a telling word. Words that are certainly insults
     are also shown in disguise.
@@ -81,7 +81,7 @@ def train_toxicity(
     if not suspects or not others:
         return ToxicityModel([], np.zeros(0), -1.0)
     scorer, negatives = PerWorker(spark, _listed_values, suspects), set()
-    for _ in range(rounds):
+    for _ in range(passes):
         worst = computed_once(sample, "worst", _worst_sentence(scorer)("text"))
         worst = worst.select("toxic", "worst.*")
         examples = worst.filter(F.length("sentence").between(1, _LONGEST_EXAMPLE)).collect()
@@ -198,12 +198,11 @@ def _telling_words(sample: DataFrame, count: int) -> tuple[dict[str, float], lis
     all_toxic, all_clean, n_words = counts.agg(F.sum("toxic"), F.sum("clean"), F.count("*")).first()
     if not all_toxic or not all_clean:
         return {}, []
-    share = all_toxic / (all_toxic + all_clean)
+    likelier_in_toxic = 1 + all_clean / all_toxic * (1 - 1 / _RARER_IN_CLEAN)
 
     def evidence(toxic: Column, clean: Column) -> Column:
         """The log-likelihood ratio of being an insult, against the odds of one word in so many."""
-        ratio = toxic * log(_INSULT_SHARE / share) + clean * log((1 - _INSULT_SHARE) / (1 - share))
-        return ratio / log(2 * n_words)
+        return (toxic * log(likelier_in_toxic) - clean * log(_RARER_IN_CLEAN)) / log(2 * n_words)
 
     stemmed = counts.withColumn("stem", F.left("word", F.lit(_STEM_LETTERS)))
     stems = stemmed.groupBy("stem").agg(evidence(F.sum("toxic"), F.sum("clean")).alias("pooled"))
