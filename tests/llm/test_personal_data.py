@@ -9,6 +9,7 @@ import pytest
 from tests.llm import plain
 from tests.support import assert_same_rows
 from zonetally.llm.personal_data import Disclosure, find_personal_data, revealing_terms, sanitise
+from zonetally.operators import skew
 
 TRICKY = [
     "😀 a@b.co_c@d.org, x@y, @a.b é.b@c.d-e.",
@@ -27,6 +28,7 @@ CORPUS = [
     *NEIGHBOURS,
     (20, "Only ZORBLAT knows Lokavia."),
     *[(30 + n, "Copied Quuxley text bob@mail.example") for n in range(9)],
+    (40, " ".join(f"Repeatedly eve@mail.example {n}" for n in range(20))),
     *[(50 + n, f"mail example {plain.prose(50 + n, 300)}") for n in range(40)],
 ]
 
@@ -45,18 +47,20 @@ def test_disclosure_is_mutual_information_over_the_entitys_own(frame):
     def n_terms(rows: list[tuple]) -> int:
         return sum(len(re.findall("[A-Za-z]{3,}", text)) for _, text in rows)
 
-    policy = Disclosure(threshold=0.9, context=10_000, min_contexts=8)
+    policy = Disclosure(threshold=0.9, context=10_000, min_texts=8)
     found = {row.term: row for row in revealing_terms(frame(CORPUS), policy).collect()}
     information = -log((n_terms(NEIGHBOURS) - 3 * len(NEIGHBOURS)) / n_terms(CORPUS))
     assert found.keys() == {"zorblat", "zo*", "lokavia"}
     assert found["zorblat"].disclosure == pytest.approx(1 + log(8 / 9) / information)
 
 
-def test_entities_are_masked_and_terms_generalised_or_removed(frame):
+@pytest.mark.parametrize("limit", [0, skew.BROADCAST_BYTES])
+def test_entities_are_masked_and_terms_generalised_or_removed(frame, monkeypatch, limit):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", limit)
     unchanged = [*CORPUS[-40:], (93, "@" + "a" * 500_000 + "0" * 500_000)]
     odd = [(None, None), (90, ""), (91, "😀 +000000000000 é 1.2.3.4"), (92, TRICKY[-1])]
     documents = frame([*CORPUS, unchanged[-1], *odd * 2], extra="spans row characters")
-    rows = sanitise(documents, Disclosure(threshold=0.95, min_contexts=5)).collect()
+    rows = sanitise(documents, Disclosure(threshold=0.95, min_texts=5)).collect()
     assert len(rows) == documents.count()
     assert {row[2:] for row in rows} == {("spans", "row", "characters")}
     texts = {row.doc_id: row.text for row in rows}

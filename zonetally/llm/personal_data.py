@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from zonetally.functions.columns import computed_once, or_zero
 from zonetally.llm.rows import row_key, wrapped
-from zonetally.operators.skew import LookupTable, lookup
+from zonetally.operators.skew import LookupTable, lookup, probably_among
 from zonetally.workspace import write_aside
 
 # Possessive repeats and look-behinds change no match. They keep Java's matcher linear, and off
@@ -42,14 +42,14 @@ class Disclosure:
 
     A term is a run of three letters or more, in lower case. It stands near an entity if it lies
     within ``context`` characters, with no other match of that kind between them. It is revealing
-    if it discloses the share ``threshold`` and was seen near the entity in ``min_contexts``
-    different surroundings, so that neither chance nor copies of one document suffice.
+    if it discloses the share ``threshold`` and was seen near the entity in ``min_texts`` texts,
+    each time in other surroundings, so that neither chance nor copies of one document suffice.
     ``generalise`` gives the broader term to use instead, unless that is revealing too.
     """
 
     threshold: float = 0.98
     context: int = 120
-    min_contexts: int = 3
+    min_texts: int = 3
     generalise: Callable[[Column], Column] = first_letters
 
 
@@ -160,16 +160,18 @@ def _revealing(texts: DataFrame, mentions: DataFrame, policy: Disclosure) -> Dat
     total = counted.agg(F.sum("count")).first()[0] or 1
     occurrences = with_broader(counted).groupBy("term").agg(F.sum("count").alias("occurrences"))
 
-    contexts = mentions.groupBy("entity", "context").agg(F.sum("copies").alias("copies"))
+    contexts = mentions.groupBy("entity", "context").agg(
+        F.sum("copies").alias("copies"), F.min("key.content").alias("witness")
+    )
     near = contexts.withColumn("term", F.explode(F.transform(_terms("context"), F.lower)))
     entities = near.groupBy("entity").agg(F.sum("copies").alias("near_entity"))
     together = (
         with_broader(near)
-        .groupBy("entity", "context", "term")
+        .groupBy("entity", "witness", "term")
         .agg(F.sum("copies").alias("copies"))
         .groupBy("entity", "term")
-        .agg(F.sum("copies").alias("together"), F.count("*").alias("contexts"))
-        .filter(F.col("contexts") >= policy.min_contexts)
+        .agg(F.sum("copies").alias("together"), F.count("*").alias("texts"))
+        .filter(F.col("texts") >= policy.min_texts)
     )
     together = write_aside(together, "neighbours")
     needed = occurrences.join(LookupTable(together.select("term").distinct()).hinted, "term")
@@ -195,7 +197,7 @@ def _term_spans(texts: DataFrame, revealing: LookupTable) -> DataFrame:
     if not revealing.measured["rows"]:
         texts = texts.limit(0)
     words = texts.select("key", F.explode(_terms("text")).alias("term"))
-    holders = revealing.join(words.withColumn("term", F.lower("term")), ["term"])
+    holders = _among(words.withColumn("term", F.lower("term")), revealing)
     pieces = (
         texts.join(LookupTable(holders.select("key").distinct()).hinted, "key")
         .dropDuplicates(["key"])
@@ -203,10 +205,17 @@ def _term_spans(texts: DataFrame, revealing: LookupTable) -> DataFrame:
         .select("key", "place", "piece.value", F.length("piece.gap").alias("skipped"))
     )
     located = _located(pieces.withColumn("kind", F.lit("term")))
-    spans = revealing.join(located.withColumn("term", F.lower("value")), ["term"])
+    spans = _among(located.withColumn("term", F.lower("value")), revealing)
     return spans.select("key", "kind", "start", "end", "replacement")
 
 
+def _among(words: DataFrame, revealing: LookupTable) -> DataFrame:
+    """Join to the revealing terms. If that takes a shuffle, harmless words are dropped first."""
+    if not revealing.is_small:
+        words = probably_among(words, revealing.frame, ["term"])
+    return revealing.join(words, ["term"])
+
+
 def _terms(text: str) -> Column:
     return F.regexp_extract_all(text, F.lit(_TERM), 0)
 
