@@ -66,6 +66,18 @@ def test_disguised_insults_and_one_at_the_end_of_a_long_text(frame, model):
     assert [(row.doc_id, row.score) for row in scored if row.score < 0.5] == []
 
 
+def test_a_word_that_clean_texts_also_use_must_occur_more_often(frame):
+    def texts(numbers: range) -> list[tuple]:
+        uses = [5, 1, 5, 0, 5, 0, 5, 0]
+        words = {n: ["dimwit"] * uses[n % 8] + ["fine"] * 5 for n in numbers}
+        return [(n, "\n".join(with_word(words[n][k], 9 * n + k) for k in range(5))) for n in words]
+
+    labels = frame([(n, 1 - n % 2) for n in range(200)], LABELS)
+    lenient = train_toxicity(frame(texts(range(200))), labels)
+    scored = score_toxicity(frame(texts(range(200, 400))), lenient).collect()
+    assert sum((row.score >= 0.5) == row.doc_id % 2 for row in scored) <= 8
+
+
 def test_odd_rows_are_clean(frame, model):
     scored = score_toxicity(frame(plain.ODD_ROWS, extra="score"), model).collect()
     assert [0 <= row.score < 0.5 for row in scored] == [True] * len(plain.ODD_ROWS)

@@ -2,12 +2,12 @@
 
 The kernel of two sentences is the sum of the word kernel over their distinct words. Under the
 Nyström approximation a sentence's margin is therefore a sum of one value per word, which a worker
-computes once for each word it meets. A document is as toxic as its worst sentence.
+computes once for each word it meets. A document is judged by its toxic sentences.
 """
 
 import string
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 from math import log
 from random import Random
@@ -49,11 +49,16 @@ _STEM_LETTERS = 5
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's margin is ``bias`` plus its kernel with each landmark word times ``weights``."""
+    """A sentence's margin is ``bias`` plus its kernel with each landmark word times ``weights``.
+
+    A text of ``n`` sentences is forgiven ``tolerance * sqrt(n)`` of evidence, for words that also
+    have an innocent use. With a tolerance of 0, one toxic sentence makes any text toxic.
+    """
 
     landmarks: list[str]
     weights: np.ndarray
     bias: float
+    tolerance: float = 0.0
 
 
 def train_toxicity(
@@ -82,27 +87,29 @@ def train_toxicity(
         return ToxicityModel([], np.zeros(0), -1.0)
     scorer, negatives = PerWorker(spark, _listed_values, suspects), set()
     for _ in range(passes):
-        worst = computed_once(sample, "worst", _worst_sentence(scorer)("text"))
-        worst = worst.select("toxic", "worst.*")
-        examples = worst.filter(F.length("sentence").between(1, _LONGEST_EXAMPLE)).collect()
+        read = computed_once(sample, "read", _reading(scorer)("text")).select("toxic", "read.*")
+        examples = read.filter(F.length("sentence").between(1, _LONGEST_EXAMPLE)).collect()
         negatives |= {row.sentence for row in examples if not row.toxic}
         witnesses = {row.sentence for row in examples if row.toxic}
         positives = sorted(each for each in witnesses if suspects.keys() & each.split())
         positives += _disguised([word for word in suspects if suspects[word] >= 1], negatives)
         model = _fitted(Landmarks([*suspects, *others]), positives, sorted(negatives), cost)
         scorer = PerWorker(spark, _kernel_values, model.landmarks, model.weights)
-    return model
+    read = sample.select("toxic", _reading(scorer, model.bias)("text").alias("read"))
+    excesses = read.selectExpr("(read.evidence - 1) / read.scale", "toxic").collect()
+    return replace(model, tolerance=_least_tolerance(excesses))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add or replace ``score``, from 0 to 1: at 0.5 or more, the model calls a sentence toxic.
+    """Add or replace ``score``, from 0 to 1: at 0.5 or more, the model calls a text toxic.
 
     Case, ASCII punctuation inside words, digits for letters and spacing out of letters make no
     difference. A null or wordless text scores like a sentence in which nothing is suspicious.
     """
     scorer = PerWorker(documents.sparkSession, _kernel_values, model.landmarks, model.weights)
-    margin = _worst_sentence(scorer)("text")["value"] + model.bias
-    return documents.withColumn("score", (F.tanh(margin * _STEEPNESS / 2) + 1) / 2)
+    read = _reading(scorer, model.bias)("text")
+    evidence, needed = read["evidence"], 1 + model.tolerance * read["scale"]
+    return documents.withColumn("score", evidence / (evidence + needed))
 
 
 def split_sentences(texts: Texts) -> tuple[Pieces, np.ndarray]:
@@ -148,19 +155,36 @@ def _spelled(sentences: Pieces, chosen: pa.Array | None = None) -> pa.Array:
     return pc.binary_join(pa.LargeListArray.from_arrays(ids.offsets, words), " ")
 
 
-def _worst_sentence(scorer: PerWorker) -> Callable:
-    """The ``sentence`` of a text whose words have the highest total ``value``."""
+def _reading(scorer: PerWorker, bias: float = 0.0) -> Callable:
+    """A text's worst ``sentence``, its ``evidence``, and the root of its number of sentences.
 
-    def worst_sentence(texts: Texts) -> pa.Array:
+    The worst sentence and all toxic ones give evidence: 1 at margin 0, and more in proportion.
+    """
+
+    def read_sentences(texts: Texts) -> pa.Array:
         sentences, offsets = split_sentences(texts)
         of_word = np.array(scorer.get()(listed(sentences.vocabulary)), float)
-        values = np.bincount(owners(sentences.offsets), of_word[sentences.ids], offsets[-1])
-        ranked = np.append(np.lexsort((-values, owners(offsets))), 0)
-        worst = pa.array(ranked[offsets[:-1]], mask=np.diff(offsets) == 0)
-        value = pa.array(values, pa.float64()).take(worst).fill_null(0)
-        return struct_of(value=value, sentence=_spelled(sentences, worst))
-
-    return text_function(worst_sentence, "value double, sentence string")
+        # One more sentence, without words, stands in for the texts that have none.
+        values = np.bincount(owners(sentences.offsets), of_word[sentences.ids], offsets[-1] + 1)
+        evidence = np.logaddexp2(0, _STEEPNESS * (values + bias))
+        text_of, counts = owners(offsets), np.diff(offsets)
+        ranked = np.append(np.lexsort((-values[:-1], text_of)), -1)
+        worst = np.where(counts > 0, ranked[offsets[:-1]], -1)
+        of_toxic = np.bincount(text_of, (evidence * (evidence >= 1))[:-1], len(texts))
+        return struct_of(
+            sentence=_spelled(sentences, pa.array(worst, mask=counts == 0)),
+            evidence=np.maximum(evidence[worst], of_toxic),
+            scale=np.sqrt(np.maximum(counts, 1)),
+        )
+
+    return text_function(read_sentences, "sentence string, evidence double, scale double")
+
+
+def _least_tolerance(excesses: list[tuple[float, int]]) -> float:
+    """The smallest that errs least; a text is called toxic up to a tolerance of its excess."""
+    flagged = sorted(pair for pair in excesses if pair[0] >= 0)
+    forgiven = np.cumsum([0, *[1 if toxic else -1 for _, toxic in flagged]]).argmin()
+    return 1.001 * flagged[forgiven - 1][0] if forgiven else 0.0
 
 
 def _listed_values(values: dict[str, float]) -> Callable:
