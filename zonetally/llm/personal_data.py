@@ -49,7 +49,7 @@ class Disclosure:
 
     threshold: float = 0.98
     context: int = 120
-    min_texts: int = 3
+    min_texts: int = 2
     generalise: Callable[[Column], Column] = first_letters
 
 
