@@ -107,7 +107,7 @@ def screen_for_losses(lake: Lake, filters: DataFrame) -> DataFrame:
         .groupBy("path", "segment", batch)
         .agg(F.collect_list("draw").alias("draws"))
     )
-    byte = "int(conv(hex(substr(bits, int(shiftright(bit, 3)) + 1, 1)), 16, 10))"
+    byte = "ascii(decode(substr(bits, int(bit >> 3) + 1, 1), 'ISO-8859-1'))"
     absent = f"exists({_BLOOM_BITS}, bit -> getbit({byte}, int(bit & 7)) = 0)"
     lost = (
         lookup(probes, filters.drop("segments"), ["path", "segment"], "left")

@@ -111,13 +111,13 @@ def probably_among(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> Dat
 
     However many keys there are, their Bloom filter has at most ``BLOOM_WORDS`` rows.
     """
-    hashed = f"xxhash64({', '.join(on)})"
-    word = F.expr(f"pmod(shiftright({hashed}, 24), {BLOOM_WORDS})")
-    bits = [f"shiftleft(1L, int(shiftright({hashed}, {6 * turn}) & 63))" for turn in range(4)]
-    mask = F.expr(" | ".join(bits))
-    bloom = wanted.groupBy(word.alias("bloom_word")).agg(F.bit_or(mask).alias("bloom_bits"))
-    passes = (word == F.col("bloom_word")) & (mask.bitwiseAND(F.expr("~bloom_bits")) == 0)
-    return rows.join(F.broadcast(bloom), passes, "semi")
+    hashed = f"xxhash64({', '.join(on)}) AS bloom_hash"
+    word = f"pmod(shiftright(bloom_hash, 24), {BLOOM_WORDS})"
+    mask = " | ".join(f"shiftleft(1L, int(bloom_hash >> {6 * turn} & 63))" for turn in range(4))
+    by_word = wanted.selectExpr(hashed).groupBy(F.expr(f"{word} AS bloom_word"))
+    bloom = F.broadcast(by_word.agg(F.expr(f"bit_or({mask}) AS bloom_bits")))
+    passes = F.expr(f"{word} = bloom_word AND (({mask}) & ~bloom_bits) = 0")
+    return rows.selectExpr("*", hashed).join(bloom, passes, "semi").drop("bloom_hash")
 
 
 def first_rows(

@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 from zonetally.functions import csv, paths
 from zonetally.functions.columns import joined_in_order
 from zonetally.operators.skew import lookup, probably_among
+from zonetally.workspace import checkpoint_measuring
 from zonetally.zones import in_zone
 
 # A block spans 2**BLOCK_BITS line numbers, and so holds at most that many lines.
 BLOCK_BITS = 12
-# Up to this many blocks, eight bytes for each are broadcast; beyond it, a Bloom filter of them.
+# Up to this many blocks or files, eight bytes for each are broadcast; beyond it, a Bloom filter.
 BROADCAST_BLOCKS = 1_000_000
 
 _WORD_BITS = 6
-_BLOCK = ["zone", "path", "block"]
+_FILE = ["zone", "path"]
+_BLOCK = [*_FILE, "block"]
 
 
 @dataclass(frozen=True)
@@ -46,15 +48,23 @@ class LineTable:
         objects = self.objects.withColumn("parent", paths.parent())
         return replace(self, objects=lookup(objects, folders, ["parent"], "semi").drop("parent"))
 
-    def reading(self, files: DataFrame) -> Self:
+    def reading(self, files: DataFrame, at_most: int | None = None) -> Self:
         """The same listing, with the lines of nearly all objects but ``files`` left out."""
-        return replace(self, lines=probably_among(self.lines, files, ["zone", "path"]))
+        return replace(self, lines=_among(self.lines, files, _FILE, at_most))
 
     def blocks(self, files: DataFrame) -> DataFrame:
+        files, wanted = checkpoint_measuring(
+            files,
+            count=F.count("*"),
+            zones=F.collect_set("zone"),
+            first=F.min("path"),
+            last=F.max("path"),
+        )
+        # The zones and the range of paths reach the Parquet reader, which can skip row groups.
+        nearby = in_zone(*wanted["zones"]) & F.col("path").between(wanted["first"], wanted["last"])
         in_block = Window.partitionBy(*_BLOCK).orderBy("word")
         summaries = (
-            self.reading(files)
-            ._words()
+            _words(_among(self.lines.filter(nearby), files, _FILE, wanted["count"]))
             .withColumns(csv.carry_quotes(in_block))
             .groupBy(*_BLOCK)
             .agg(
@@ -64,16 +74,10 @@ class LineTable:
                 F.expr("count_if(flips) % 2 = 1 AS flips"),
             )
         )
-        return files.join(summaries.hint("merge"), ["zone", "path"], "left")
+        return files.join(summaries.hint("merge"), _FILE, "left")
 
     def with_text(self, blocks: DataFrame, at_most: int | None = None) -> DataFrame:
-        # The lines of other blocks are dropped before the shuffle.
-        lines = self.blocked_lines()
-        if at_most is None or at_most > BROADCAST_BLOCKS:
-            lines = probably_among(lines, blocks, _BLOCK)
-        else:
-            wanted = blocks.select(F.xxhash64(*_BLOCK).alias("wanted"))
-            lines = lines.join(F.broadcast(wanted), F.xxhash64(*_BLOCK) == F.col("wanted"), "semi")
+        lines = _among(self.blocked_lines(), blocks, _BLOCK, at_most)
         texts = lines.groupBy(*_BLOCK).agg(joined_in_order("line", "line_no", "\n").alias("text"))
         return blocks.hint("shuffle_hash").join(texts, _BLOCK)
 
@@ -86,27 +90,36 @@ class LineTable:
         """The lines with the number of their ``block``."""
         return self.lines.withColumn("block", F.shiftright("line_no", BLOCK_BITS))
 
-    def _words(self) -> DataFrame:
-        """Summaries of 64 line numbers each.
-
-        A line is reduced to one bit in each of two masks. Masks combine in any order, so this
-        is a plain hash aggregation, and no text is sorted or shuffled just to be counted.
-        """
-        bit = F.expr("shiftleft(1L, int(line_no & 63))")
-        word = F.shiftright("line_no", _WORD_BITS).alias("word")
-        masks = self.lines.groupBy("zone", "path", word).agg(
-            F.count("*").alias("lines"),
-            F.bit_or(F.when(csv.flips_quotes("line"), bit).otherwise(0)).alias("flipping"),
-            F.bit_or(F.when(csv.is_blank("line"), 0).otherwise(bit)).alias("not_blank"),
-        )
-        # A running exclusive-or over the earlier bits marks the lines that begin inside quotes.
-        inside = """aggregate(
-            array(1, 2, 4, 8, 16, 32), shiftleft(flipping, 1), (m, n) -> m ^ shiftleft(m, n)
-        )"""
-        return masks.selectExpr(
-            "*",
-            f"shiftright(word, {BLOCK_BITS - _WORD_BITS}) AS block",
-            "bit_count(not_blank) AS filled",
-            "bit_count(flipping) % 2 = 1 AS flips",
-            f"bit_count(not_blank & ~{inside}) AS starts",
-        )
+
+def _among(lines: DataFrame, wanted: DataFrame, on: list[str], at_most: int | None) -> DataFrame:
+    """Drop the lines of other files or blocks before any shuffle; a few may slip through."""
+    if at_most is None or at_most > BROADCAST_BLOCKS:
+        return probably_among(lines, wanted, on)
+    hashes = F.broadcast(wanted.select(F.xxhash64(*on).alias("wanted")))
+    return lines.join(hashes, F.xxhash64(*on) == F.col("wanted"), "semi")
+
+
+def _words(lines: DataFrame) -> DataFrame:
+    """Summaries of 64 line numbers each.
+
+    A line is reduced to one bit in each of two masks. Masks combine in any order, so this
+    is a plain hash aggregation, and no text is sorted or shuffled just to be counted.
+    """
+    bit = F.expr("shiftleft(1L, int(line_no & 63))")
+    word = F.shiftright("line_no", _WORD_BITS).alias("word")
+    masks = lines.groupBy("zone", "path", word).agg(
+        F.count("*").alias("lines"),
+        F.bit_or(F.when(csv.flips_quotes("line"), bit).otherwise(0)).alias("flipping"),
+        F.bit_or(F.when(csv.is_blank("line"), 0).otherwise(bit)).alias("not_blank"),
+    )
+    # A running exclusive-or over the earlier bits marks the lines that begin inside quotes.
+    inside = """aggregate(
+        array(1, 2, 4, 8, 16, 32), shiftleft(flipping, 1), (m, n) -> m ^ shiftleft(m, n)
+    )"""
+    return masks.selectExpr(
+        "*",
+        f"shiftright(word, {BLOCK_BITS - _WORD_BITS}) AS block",
+        "bit_count(not_blank) AS filled",
+        "bit_count(flipping) % 2 = 1 AS flips",
+        f"bit_count(not_blank & ~{inside}) AS starts",
+    )
