@@ -9,7 +9,7 @@ import string
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from itertools import pairwise
-from math import log
+from math import log, sqrt
 from random import Random
 
 import numpy as np
@@ -97,7 +97,7 @@ def train_toxicity(
         scorer = PerWorker(spark, _kernel_values, model.landmarks, model.weights)
     read = sample.select("toxic", _reading(scorer, model.bias)("text").alias("read"))
     excesses = read.selectExpr("(read.evidence - 1) / read.scale", "toxic").collect()
-    return replace(model, tolerance=_least_tolerance(excesses))
+    return replace(model, tolerance=_tolerance(excesses))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -180,11 +180,11 @@ def _reading(scorer: PerWorker, bias: float = 0.0) -> Callable:
     return text_function(read_sentences, "sentence string, evidence double, scale double")
 
 
-def _least_tolerance(excesses: list[tuple[float, int]]) -> float:
-    """The smallest that errs least; a text is called toxic up to a tolerance of its excess."""
+def _tolerance(excesses: list[tuple[float, int]]) -> float:
+    """The middle of the lowest range that errs least; a text is toxic up to its own excess."""
     flagged = sorted(pair for pair in excesses if pair[0] >= 0)
-    forgiven = np.cumsum([0, *[1 if toxic else -1 for _, toxic in flagged]]).argmin()
-    return 1.001 * flagged[forgiven - 1][0] if forgiven else 0.0
+    forgiven = np.cumsum([0, *[1 if toxic else -1 for _, toxic in flagged[:-1]]]).argmin()
+    return sqrt(flagged[forgiven - 1][0] * flagged[forgiven][0]) if forgiven else 0.0
 
 
 def _listed_values(values: dict[str, float]) -> Callable:
