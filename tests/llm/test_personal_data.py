@@ -1,6 +1,7 @@
 """Personal data and revealing terms. All names, addresses and numbers are made up for the tests."""
 
 import re
+from functools import partial
 from math import log
 from random import Random
 
@@ -11,6 +12,8 @@ from tests.support import assert_same_rows
 from zonetally.llm.personal_data import Disclosure, find_personal_data, revealing_terms, sanitise
 from zonetally.operators import skew
 
+common_words = partial(plain.prose, vocabulary=200)
+
 TRICKY = [
     "😀 a@b.co_c@d.org, x@y, @a.b é.b@c.d-e.",
     "1.2.3.4.5.6.7.8 256.1.1.1.1 0001.2.3.255 99999999999.1.1.1",
@@ -21,15 +24,15 @@ TRICKY = [
     "a@b.co " * 5_000,
 ]
 NEIGHBOURS = [
-    (n, f"{plain.prose(n, 6)} Zorblat at ada@mail.example in Lokavia {plain.prose(10 + n, 200)}")
+    (n, f"{common_words(n, 6)} Zorblat at ada@mail.example in Lokavia {common_words(10 + n, 200)}")
     for n in range(1, 9)
 ]
 CORPUS = [
     *NEIGHBOURS,
-    (20, "Only ZORBLAT knows Lokavia."),
-    *[(30 + n, "Copied Quuxley text bob@mail.example") for n in range(9)],
-    (40, " ".join(f"Repeatedly eve@mail.example {n}" for n in range(20))),
-    *[(50 + n, f"mail example {plain.prose(50 + n, 300)}") for n in range(40)],
+    (20, "Only ZORBLAT knows Lokavia. Copied repeatedly."),
+    *[(30 + n, "Copied Quuxley: bob@mail.example") for n in range(9)],
+    (40, "Repeatedly eve@mail.example " * 20),
+    *[(50 + n, f"mail example {common_words(50 + n, 300)}") for n in range(40)],
 ]
 
 
@@ -38,7 +41,8 @@ def test_spans_are_those_of_the_plain_patterns(frame, capsys):
     noise = ["".join(Random(n).choices(parts, k=300)) for n in range(60)]
     rows = [*plain.ODD_ROWS, *enumerate(TRICKY + noise, 50), (50, TRICKY[0]), (None, TRICKY[1])]
     found = find_personal_data(frame(rows, extra="spans key row kind"))
-    assert_same_rows(found.collect(), [(n, plain.personal_spans(text)) for n, text in rows])
+    entities = [(n, [one for one in spans if one.kind != "term"]) for n, spans in found.collect()]
+    assert_same_rows(entities, [(n, plain.personal_spans(text)) for n, text in rows])
     found.explain()
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", capsys.readouterr().out)
 
@@ -50,8 +54,9 @@ def test_disclosure_is_mutual_information_over_the_entitys_own(frame):
     policy = Disclosure(threshold=0.9, context=10_000, min_texts=8)
     found = {row.term: row for row in revealing_terms(frame(CORPUS), policy).collect()}
     information = -log((n_terms(NEIGHBOURS) - 3 * len(NEIGHBOURS)) / n_terms(CORPUS))
-    assert found.keys() == {"zorblat", "zo*", "lokavia"}
+    assert found.keys() == {"zorblat", "zo*", "lokavia", "quuxley", "qu*"}
     assert found["zorblat"].disclosure == pytest.approx(1 + log(8 / 9) / information)
+    assert found["quuxley"].disclosure == 1
 
 
 @pytest.mark.parametrize("limit", [0, skew.BROADCAST_BYTES])
@@ -64,9 +69,9 @@ def test_entities_are_masked_and_terms_generalised_or_removed(frame, monkeypatch
     assert len(rows) == documents.count()
     assert {row[2:] for row in rows} == {("spans", "row", "characters")}
     texts = {row.doc_id: row.text for row in rows}
-    assert texts[1] == f"{plain.prose(1, 6)}  at [EMAIL] in lo* {plain.prose(11, 200)}"
-    assert texts[20] == "Only  knows lo*."
-    assert texts[30] == "Copied Quuxley text [EMAIL]"
+    assert texts[1] == f"{common_words(1, 6)}  at [EMAIL] in lo* {common_words(11, 200)}"
+    assert texts[20] == "Only  knows lo*. Copied repeatedly."
+    assert texts[30] == "Copied : [EMAIL]"
     expected = [None, "", "😀 [PHONE][CARD] é [IP]", "[EMAIL] " * 5_000]
     assert [texts[n] for n, _ in odd] == expected
     assert all(texts[n] == text for n, text in unchanged)

@@ -25,7 +25,7 @@ PLANTED = {
     40: CLEAN[1],
     41: CLEAN[2] + " more",
     50: f"{prose(50, 80)} {prose(99, 12)}",
-    60: f"{prose(60, 80)} ada@mail.example",
+    60: f"{prose(60, 50)} {prose(20, 30)} ada@mail.example",
 }
 ROWS = [(n, text, "en", None, None) for n, text in (CLEAN | PLANTED).items()]
 
@@ -57,7 +57,7 @@ def test_every_stage_removes_its_own_cases_and_nothing_else(spark, frame, data_d
     for rows, ids in zip(left.values(), expected):
         assert_same_rows([row.doc_id for row in rows], ids)
     texts = {row.doc_id: row.text for row in left["personal_data"] if row.n_chars == len(row.text)}
-    assert texts == CLEAN | {None: prose(70, 90), 60: f"{prose(60, 80)} [EMAIL]"}
+    assert texts == CLEAN | {None: prose(70, 90), 60: PLANTED[60][:-16] + "[EMAIL]"}
     assert_same_rows([row.doc_id for row in left["packing"] if row.piece == 0], lasting)
 
 

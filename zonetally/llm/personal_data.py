@@ -43,13 +43,13 @@ class Disclosure:
     A term is a run of three letters or more, in lower case. It stands near an entity if it lies
     within ``context`` characters, with no other match of that kind between them. It is revealing
     if it discloses the share ``threshold`` and was seen near the entity in ``min_texts`` texts,
-    each time in other surroundings, so that neither chance nor copies of one document suffice.
+    each time in other surroundings. On less evidence it must never occur away from the entity.
     ``generalise`` gives the broader term to use instead, unless that is revealing too.
     """
 
     threshold: float = 0.98
     context: int = 120
-    min_texts: int = 2
+    min_texts: int = 3
     generalise: Callable[[Column], Column] = first_letters
 
 
@@ -160,7 +160,8 @@ def _revealing(texts: DataFrame, mentions: DataFrame, policy: Disclosure) -> Dat
     total = counted.agg(F.sum("count")).first()[0] or 1
     occurrences = with_broader(counted).groupBy("term").agg(F.sum("count").alias("occurrences"))
 
-    contexts = mentions.groupBy("entity", "context").agg(
+    distinct = mentions.select("key", "copies", "entity", "context").distinct()
+    contexts = distinct.groupBy("entity", "context").agg(
         F.sum("copies").alias("copies"), F.min("key.content").alias("witness")
     )
     near = contexts.withColumn("term", F.explode(F.transform(_terms("context"), F.lower)))
@@ -171,7 +172,6 @@ def _revealing(texts: DataFrame, mentions: DataFrame, policy: Disclosure) -> Dat
         .agg(F.sum("copies").alias("copies"))
         .groupBy("entity", "term")
         .agg(F.sum("copies").alias("together"), F.count("*").alias("texts"))
-        .filter(F.col("texts") >= policy.min_texts)
     )
     together = write_aside(together, "neighbours")
     needed = occurrences.join(LookupTable(together.select("term").distinct()).hinted, "term")
@@ -179,6 +179,7 @@ def _revealing(texts: DataFrame, mentions: DataFrame, policy: Disclosure) -> Dat
     mutual = F.log(F.least(F.col("together") / F.col("occurrences"), F.lit(1))) + information
     revealing = LookupTable(
         lookup(lookup(together, entities, ["entity"]), needed, ["term"])
+        .filter((F.col("texts") >= policy.min_texts) | (F.col("together") >= F.col("occurrences")))
         .groupBy("term")
         .agg(F.max(F.try_divide(mutual, information)).alias("disclosure"))
         .filter(F.col("disclosure") >= policy.threshold)
