@@ -19,13 +19,12 @@ from zonetally.llm.minhash import Shingling
 from zonetally.llm.rows import row_key, wrapped
 from zonetally.llm.texts import text_function
 from zonetally.operators.graphs import connected_components, renamed
-from zonetally.operators.skew import LookupTable, first_rows, lookup
+from zonetally.operators.skew import LookupTable, lookup, probably_among
 from zonetally.workspace import checkpoint_measuring, write_aside
 
-# If prefix filtering would bring about more meetings than this, a few leading holders of each
-# shingle are tried first. They usually unite a large class at once.
+# If prefix filtering would bring about more meetings than this, the most typical holder of each
+# shingle is tried first. That usually unites a large class at once.
 FEW_MEETINGS = 1 << 20
-LEADERS = 4
 
 
 def near_duplicate_classes(documents: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
@@ -117,9 +116,10 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, shingling: Shingling) -> Data
     """The true links among ``pairs``: ``a``, which may be a hot key, ``b`` and its ``size``."""
     lefts = texts.select(F.col("node").alias("a"), F.struct("size", "text").alias("left"))
     rights = texts.select(F.col("node").alias("b"), "text")
+    lefts, rights = probably_among(lefts, pairs, ["a"]), probably_among(rights, pairs, ["b"])
     sizes = ("size", "left.size")
     feasible = (
-        lookup(pairs, lefts.join(pairs.select("a").distinct(), "a"), ["a"])
+        lookup(pairs, lefts, ["a"])
         .filter(100 * F.least(*sizes) >= shingling.percent * F.greatest(*sizes))
         .join(rights.hint("merge"), "b")
     )
@@ -142,13 +142,13 @@ def _settled(
         )
         if not work["meetings"]:
             break
-        leaders = LEADERS if may_defer and work["meetings"] > FEW_MEETINGS else None
-        links = _confirmed(_candidates(entries, leaders, shingling.percent), texts, shingling)
+        leaders_only = may_defer and work["meetings"] > FEW_MEETINGS
+        links = _confirmed(_candidates(entries, leaders_only, shingling.percent), texts, shingling)
         bridges = write_aside(links.select("bridge.*"), "bridges")
         ends = bridges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         merged = LookupTable(connected_components(ends, bridges, stars=True).toDF("old", "new"))
         labelled = renamed(labelled, "component", merged)
-        if not leaders:
+        if not leaders_only:
             break
         entries = renamed(renamed(entries, "component", merged), "dominant", merged)
     return labelled
@@ -194,14 +194,15 @@ def _suffices(overlap: Column, size: str, other_size: str, percent: int) -> Colu
     return (100 + percent) * overlap >= percent * (F.col(size) + F.col(other_size))
 
 
-def _candidates(entries: DataFrame, leaders: int | None, percent: int) -> DataFrame:
-    """Pairs of a probe and a holder of its shingle: one of the most typical ones, or any."""
-    holder = F.struct("node", "component", "size", "remaining")
-    few, many = entries.filter(_is_probe()), entries
-    if leaders:
-        typical = [(F.col("remaining") / F.col("size")).desc(), F.desc("centrality"), "node"]
-        few, many = first_rows(entries, ["shingle"], typical, leaders), few
-    few, many = few.select("shingle", holder.alias("a")), many.select("shingle", holder.alias("b"))
+def _candidates(entries: DataFrame, leaders_only: bool, percent: int) -> DataFrame:
+    """Pairs of a probe and a holder of its shingle: the most typical one, or any."""
+    holder, probes = F.struct("node", "component", "size", "remaining"), entries.filter(_is_probe())
+    if leaders_only:
+        typical = F.struct(F.col("remaining") / F.col("size"), "centrality", "node")
+        few = entries.groupBy("shingle").agg(F.max_by(holder, typical).alias("a"))
+    else:
+        few = probes.select("shingle", holder.alias("a"))
+    many = (probes if leaders_only else entries).select("shingle", holder.alias("b"))
     bridge = "struct(a.component AS a, b.component AS b) AS bridge"
     pairs = (
         lookup(many, few, ["shingle"])
