@@ -1,10 +1,10 @@
 """Count the tokens of documents from their pre-tokens, without producing their ids."""
 
 from collections.abc import Iterator
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,26 +65,33 @@ def _piece_counts(documents: DataFrame, encoder: PerWorker) -> DataFrame:
     )
 
 
-def _common(pieces: DataFrame) -> dict[str, int]:
+def _common(pieces: DataFrame) -> pa.Table:
     """The most widespread pre-tokens, down to the last frequency class that fits the bound."""
     classed = pieces.withColumn("magnitude", F.floor(4 * F.log2("holders")))
     slots = F.sum(F.ceil(F.octet_length("pre_token") / 32))
     classes = sorted(classed.groupBy("magnitude").agg(slots).collect(), reverse=True)
     taken = np.cumsum([size for _, size in classes])
     fitting = [magnitude for (magnitude, _), n in zip(classes, taken) if n <= COMMON_PRE_TOKENS]
-    common = classed.filter(F.col("magnitude").isin(fitting)).select("pre_token", "n_pieces")
-    return dict(zip(*map(listed, common.toArrow().columns)))
+    common = classed.filter(F.col("magnitude").isin(fitting))
+    return common.select("pre_token", "n_pieces").toArrow()
 
 
-def _common_counted(documents: DataFrame, encoder: PerWorker, common: dict[str, int]) -> DataFrame:
+def _pieces_of(spellings: pa.Array, common: pa.Table) -> np.ndarray:
+    """The ``n_pieces`` of distinct pre-tokens, -1 for a rare one. Only they are hashed."""
+    places = pc.index_in(common["pre_token"], spellings).fill_null(len(spellings))
+    n_pieces = np.full(len(spellings) + 1, -1)
+    n_pieces[places.to_numpy()] = common["n_pieces"].to_numpy()
+    return n_pieces[:-1]
+
+
+def _common_counted(documents: DataFrame, encoder: PerWorker, common: pa.Table) -> DataFrame:
     """Per numbered ``row``, the tokens of its common pre-tokens and the frequencies of the rest."""
     shared = documents.sparkSession.sparkContext.broadcast(common)
 
     def frequencies(texts: Texts) -> pa.Array:
         distinct, occurrences = encoder.get().pre_tokens(texts).frequencies()
         spellings = distinct.vocabulary.cast(pa.string())
-        joined = map(shared.value.get, listed(spellings), repeat(-1))
-        n_pieces = np.fromiter(joined, np.int64, len(spellings))[distinct.ids]
+        n_pieces = _pieces_of(spellings, shared.value)[distinct.ids]
         rare = n_pieces < 0
         unknown = spellings.take(distinct.ids[rare])
         rest = struct_of(pre_token=unknown, occurrences=occurrences[rare])

@@ -67,7 +67,14 @@ class Encoder:
         return [ids + end for ids in Texts(stream.data, stream.offsets[segments.offsets])]
 
     def count(self, pre_tokens: list[str]) -> list[int]:
-        return [len(ids) // ID_TYPE.itemsize for ids in self._encode_segments(pre_tokens)]
+        """The number of pieces of each pre-token."""
+        encode, tokenize = self._tokenizer.encode, self._tokenizer.model.tokenize
+        return [
+            len(tokenize(pre_token.translate(self._spelling)))
+            if self._is_word(pre_token)
+            else len(encode(pre_token, add_special_tokens=False))
+            for pre_token in pre_tokens
+        ]
 
     def pre_tokens(self, texts: Texts) -> Pieces:
         """The pre-tokens of a byte-level tokenizer, as they are spelled in the texts.
