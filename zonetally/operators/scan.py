@@ -57,6 +57,11 @@ class Scan:
         """The same scan for the files that meet a condition."""
         return replace(self, index=self.index.filter(condition))
 
+    def recounted(self) -> "Scan":
+        """The same scan with its exact ``straddled_blocks``; after ``where`` that is a bound."""
+        straddled = self.straddled_blocks and self.index.filter(_STRADDLED).count()
+        return replace(self, straddled_blocks=straddled)
+
     def with_file_columns(self, **columns: Column) -> "Scan":
         """Carry more columns along, evaluated once per block instead of once per record."""
         index = self.index.withColumns(columns)
@@ -115,6 +120,10 @@ class Scan:
         placed = pieces.join(positions.hint("merge"), ["zone", "path", "block", "record_no"])
         return placed.select(*identity, "record", "cells", "first_position")
 
+    def parts(self) -> DataFrame:
+        """All data records in the form of ``fragments``, an uncut record being a single one."""
+        return self.uncut_records().withColumn("first_position", F.lit(0)).union(self.fragments())
+
     def headers(self) -> DataFrame:
         """The header record of each file that has one, read from its first blocks only."""
         opening = self.where("records_before < 0 OR (records_before = 0 AND open_before)")
