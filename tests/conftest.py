@@ -61,6 +61,8 @@ def large_scale_paths():
         patch.setattr(skew, "BROADCAST_BYTES", 0)
         patch.setattr(skew, "STRETCH_ROWS", 4)
         patch.setattr(skew, "BLOOM_WORDS", 16)
+        patch.setattr(skew, "LANE_ROWS", 32)
+        patch.setattr(skew, "LANES_PER_TASK", 64)
         patch.setattr(graphs, "LAST_PASS_EDGES", 2)
         patch.setattr(files, "PART_BYTES", 300)
         patch.setattr(line_tables, "BLOCK_BITS", 7)

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tests.support import car_path
-from zonetally.operators import history, quality, rejects
+from zonetally.operators import diagnosis, history, quality, rejects
 from zonetally.operators.scan import scan
 from zonetally.sources import line_tables
 from zonetally.sources.folders import ZoneFolders
@@ -82,3 +82,8 @@ def test_rows_are_parsed_once_and_inside_the_jvm(lake, explained):
 )
 def test_first_rows_are_cut_down_before_the_shuffle(lake, explained, operator):
     assert re.search(r"row_number\(\), \d+, Partial", explained(operator(lake)))
+
+
+def test_root_causes_shuffle_hashes_instead_of_rows(lake, explained):
+    plan = explained(diagnosis._row_evidence(lake, scan(lake.zones, lake.copies())))
+    assert "row_values" not in shuffled_columns(plan)

@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonetally.functions.columns import or_zero
+from zonetally.functions.values import row_hash
 from zonetally.lake import SERIES, Lake, table_counts
 from zonetally.operators import manifests
 from zonetally.operators.scan import Scan, scan
+from zonetally.operators.skew import in_lanes
 from zonetally.operators.warehouse import warehouse_loaded_delivery
 from zonetally.workspace import checkpoint
 from zonetally.zones import ANALYTIC, DATA_ZONES, HOPS, RAW, Hop, in_zone, per_zone, zone_column
@@ -60,16 +62,24 @@ def discrepancy_root_causes(lake: Lake) -> DataFrame:
 
 
 def _row_evidence(lake: Lake, copies: Scan) -> DataFrame:
-    """Per file, how the rows of its copies and rejects relate on each hop."""
-    sighting = ["path", "row_key", "row_values", "zone", "record_no"]
+    """Per file, how the rows of its copies and rejects relate on each hop.
+
+    Rows travel once, as hashes. Only the keys of a file with several lanes must meet again.
+    """
+    sighting = ["path", "row_key", row_hash().alias("row_hash"), "zone", "record_no"]
     short = F.size("cells") < F.size("row_values")
     rejects = lake.reject_rows(copies.counts()).withColumn("zone", F.concat("zone", F.lit("_out")))
-    places = [*DATA_ZONES, *[f"{hop.reject_zone}_out" for hop in HOPS]]
-    rows = (
+    rejects = checkpoint(rejects.select(*sighting))
+    sightings = (
         copies.rows(lake.catalog)
         .select(*sighting, short.alias("short"))
-        .unionByName(rejects.select(*sighting), allowMissingColumns=True)
-        .groupBy("path", "row_key", "row_values")
+        .unionByName(rejects, allowMissingColumns=True)
+    )
+    sizes = copies.counts().select("path", "records").union(rejects.select("path", F.lit(1)))
+    places = [*DATA_ZONES, *[f"{hop.reject_zone}_out" for hop in HOPS]]
+    rows = (
+        in_lanes(sightings, sizes, ["path"], "row_hash")
+        .groupBy("path", "lane", "row_key", "row_hash")
         .agg(
             *[F.count_if(in_zone(place)).alias(place) for place in places],
             *[
@@ -79,11 +89,22 @@ def _row_evidence(lake: Lake, copies: Scan) -> DataFrame:
             F.max(F.when(in_zone(RAW) & F.col("short"), F.col("record_no"))).alias("last_short"),
         )
     )
-    return rows.groupBy("path").agg(
-        F.count_distinct(F.when(F.col(RAW) > 0, F.col("row_key"))).alias("distinct_raw_keys"),
-        F.max("last_short").alias("last_short"),
+    last_short, keys = F.max("last_short").alias("last_short"), F.sum("keys")
+    by_key = rows.groupBy("path", "lane", "row_key").agg(
+        F.max(F.least(RAW, F.lit(1))).alias("keys"),
+        last_short,
         *[_hop_evidence(hop).alias(hop.downstream) for hop in HOPS],
     )
+    combined = [last_short, *[_combined_evidence(hop).alias(hop.downstream) for hop in HOPS]]
+    divided_key = F.when(F.col("lane").isNotNull(), F.col("row_key")).alias("divided_key")
+    distinct_keys = F.when(F.isnull("divided_key"), keys).otherwise(F.max("keys"))
+    return (
+        by_key.select("*", divided_key)
+        .groupBy("path", "divided_key")
+        .agg(distinct_keys.alias("keys"), *combined)
+        .groupBy("path")
+        .agg(keys.alias("distinct_raw_keys"), *combined)
+    )
 
 
 def _hop_evidence(hop: Hop) -> Column:
@@ -102,6 +123,13 @@ def _hop_evidence(hop: Hop) -> Column:
     )
 
 
+def _combined_evidence(hop: Hop) -> Column:
+    """Aggregate: the ``_hop_evidence`` of several sets of rows as that of them all."""
+    evidence, counts = F.col(hop.downstream), ("rejected", "vanished", "repeated", "foreign")
+    sums = [F.sum(evidence[name]).alias(name) for name in counts]
+    return F.struct(*sums, F.max(evidence["last_kept"]).alias("last_kept"))
+
+
 def _mostly_foreign(hop: Hop) -> Column:
     """Whether most rows of the downstream copy are unknown upstream."""
     return F.col(f"{hop.downstream}.foreign") * 2 > F.col(zone_column(hop.downstream, "records"))

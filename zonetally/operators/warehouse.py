@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonetally.functions import paths
+from zonetally.functions import paths, values
 from zonetally.functions.columns import or_zero
 from zonetally.functions.verdicts import count_verdict, lines_below_header
 from zonetally.lake import SERIES, Lake, table_counts
 from zonetally.operators.scan import scan
-from zonetally.operators.skew import first_rows, lookup
+from zonetally.operators.skew import first_rows, in_lanes, lookup
+from zonetally.workspace import checkpoint
 from zonetally.zones import ANALYTIC
 
 
@@ -84,23 +85,28 @@ def warehouse_row_diff(lake: Lake) -> DataFrame:
 def warehouse_loaded_delivery(lake: Lake) -> DataFrame:
     """The delivery that each table most resembles, and how many newer ones there are."""
     deliveries = scan(lake.zones, lake.deliveries(ANALYTIC))
-    row = [*SERIES, "row_values"]
-    loaded = lake.warehouse_rows().select(*row).distinct()
-    compared = (
-        deliveries.rows(lake.catalog)
-        .select(*row, "path")
+    row = [*SERIES, values.row_hash().alias("row_hash")]
+    # A row without a path is one of the table itself.
+    in_table = F.col("path").isNull()
+    rows = deliveries.rows(lake.catalog).select(*row, "path")
+    rows = rows.unionByName(lake.warehouse_rows().select(*row), allowMissingColumns=True)
+    sizes = deliveries.counts().select(*SERIES, "records").union(table_counts(lake.warehouse))
+    equal_rows = Window.partitionBy("row_hash.high", "row_hash.low", *SERIES, "lane")
+    counted = checkpoint(
+        in_lanes(rows, sizes, SERIES, "row_hash")
         .distinct()
-        .join(loaded.withColumn("loaded", F.lit(True)).hint("merge"), row, "left")
-        .groupBy("path")
-        .agg(F.count("*").alias("file_rows"), F.count("loaded").alias("shared_rows"))
+        .withColumn("loaded", F.bool_or(in_table).over(equal_rows))
+        .groupBy(*SERIES, "path")
+        .agg(F.count("*").alias("file_rows"), F.count_if("loaded").alias("shared_rows"))
     )
+    loaded = counted.filter(in_table).select(*SERIES, F.col("file_rows").alias("warehouse_count"))
     newest_first = Window.partitionBy(*SERIES).orderBy(F.desc("delivery_date"), F.desc("path"))
     shared = F.col("shared_rows")
     candidates = (
         deliveries.counts()
-        .join(compared, "path", "left")
+        .join(counted.drop(*SERIES), "path", "left")
         .fillna(0, ["file_rows", "shared_rows"])
-        .join(table_counts(loaded), list(SERIES))
+        .join(loaded, list(SERIES))
         .select(
             *SERIES,
             "path",
