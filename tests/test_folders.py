@@ -100,6 +100,23 @@ def test_windows_files_read_like_any_other(spark, tmp_path):
     assert cells(ZoneFolders(spark, {"RAW": str(tmp_path)})) == [["1", "a"], ["2", "b"]]
 
 
+def test_blocks_are_counted_where_they_are_read(spark, tmp_path, capsys):
+    put(tmp_path, "a.csv", b'\n1,"a\n\nb"\n \t\n""\n2,"open\nc\n')
+    folders = ZoneFolders(spark, {"RAW": str(tmp_path)})
+    blocks = folders.blocks(folders.objects).select("lines", "filled", "flips", "starts")
+    assert blocks.collect() == [(8, 5, True, 3)]
+    blocks.explain()
+    assert "text#" not in capsys.readouterr().out
+
+
+def test_small_files_are_shared_out_by_size_not_by_number(spark, tmp_path):
+    for number in range(5000):
+        put(tmp_path, f"{number}.csv")
+    folders = ZoneFolders(spark, {"RAW": str(tmp_path)})
+    tasks = folders.blocks(folders.objects).rdd.getNumPartitions()
+    assert tasks == spark.sparkContext.defaultParallelism
+
+
 def test_a_file_that_changes_during_a_run_fails_it(spark, tmp_path):
     put(tmp_path, "a.csv", b"1\n")
     folders = ZoneFolders(spark, {"RAW": str(tmp_path)})
