@@ -87,3 +87,7 @@ def test_first_rows_are_cut_down_before_the_shuffle(lake, explained, operator):
 def test_root_causes_shuffle_hashes_instead_of_rows(lake, explained):
     plan = explained(diagnosis._row_evidence(lake, scan(lake.zones, lake.copies())))
     assert "row_values" not in shuffled_columns(plan)
+
+
+def test_duplicate_keys_shuffle_hashes_instead_of_rows(lake, explained):
+    assert "row_values" not in shuffled_columns(explained(quality.duplicate_keys(lake)))
