@@ -6,16 +6,17 @@ risk is that of its worst signal. The table can be read as the rules themselves,
 holds nothing but counts, every run learns exactly the same.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonetally.catalog import Catalog
 from zonetally.functions import values
 from zonetally.lake import Lake
 from zonetally.models.features import magnitude, pattern
-from zonetally.operators.skew import lookup
+from zonetally.operators.scan import scan
+from zonetally.operators.skew import in_lanes, lookup
 from zonetally.operators.validation import with_repeats
-from zonetally.workspace import checkpoint
+from zonetally.workspace import checkpoint, write_aside
 
 # Imagined accepted records for each signal, which keep a rarely seen one from scoring high.
 PRIOR_RECORDS = 3
@@ -25,15 +26,30 @@ _OBSERVATION = ("table_name", "position", "value")
 
 def labelled_records(lake: Lake, copies: DataFrame) -> DataFrame:
     """The rows of RAW ``copies``, ``rejected`` if the file's rejects hold an equal row."""
-    rejects = lake.reject_rows(copies).select("path", "row_values", F.lit(True).alias("rejected"))
-    labelled = lookup(examples(lake, copies), rejects.distinct(), ["path", "row_values"], "left")
-    return labelled.fillna({"rejected": False})
+    rejects = lake.reject_rows(copies).select("path", "row_key", "row_values")
+    return examples(lake, copies, checkpoint(rejects))
 
 
-def examples(lake: Lake, copies: DataFrame) -> DataFrame:
-    """The rows of ``copies`` in the form that ``score`` takes."""
-    rows = lake.rows(copies).withColumn("width", F.size("cells")).drop("cells", "record")
-    return with_repeats(checkpoint(rows))
+def examples(lake: Lake, copies: DataFrame, rejects: DataFrame | None = None) -> DataFrame:
+    """The rows of ``copies`` in the form that ``score`` takes, labelled if there are ``rejects``.
+
+    One shuffle brings a row together with its rejects and, unless its file has several lanes, with
+    the other rows of its key. The outcome is stored, since training and scoring both read it.
+    """
+    scanned, key = scan(lake.zones, copies), ["row_key", "path", "lane"]
+    rows = scanned.rows(lake.catalog).withColumn("width", F.size("cells")).drop("cells", "record")
+    sizes, number = scanned.counts().select("path", "records"), F.col("record_no")
+    if rejects is None:
+        rows = in_lanes(rows, sizes, ["path"], "row_values")
+    else:
+        rejected = F.bool_or(number.isNull()).over(Window.partitionBy(*key, "row_values"))
+        both = rows.unionByName(rejects, allowMissingColumns=True)
+        both = in_lanes(both, sizes.union(rejects.select("path", F.lit(1))), ["path"], "row_values")
+        rows = both.withColumn("rejected", rejected).filter(number.isNotNull())
+    repeats = number > F.min(number).over(Window.partitionBy(*key))
+    stored = write_aside(rows.withColumn("repeats_key", repeats), "examples")
+    divided = with_repeats(stored.filter("lane IS NOT NULL"))
+    return stored.filter("lane IS NULL").unionByName(divided).drop("lane")
 
 
 def train(labelled: DataFrame, catalog: Catalog) -> DataFrame:
