@@ -2,10 +2,14 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from zonetally.functions import values
+from zonetally.functions.columns import computed_once
 from zonetally.lake import SERIES, Lake
 from zonetally.operators.scan import scan
 from zonetally.operators.skew import lookup, stretch
@@ -15,9 +19,10 @@ from zonetally.zones import ANALYTIC, RAW
 HLL_BITS = 14
 # Ranks are off by at most one part in this many.
 QUANTILE_ACCURACY = 2000
-# Spark's bitmaps have 2**15 bits. At eight bits a row, 1 lost row in 1700 goes unnoticed.
+# With eight bits set for a row, 1 lost row in 1700 goes unnoticed.
+BLOOM_SEGMENT_BITS = 1 << 15
 BLOOM_ROWS_PER_SEGMENT = 2048
-_BLOOM_BITS = "transform(sequence(1, 8), turn -> xxhash64(draw, turn) & 32767)"
+_BLOOM_BITS = f"transform(sequence(1, 8), turn -> xxhash64(draw, turn) & {BLOOM_SEGMENT_BITS - 1})"
 
 
 def key_sketches(lake: Lake) -> DataFrame:
@@ -79,18 +84,22 @@ def row_filters(lake: Lake) -> DataFrame:
     """A Bloom filter of the rows of each ANALYTIC copy, as binary segments of 4 KB.
 
     A row sets ``bits`` in a single ``segment`` out of the copy's ``segments``, so the filter of a
-    copy of any size is built and probed in parallel.
+    copy of any size is built and probed in parallel. Rows travel to their segment as sets of 8-byte
+    hashes, and only there become bits.
     """
     copies = scan(lake.zones, lake.copies(ANALYTIC))
     segments = F.floor(F.col("records") / BLOOM_ROWS_PER_SEGMENT) + 1
     sizes = copies.counts().select("path", segments.alias("segments"))
     # Segment 0 is always stored, so that a copy without rows has a filter too.
-    return (
+    drawn = (
         _draws(copies.among(sizes).rows(lake.catalog))
-        .withColumn("bit", F.explode(F.expr(_BLOOM_BITS)))
         .unionByName(sizes.withColumn("segment", F.lit(0)), allowMissingColumns=True)
         .groupBy("path", "segments", "segment")
-        .agg(F.bitmap_construct_agg("bit").alias("bits"))
+        .agg(F.collect_set("draw").alias("draws"))
+    )
+    positions = F.expr(f"flatten(transform(draws, draw -> {_BLOOM_BITS}))").cast("array<smallint>")
+    return computed_once(drawn, "positions", positions).select(
+        "path", "segments", "segment", _bitmaps("positions").alias("bits")
     )
 
 
@@ -118,6 +127,17 @@ def screen_for_losses(lake: Lake, filters: DataFrame) -> DataFrame:
     return counts.join(lost, "path", "left").fillna(0)
 
 
+@F.arrow_udf(BinaryType())
+def _bitmaps(positions: pa.Array) -> pa.Array:
+    """For each list of bit positions, the segment in which just these bits are set."""
+    segments = []
+    for listed in positions:
+        bits = np.zeros(BLOOM_SEGMENT_BITS, bool)
+        bits[listed.values.to_numpy()] = True
+        segments.append(np.packbits(bits, bitorder="little").tobytes())
+    return pa.array(segments, pa.binary())
+
+
 def _draws(rows: DataFrame) -> DataFrame:
     """Each row's hash, ``draw``, and the ``segment`` that it falls into."""
     segment = F.pmod("draw", F.col("segments")).alias("segment")
